@@ -14,7 +14,7 @@ from botsieve.functions.columns import (
     valid_event_time,
     window_text_bounds,
 )
-from botsieve.functions.request_json import decode_utf8, parse_request_text, request_json_line
+from botsieve.functions.request_json import decode_utf8, request_json_line, with_parsed_request
 
 __all__ = [
     "MAX_EVENT_TIME",
@@ -25,11 +25,11 @@ __all__ = [
     "decode_utf8",
     "epoch_seconds",
     "epoch_seconds_exact",
-    "parse_request_text",
     "registry_summary",
     "request_json_line",
     "strip_framing",
     "summary_fields",
     "valid_event_time",
     "window_text_bounds",
+    "with_parsed_request",
 ]

@@ -17,7 +17,7 @@ runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.columns import MAX_EVENT_TIME, MIN_EVENT_TIME, col
@@ -42,58 +42,67 @@ def _field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}", "variant")
 
 
-def parse_request_text(text: str | Column, payload_bytes: Column | None = None) -> Column:
-    """Parse text into a struct of ``reason`` and the four request fields.
+def with_parsed_request(df: DataFrame, text: Column, raw: Column | None = None,
+                        out: str = "p") -> DataFrame:
+    """Add struct column ``out``: ``reason`` and the four request fields.
 
-    The fields are null unless ``reason`` is ``valid``. ``payload_bytes``, when
-    given, is the raw payload, used only to tell a null payload from an empty
-    one.
+    The fields are null unless ``reason`` is ``valid``. ``raw``, when given,
+    is the undecoded payload, used only to tell a null payload from an empty
+    one. The parse runs in stages (one projection per step) so the JSON text
+    is parsed once per row and each later step reads plain columns.
     """
-    text = col(text)
-    raw = payload_bytes if payload_bytes is not None else text
-    trimmed = F.regexp_replace(F.regexp_replace(text, _LEADING_WS, ""), _TRAILING_WS_COMMAS, "")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
-    obj = F.try_variant_get(wrapped, "$[0]", "variant")
-    single_object = (
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
-    )
-
-    values = {wire: _field(obj, wire) for wire, _ in WIRE_FIELDS}
-    present = [v.isNotNull() & ~F.is_variant_null(v) for v in values.values()]
-    all_present = present[0] & present[1] & present[2] & present[3]
-
-    time_type = F.schema_of_variant(values["eventTime"])
-    # An integer literal beyond the long range arrives as DECIMAL(p,0), p >= 19.
-    big_integer = time_type.rlike(r"^DECIMAL\((19|[2-9]\d),0\)\z")
-    time_is_integer = time_type.isin(_INTEGER_TYPES) | big_integer
-    strings_ok = (
-        (F.schema_of_variant(values["eventType"]) == "STRING")
-        & (F.schema_of_variant(values["ip"]) == "STRING")
-        & (F.schema_of_variant(values["url"]) == "STRING")
-    )
-    event_time = F.try_variant_get(obj, "$.eventTime", "bigint")
-    in_range = ~big_integer & F.coalesce(event_time.between(MIN_EVENT_TIME, MAX_EVENT_TIME), F.lit(False))
-
+    raw = raw if raw is not None else text
+    trimmed = F.regexp_replace(F.regexp_replace(F.col("_pr_text"), _LEADING_WS, ""), _TRAILING_WS_COMMAS, "")
+    staged = df.withColumns({
+        "_pr_text": text,
+        "_pr_raw_null": raw.isNull(),
+        "_pr_raw_empty": F.length(raw) == 0,
+    })
+    staged = staged.withColumn("_pr_arr", F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))))
+    staged = staged.withColumns({
+        "_pr_obj": F.try_variant_get(F.col("_pr_arr"), "$[0]", "variant"),
+        "_pr_more": F.try_variant_get(F.col("_pr_arr"), "$[1]", "variant").isNotNull(),
+    })
+    fields = {f"_pr_{col_name}": _field(F.col("_pr_obj"), wire) for wire, col_name in WIRE_FIELDS}
+    staged = staged.withColumns({
+        **fields,
+        "_pr_is_object": F.coalesce(F.schema_of_variant(F.col("_pr_obj")).startswith("OBJECT"), F.lit(False)),
+    })
+    types = {f"_pr_type_{c}": F.schema_of_variant(F.col(f"_pr_{c}")) for _, c in WIRE_FIELDS}
+    staged = staged.withColumns({
+        **types,
+        **{f"_pr_has_{c}": F.col(f"_pr_{c}").isNotNull() & ~F.is_variant_null(F.col(f"_pr_{c}"))
+           for _, c in WIRE_FIELDS},
+        "_pr_time": F.try_variant_get(F.col("_pr_event_time"), "$", "bigint"),
+    })
+    big_integer = F.col("_pr_type_event_time").rlike(r"^DECIMAL\((19|[2-9]\d),0\)\z")
+    time_is_integer = F.col("_pr_type_event_time").isin(_INTEGER_TYPES) | big_integer
+    strings_ok = ((F.col("_pr_type_event_type") == "STRING") & (F.col("_pr_type_ip") == "STRING")
+                  & (F.col("_pr_type_url") == "STRING"))
+    all_present = (F.col("_pr_has_event_time") & F.col("_pr_has_event_type")
+                   & F.col("_pr_has_ip") & F.col("_pr_has_url"))
+    in_range = ~big_integer & F.coalesce(F.col("_pr_time").between(MIN_EVENT_TIME, MAX_EVENT_TIME), F.lit(False))
+    single_object = F.col("_pr_arr").isNotNull() & ~F.col("_pr_more") & F.col("_pr_is_object")
     reason = (
-        F.when(raw.isNull(), "null")
-        .when(F.length(raw) == 0, "empty")
-        .when(text.rlike(r"^\s*\z"), "blank")
+        F.when(F.col("_pr_raw_null"), "null")
+        .when(F.col("_pr_raw_empty"), "empty")
+        .when(F.col("_pr_text").rlike(r"^\s*\z"), "blank")
         .when(~single_object, "not_json")
         .when(~all_present, "missing_field")
         .when(~(time_is_integer & strings_ok), "bad_type")
         .when(~in_range, "time_range")
         .otherwise("valid")
     )
-    valid = reason == "valid"
-    return F.struct(
-        reason.alias("reason"),
-        F.when(valid, F.try_variant_get(obj, "$.ip", "string")).alias("ip"),
-        F.when(valid, event_time).alias("event_time"),
-        F.when(valid, F.try_variant_get(obj, "$.eventType", "string")).alias("event_type"),
-        F.when(valid, F.try_variant_get(obj, "$.url", "string")).alias("url"),
-    )
+    staged = staged.withColumn("_pr_reason", reason)
+    valid = F.col("_pr_reason") == "valid"
+    result = staged.withColumn(out, F.struct(
+        F.col("_pr_reason").alias("reason"),
+        F.when(valid, F.try_variant_get(F.col("_pr_ip"), "$", "string")).alias("ip"),
+        F.when(valid, F.col("_pr_time")).alias("event_time"),
+        F.when(valid, F.try_variant_get(F.col("_pr_event_type"), "$", "string")).alias("event_type"),
+        F.when(valid, F.try_variant_get(F.col("_pr_url"), "$", "string")).alias("url"),
+    ))
+    return result.drop(*[c for c in result.columns if c.startswith("_pr_")])
 
 
 def request_json_line(ip: str | Column, event_time: str | Column, event_type: str | Column,

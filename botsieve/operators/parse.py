@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.columns import MAX_EVENT_TIME, MIN_EVENT_TIME, strip_framing
-from botsieve.functions.request_json import decode_utf8, parse_request_text, request_json_line
+from botsieve.functions.request_json import decode_utf8, request_json_line, with_parsed_request
 from botsieve.session import apply_required_conf
 
 REQUEST_COLUMNS = ["ip", "event_time", "event_type", "url"]
@@ -37,7 +37,19 @@ def parsed_spool_lines(lines: DataFrame) -> DataFrame:
     """Cleaned lines with their parse result in column ``p``."""
     apply_required_conf(lines.sparkSession)
     cleaned = strip_line_framing(lines)
-    return cleaned.withColumn("p", parse_request_text(F.col("value")))
+    return with_parsed_request(cleaned, F.col("value"))
+
+
+def rows_where(parsed: DataFrame, keys: list[str], valid: bool, out: str = "p") -> DataFrame:
+    """Rows of ``parsed`` whose parse result is (or is not) valid, with ``keys``
+    and the fields of the parse struct.
+
+    The split is a generator over a zero-or-one-element array rather than a
+    filter: a filter on the parse result would be pushed below the parse and
+    repeat it, while a generator keeps one parse per row.
+    """
+    keep = (lambda r: r["reason"] == "valid") if valid else (lambda r: r["reason"] != "valid")
+    return parsed.select(*keys, F.inline(F.filter(F.array(F.col(out)), keep)))
 
 
 def spool_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,10 +59,10 @@ def spool_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     their file, line number, text and reason; empty lines are framing only.
     """
     parsed = parsed_spool_lines(lines)
-    valid = parsed.where(F.col("p.reason") == "valid").select(
-        "spool_file", "line_no", "p.ip", "p.event_time", "p.event_type", "p.url")
-    quarantine = parsed.where((F.col("p.reason") != "valid") & (F.length("value") > 0)).select(
-        "spool_file", "line_no", "value", F.col("p.reason").alias("reason"))
+    valid = rows_where(parsed, ["spool_file", "line_no"], True).select(
+        "spool_file", "line_no", *REQUEST_COLUMNS)
+    quarantine = rows_where(parsed, ["spool_file", "line_no", "value"], False).where(
+        F.length("value") > 0).select("spool_file", "line_no", "value", "reason")
     return valid, quarantine
 
 
@@ -95,8 +107,7 @@ def parse_lines_positional(lines: DataFrame) -> DataFrame:
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Broker records with the decoded text and parse result ``p``."""
     apply_required_conf(messages.sparkSession)
-    return messages.withColumn(
-        "p", parse_request_text(decode_utf8("payload"), payload_bytes=F.col("payload")))
+    return with_parsed_request(messages, decode_utf8("payload"), raw=F.col("payload"))
 
 
 def message_requests(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,10 +118,10 @@ def message_requests(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     coordinates, payload and reason.
     """
     parsed = parsed_messages(messages)
-    valid = parsed.where(F.col("p.reason") == "valid").select(
-        "topic_partition", "msg_offset", "p.ip", "p.event_time", "p.event_type", "p.url")
-    quarantine = parsed.where(F.col("p.reason") != "valid").select(
-        "topic_partition", "msg_offset", "broker_time", "payload", F.col("p.reason").alias("reason"))
+    valid = rows_where(parsed, ["topic_partition", "msg_offset"], True).select(
+        "topic_partition", "msg_offset", *REQUEST_COLUMNS)
+    quarantine = rows_where(parsed, ["topic_partition", "msg_offset", "broker_time", "payload"], False).select(
+        "topic_partition", "msg_offset", "broker_time", "payload", "reason")
     return valid, quarantine
 
 

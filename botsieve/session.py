@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Time zone: all epoch arithmetic is explicit,
@@ -55,13 +58,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``; streaming jobs and lineage cuts write
     under it, so it must be on storage every executor and the driver share.
+    Only a local-mode session (one machine) without the setting gets a fresh
+    folder of its own, which is then recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="botsieve-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an object-store or HDFS folder)"
         )
     return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -8,6 +8,8 @@ because callers only use DataFrame expressions on the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.schema import TABLES
@@ -40,4 +42,8 @@ def read_stream(
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if os.path.isfile(path):
+        # A table stored as one local file: watch its folder for that name only.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(os.path.dirname(path))
+    return reader.parquet(path)
