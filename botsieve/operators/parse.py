@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.columns import MAX_EVENT_TIME, MIN_EVENT_TIME, strip_framing
 from botsieve.functions.request_json import decode_utf8, request_json_line, with_parsed_request
 from botsieve.session import apply_required_conf
+from botsieve.sources.tables import spread
 
 REQUEST_COLUMNS = ["ip", "event_time", "event_type", "url"]
 
@@ -36,7 +37,7 @@ def ingest_spool_lines(lines: DataFrame) -> DataFrame:
 def parsed_spool_lines(lines: DataFrame) -> DataFrame:
     """Cleaned lines with their parse result in column ``p``."""
     apply_required_conf(lines.sparkSession)
-    cleaned = strip_line_framing(lines)
+    cleaned = strip_line_framing(spread(lines))
     return with_parsed_request(cleaned, F.col("value"))
 
 
@@ -78,27 +79,32 @@ def parse_lines_positional(lines: DataFrame) -> DataFrame:
     tokens that all hold a colon, values one to four (text after the first
     colon) are event time, type, IP and URL whatever their keys say. Rows
     whose time is not a plain decimal integer in range are dropped.
+
+    Each step is its own projection, so the split and the per-token work run
+    once per line; the final keep-test is a generator, which later filters
+    cannot be pushed below.
     """
-    cleaned = strip_line_framing(lines)
+    keys = ["spool_file", "line_no"]
+    cleaned = strip_line_framing(spread(lines))
     squeezed = F.regexp_replace(F.translate("value", '{}" ', ""), r",+\z", "")
-    tokens = F.split(squeezed, ",")
-    ok = (F.size(tokens) >= 4) & F.forall(tokens, lambda t: F.instr(t, ":") > 0)
-    values = cleaned.select(
-        "spool_file", "line_no",
-        F.when(ok, F.transform(tokens, _after_first_colon)).alias("v"),
-    ).where(F.col("v").isNotNull())
-    time_text = F.get(F.col("v"), 0)
+    tokens = cleaned.select(*keys, F.split(squeezed, ",").alias("tokens"))
+    t = F.col("tokens")
+    ok = (F.size(t) >= 4) & F.forall(t, lambda x: F.instr(x, ":") > 0)
+    values = tokens.select(*keys, F.when(ok, F.transform(t, _after_first_colon)).alias("v"))
+    v = F.col("v")
+    time_text = F.get(v, 0)
     event_time = time_text.try_cast("long")
-    keep = (time_text.rlike(r"^[0-9]+\z")
+    keep = (v.isNotNull() & time_text.rlike(r"^[0-9]+\z")
             & F.coalesce(event_time.between(MIN_EVENT_TIME, MAX_EVENT_TIME), F.lit(False)))
-    return values.where(keep).select(
-        "spool_file",
-        "line_no",
-        F.get(F.col("v"), 2).alias("ip"),
+    fields = values.select(*keys, F.struct(
+        F.get(v, 2).alias("ip"),
         event_time.alias("event_time"),
-        F.get(F.col("v"), 1).alias("event_type"),
-        F.get(F.col("v"), 3).alias("url"),
-    )
+        F.get(v, 1).alias("event_type"),
+        F.get(v, 3).alias("url"),
+        keep.alias("keep"),
+    ).alias("r"))
+    kept = fields.select(*keys, F.inline(F.filter(F.array("r"), lambda r: r["keep"])))
+    return kept.select(*keys, *REQUEST_COLUMNS)
 
 
 # ------------------------------------------------------------ broker records
@@ -107,7 +113,7 @@ def parse_lines_positional(lines: DataFrame) -> DataFrame:
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Broker records with the decoded text and parse result ``p``."""
     apply_required_conf(messages.sparkSession)
-    return with_parsed_request(messages, decode_utf8("payload"), raw=F.col("payload"))
+    return with_parsed_request(spread(messages), decode_utf8("payload"), raw=F.col("payload"))
 
 
 def message_requests(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -47,3 +47,17 @@ def read_stream(
         # A table stored as one local file: watch its folder for that name only.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the session's parallelism before CPU-heavy
+    per-row work (parsing).
+
+    A large table already has more input splits than there are cores, so it is
+    returned as is; only a small table stored as one large row group is
+    shuffled round-robin, which lets its parse use every core.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
