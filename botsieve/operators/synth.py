@@ -1,0 +1,102 @@
+"""Synthetic clickstream traffic, generated as a Spark job.
+
+Each second, ``freq`` distinct users send one request each and every bot sends
+a uniform 0-5 requests; users click one time in four, bots three times in
+four, and every request reads a post with an id drawn from 3000-3019. The
+workload is a fan-out from ``spark.range`` over seconds, so it is generated in
+parallel and grows with the parameters, not on the driver.
+
+Random draws are the first eight hex digits of an MD5 of the seed and the
+draw's coordinates, so a run is reproducible and any engine with MD5 can
+repeat it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Address classes (second octet) of the two populations.
+USER_CLASS = 16
+BOT_CLASS = 17
+
+
+@dataclass(frozen=True)
+class TrafficProfile:
+    """Parameters of generated traffic."""
+
+    start_time: int = 1_629_119_900
+    duration_seconds: int = 100
+    users: int = 1000
+    bots: int = 5
+    freq: int = 100
+    max_bot_requests: int = 5
+    seed: int = 0
+    url_prefix: str = "https://example.com/post/"
+    first_post: int = 3000
+    posts: int = 20
+
+    def __post_init__(self) -> None:
+        if not 0 < self.freq <= self.users:
+            raise ValueError("freq must be between 1 and users: users are drawn without replacement")
+
+
+def draw(seed: int, *parts: Column | str) -> Column:
+    """A uniform 32-bit draw from the seed and the given coordinates."""
+    key = F.concat_ws(":", F.lit(str(seed)), *[F.lit(p) if isinstance(p, str) else p.cast("string")
+                                                for p in parts])
+    return F.conv(F.substr(F.md5(key), F.lit(1), F.lit(8)), 16, 10).cast("long")
+
+
+def client_ip(client_id: Column, address_class: int) -> Column:
+    """``(11 + id % 161).<class>.(id % 255).(id div 255)``."""
+    return F.format_string("%d.%d.%d.%d", F.lit(11) + client_id % 161, F.lit(address_class),
+                           client_id % 255, F.floor(client_id / 255).cast("long"))
+
+
+def generate_requests(spark: SparkSession, profile: TrafficProfile = TrafficProfile()) -> DataFrame:
+    """Generated requests: ip, event_time, event_type, url, and ``is_bot_client``."""
+    p = profile
+    seconds = spark.range(p.duration_seconds).select(F.col("id").alias("second"))
+    # Users: one from each of ``freq`` equal id ranges, which keeps them distinct.
+    span = p.users // p.freq
+    users = seconds.select("second", F.explode(F.sequence(F.lit(0), F.lit(p.freq - 1))).alias("slot"))
+    users = users.select(
+        "second",
+        (F.col("slot") * F.lit(span) + draw(p.seed, "user", F.col("second"), F.col("slot")) % F.lit(span))
+        .alias("client"),
+        F.lit(0).alias("n"),
+        F.lit(False).alias("is_bot_client"),
+    )
+    bots = seconds.select("second", F.explode(F.sequence(F.lit(0), F.lit(p.bots - 1))).alias("client")) \
+        if p.bots > 0 else seconds.select("second", F.lit(None).cast("long").alias("client")).limit(0)
+    count = draw(p.seed, "bot", F.col("second"), F.col("client")) % F.lit(p.max_bot_requests + 1)
+    bots = bots.select(
+        "second", "client",
+        F.posexplode(F.array_repeat(F.lit(0), count.cast("int"))).alias("n", "_unused"),
+        F.lit(True).alias("is_bot_client"),
+    ).drop("_unused")
+    rows = users.unionByName(bots)
+    kind = F.when(F.col("is_bot_client"), F.lit("bot")).otherwise(F.lit("user"))
+    coin = draw(p.seed, "type", kind, F.col("second"), F.col("client"), F.col("n")) % F.lit(4)
+    clicks = F.when(F.col("is_bot_client"), coin < 3).otherwise(coin < 1)
+    post = draw(p.seed, "post", kind, F.col("second"), F.col("client"), F.col("n")) % F.lit(p.posts)
+    return rows.select(
+        F.when(F.col("is_bot_client"), client_ip(F.col("client"), BOT_CLASS))
+         .otherwise(client_ip(F.col("client"), USER_CLASS)).alias("ip"),
+        (F.lit(p.start_time) + F.col("second")).cast("long").alias("event_time"),
+        F.when(clicks, F.lit("click")).otherwise(F.lit("view")).alias("event_type"),
+        F.concat(F.lit(p.url_prefix), (F.lit(p.first_post) + post).cast("string")).alias("url"),
+        "is_bot_client",
+    )
+
+
+def log_lines(requests: DataFrame, trailing_comma: bool = True) -> DataFrame:
+    """Requests as wire-order JSON lines, each followed by a comma by default
+    (the array body of a spool file; the outer brackets are left out)."""
+    from botsieve.functions.request_json import request_json_line
+
+    line = request_json_line("ip", "event_time", "event_type", "url")
+    return requests.select((F.concat(line, F.lit(",")) if trailing_comma else line).alias("value"))

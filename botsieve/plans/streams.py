@@ -87,3 +87,10 @@ def registry_race_labels(spark: SparkSession, base_dir: str,
     return J.labelled_report(spark, root).select(
         "topic_partition", "msg_offset", "id", "ip", "event_time", "event_type", "url",
         F.col("is_bot"))
+
+
+def spool_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned non-empty spool lines published by the streaming ingest."""
+    root = job_folder(spark, "spool_ingest")
+    _drain(J.start_spool_ingest(spark, base_dir, root))
+    return J.published_lines(spark, root)

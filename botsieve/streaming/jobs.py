@@ -419,3 +419,76 @@ def start_registry_race(spark: SparkSession, base_dir: str, root: str,
                     .option("checkpointLocation", f"{root}/label_checkpoint"))
     labeller = _trigger(writer, available_now, interval_seconds).start()
     return detector, labeller
+
+
+# --------------------------------------------------------------- spool ingest
+
+
+PUBLISHED_LINE = T.StructType([
+    T.StructField("spool_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("value", T.StringType()),
+])
+
+
+def _publish_lines(lines: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    from botsieve.operators.parse import ingest_spool_lines
+
+    write_batch(ingest_spool_lines(lines), paths.table("published"), batch_id)
+
+
+def start_spool_ingest(spark: SparkSession, base_dir: str, root: str, available_now: bool = True,
+                       interval_seconds: int = 10,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish cleaned spool lines from the stored line table as it grows."""
+    paths = StreamPaths(root)
+    stream = read_stream(spark, base_dir, "request_lines", max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(
+        lambda df, bid: _publish_lines(df, bid, paths)).option("checkpointLocation", paths.checkpoint)
+    return _trigger(writer, available_now, interval_seconds).start()
+
+
+def spool_file_lines(files: DataFrame) -> DataFrame:
+    """Whole spool files (``path``, ``value``) to numbered lines.
+
+    Lines end at ``\\n``; a carriage return before it stays part of the line,
+    and the empty text after a final newline is not a line.
+    """
+    parts = files.select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("spool_file"),
+        F.split(F.col("value"), "\n").alias("_lines"),
+        F.col("value").endswith("\n").alias("_closed_by_newline"),
+    )
+    numbered = parts.select("spool_file", "_closed_by_newline", "_lines",
+                            F.posexplode("_lines").alias("_pos", "value"))
+    last = F.size("_lines") - F.lit(1)
+    return numbered.where(~(F.col("_closed_by_newline") & (F.col("_pos") == last))).select(
+        "spool_file", (F.col("_pos") + F.lit(1)).cast("long").alias("line_no"), "value")
+
+
+def start_spool_folder_ingest(spark: SparkSession, spool_dir: str, root: str,
+                              available_now: bool = True, interval_seconds: int = 10,
+                              max_files_per_trigger: int | None = None,
+                              archive_dir: str | None = None) -> StreamingQuery:
+    """Watch a spool folder of ``*.json`` log files: read each new file once,
+    clean its lines and publish the non-empty ones.
+
+    With ``archive_dir`` the source moves each finished file there, as a
+    spooling-directory agent does.
+    """
+    paths = StreamPaths(root)
+    reader = spark.readStream.option("pathGlobFilter", "*.json")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    files = reader.text(spool_dir, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    writer = files.writeStream.foreachBatch(
+        lambda df, bid: _publish_lines(spool_file_lines(df), bid, paths)
+    ).option("checkpointLocation", paths.checkpoint)
+    return _trigger(writer, available_now, interval_seconds).start()
+
+
+def published_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines a spool ingest published."""
+    return read_batches(spark, StreamPaths(root).table("published"), PUBLISHED_LINE).drop(BATCH_COLUMN)

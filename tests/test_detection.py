@@ -116,3 +116,19 @@ def test_replay_ttl_boundary(spark):
     df = spark.createDataFrame(flag + later, WEB_REQUESTS)
     got = {(r.batch_id, r.is_bot) for r in L.label_replay(df).collect()}
     assert got == {(10, True), (11, True), (69, True), (70, False)}
+
+
+def test_classifier_beats_majority_on_held_out(spark, data_root):
+    from botsieve.plans import model
+
+    base = f"{data_root}/sf0.1"
+    scored, metrics = model.train_and_score(spark.read.parquet(f"{base}/web_requests.parquet"),
+                                            spark.read.parquet(f"{base}/ip_reviews.parquet"))
+    held = scored.where("verdict IS NOT NULL AND held_out").collect()
+    majority = max(sum(r.verdict for r in held), sum(not r.verdict for r in held)) / len(held)
+    assert metrics["accuracy"] >= majority
+    bots = [r.bot_probability for r in held if r.verdict]
+    humans = [r.bot_probability for r in held if not r.verdict]
+    assert sum(bots) / len(bots) > sum(humans) / len(humans)
+    assert scored.count() == scored.select("ip").distinct().count()
+    assert scored.where("bot_probability < 0 OR bot_probability > 1").count() == 0

@@ -90,3 +90,31 @@ def test_live_registry_labels_use_writes_before_arrival(spark, data_root, scratc
     for r in got.collect():
         a = int(r.received_at.timestamp() // 1)
         assert r.is_bot == any(ip == r.ip and f <= a < f + 600 for ip, f in writes)
+
+
+def test_spool_folder_ingest_reads_each_file_once(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    lines = spark.read.parquet(f"{base}/request_lines.parquet")
+    spool = f"{scratch}/spool"
+    os.makedirs(spool)
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.spool_file, []).append((r.line_no, r.value))
+    names = sorted(by_file)
+    for name in names[: len(names) // 2]:
+        with open(f"{spool}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(v for _, v in sorted(by_file[name])) + "\n")
+    root = f"{scratch}/ingest"
+    J.start_spool_folder_ingest(spark, spool, root).awaitTermination()
+    for name in names[len(names) // 2:]:
+        with open(f"{spool}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(v for _, v in sorted(by_file[name])) + "\n")
+    J.start_spool_folder_ingest(spark, spool, root).awaitTermination()
+    got = J.published_lines(spark, root)
+    assert not diff(spark_rows(got), spark_rows(ingest.published_lines(spark, base)))
+    assert not diff(spark_rows(spool_stream_via_table(spark, base)), spark_rows(ingest.published_lines(spark, base)))
+
+
+def spool_stream_via_table(spark, base):
+    from botsieve.plans import streams
+    return streams.spool_ingest_stream(spark, base)

@@ -1,0 +1,39 @@
+"""Generated traffic: reproducible, shaped as specified, and detected as intended."""
+
+from pyspark.sql import functions as F
+
+from botsieve.operators import parse as P
+from botsieve.operators import windows as Wn
+from botsieve.operators.synth import TrafficProfile, generate_requests, log_lines
+from botsieve.schema import REQUEST_LINES
+
+
+def test_generated_traffic(spark):
+    profile = TrafficProfile(duration_seconds=60, users=200, bots=3, freq=20, seed=7)
+    df = generate_requests(spark, profile)
+    rows = df.collect()
+    assert rows == generate_requests(spark, profile).collect()
+    users = [r for r in rows if not r.is_bot_client]
+    bots = [r for r in rows if r.is_bot_client]
+    assert len(users) == 60 * 20
+    per_second = {}
+    for r in users:
+        per_second.setdefault(r.event_time, []).append(r.ip)
+    assert all(len(ips) == len(set(ips)) == 20 for ips in per_second.values())
+    assert all(r.ip.split(".")[1] == "16" for r in users) and all(r.ip.split(".")[1] == "17" for r in bots)
+    assert {r.ip for r in bots} <= {"11.17.0.0", "12.17.1.0", "13.17.2.0"}
+    assert all(3000 <= int(r.url.rsplit("/", 1)[1]) < 3020 for r in rows)
+    bot_clicks = sum(r.event_type == "click" for r in bots) / len(bots)
+    user_clicks = sum(r.event_type == "click" for r in users) / len(users)
+    assert bot_clicks > 0.6 and user_clicks < 0.4
+    flagged = {r.ip for r in Wn.detect_event_time(df.select("ip", "event_time", "event_type", "url")).collect()}
+    assert flagged <= {r.ip for r in bots}
+
+
+def test_log_lines_parse_back(spark):
+    df = generate_requests(spark, TrafficProfile(duration_seconds=5, users=50, bots=2, freq=10, seed=1))
+    lines = log_lines(df).collect()
+    table = spark.createDataFrame([("f", i, r.value) for i, r in enumerate(lines)], REQUEST_LINES)
+    parsed = P.spool_requests(table)[0].select("ip", "event_time", "event_type", "url")
+    assert sorted(map(tuple, parsed.collect())) == sorted(
+        map(tuple, df.select("ip", "event_time", "event_type", "url").collect()))
