@@ -57,6 +57,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     returned as is; only a small table stored as one large row group is
     shuffled round-robin, which lets its parse use every core.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
