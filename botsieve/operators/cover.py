@@ -47,17 +47,14 @@ def interval_lookup(intervals: DataFrame, keys: Sequence[str], start: str, end:
     )
     iv = iv.withColumn("_first", floor_div("_s", bucket)).withColumn(
         "_last", floor_div(F.col("_e") - F.lit(1), bucket))
-    own = iv.select(*keys, F.col("_first").alias("_bucket"), F.col("_s").alias("_own_start"),
-                    F.lit(None).cast("long").alias("_carry_end"))
-    carried = iv.where(F.col("_last") > F.col("_first")).select(
-        *keys,
-        F.explode(F.sequence(F.col("_first") + F.lit(1), F.col("_last"))).alias("_bucket"),
-        F.lit(None).cast("long").alias("_own_start"),
-        F.col("_e").alias("_carry_end"),
-    )
-    return own.unionByName(carried).groupBy(*keys, "_bucket").agg(
-        F.min("_own_start").alias("_own_start"),
-        F.max("_carry_end").alias("_carry_end"),
+    # One pass over the intervals: each is exploded to the buckets it overlaps;
+    # its own bucket gets its start, later buckets get its end.
+    spread = iv.select(*keys, "_s", "_e", "_first",
+                       F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("_bucket"))
+    starts_here = F.col("_bucket") == F.col("_first")
+    return spread.groupBy(*keys, "_bucket").agg(
+        F.min(F.when(starts_here, F.col("_s"))).alias("_own_start"),
+        F.max(F.when(~starts_here, F.col("_e"))).alias("_carry_end"),
     )
 
 

@@ -22,6 +22,7 @@ from botsieve.operators.cover import label_covered
 from botsieve.operators.requests import valid_requests, with_arrival_batch
 from botsieve.operators.runs import run_starts
 from botsieve.operators.windows import anchored_window_counts, qualified_windows, window_counts
+from botsieve.session import checkpoint_root
 
 
 def asof_intervals(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
@@ -89,7 +90,10 @@ def label_replay_shared(requests: DataFrame, params: DetectionParams = DEFAULTS,
     ends, and the hash empties, ttl after its last write. Per IP and run that
     is one interval: from its first flag in the run to the run's end.
     """
-    flags = flagged_batches(requests, params)
+    # Flagged (ip, batch) pairs are few and feed three steps: materialise them
+    # once in the checkpoint folder instead of recomputing the detection.
+    checkpoint_root(requests.sparkSession)
+    flags = flagged_batches(requests, params).checkpoint()
     runs = shared_runs_of_batches(flags, params)
     per_ip_run = (flags.join(runs, flags.flag_batch == runs.write_batch)
                        .groupBy("ip", "run_start", "run_end")

@@ -103,13 +103,16 @@ def anchored_window_counts(requests: DataFrame, params: DetectionParams = DEFAUL
     t0 is the least valid event time of the batch over all IPs; a row's window
     starts at ``t0 + W * ((event_time - t0) div W)``. The batch minimum is a
     one-row-per-batch aggregate joined back on the batch id (adaptive
-    execution broadcasts it once its runtime size is known); rows are first
+    execution broadcasts it once its runtime size is known, so a batch holding
+    a large share of all rows is never gathered in one task); rows are first
     reduced per batch, IP and second, so the join sees aggregated data.
     """
     size = params.window_seconds
     batched = with_arrival_batch(requests, params)
     per_second = second_counts(batched, params, keys=("batch_id", "ip"))
-    origin = per_second.groupBy("batch_id").agg(F.min("event_time").alias("t0"))
+    # The origin is its own two-column aggregate: it shuffles one row per
+    # batch and input split, and spares recomputing the per-second counts.
+    origin = valid_requests(batched).groupBy("batch_id").agg(F.min("event_time").alias("t0"))
     anchored = per_second.join(origin, "batch_id").withColumn(
         "window_start",
         F.col("t0") + F.lit(size) * F.floor((F.col("event_time") - F.col("t0")) / F.lit(size)).cast("long"),

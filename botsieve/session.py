@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The lookup tables the labellers join against hold one row per flagged IP
+    # and time bucket; adaptive execution broadcasts them when their measured
+    # size is under this bound and falls back to a sort-merge join above it.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
 

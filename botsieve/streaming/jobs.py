@@ -91,18 +91,43 @@ def record_id(partition: str = "topic_partition", offset: str = "msg_offset"):
                               F.col(offset).cast("string")), 256)
 
 
-def _parse_and_store(df: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
-    """Parse one micro-batch, store its quarantine and valid records; return the latter."""
+HOUR = T.StructField("hour", T.LongType())
+
+
+def _event_hour():
+    return F.floor(F.col("event_time") / F.lit(3600)).cast("long")
+
+
+def _arrival_hour():
+    return F.floor(F.unix_micros("broker_time") / F.lit(3_600_000_000)).cast("long")
+
+
+def _hours(lo: int, hi: int):
+    """Filter on the stored ``hour`` partition column for times in [lo, hi)."""
+    return F.col("hour").between(F.lit(lo // 3600), F.lit((hi - 1) // 3600))
+
+
+def _stored_requests(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
+    return read_batches(spark, paths.table("requests"), STORED_REQUEST, upto=upto, partition_fields=(HOUR,))
+
+
+def _parse_and_store(df: DataFrame, batch_id: int, paths: StreamPaths, hour=None) -> DataFrame:
+    """Parse one micro-batch, store its quarantine and valid records; return the latter.
+
+    Stored records are partitioned by batch and by ``hour`` (event hour by
+    default), so later batches read only the hours they can affect.
+    """
     parsed = parsed_messages(df).persist()
     try:
         quarantine = rows_where(parsed, [*REQUEST_KEY, "broker_time", "payload"], False)
         write_batch(quarantine.select(*[f.name for f in QUARANTINE.fields]), paths.table("quarantine"), batch_id)
         valid = rows_where(parsed, [*REQUEST_KEY, "broker_time"], True)
-        write_batch(valid.select(*[f.name for f in STORED_REQUEST.fields]), paths.table("requests"), batch_id)
+        stored = valid.select(*[f.name for f in STORED_REQUEST.fields]).withColumn(
+            "hour", hour if hour is not None else _event_hour())
+        write_batch(stored, paths.table("requests"), batch_id, partition_by=("hour",))
     finally:
         parsed.unpersist()
-    return read_batches(df.sparkSession, paths.table("requests"), STORED_REQUEST, upto=batch_id).where(
-        F.col(BATCH_COLUMN) == F.lit(batch_id))
+    return _stored_requests(df.sparkSession, paths, batch_id).where(F.col(BATCH_COLUMN) == F.lit(batch_id))
 
 
 # ---------------------------------------------------------------- parse only
@@ -136,12 +161,18 @@ def _event_time_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
     spark = df.sparkSession
     W, ttl = params.window_seconds, params.ttl_seconds
     new = _parse_and_store(df, batch_id, paths)
-    stored = read_batches(spark, paths.table("requests"), STORED_REQUEST, upto=batch_id)
+    span_row = new.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+    if span_row["lo"] is None:
+        return
+    lo = span_row["lo"] - span_row["lo"] % W
+    hi = span_row["hi"] - span_row["hi"] % W + W + ttl
+    # Only the hours this batch can affect are read from the stored history.
+    stored = _stored_requests(spark, paths, batch_id).where(_hours(lo, hi))
 
     # Detection: recount only the windows this batch touched, from all stored rows.
     touched = new.select("ip", aligned_start("event_time", W).alias("window_start")).distinct()
-    in_touched = stored.withColumn("window_start", aligned_start("event_time", W)).join(
-        touched, ["ip", "window_start"], "left_semi")
+    in_touched = stored.where(_hours(lo, lo + (hi - lo - ttl))).withColumn(
+        "window_start", aligned_start("event_time", W)).join(touched, ["ip", "window_start"], "left_semi")
     flags = Wn.qualified_windows(in_touched, params).withColumn(
         "expires_at", F.col("last_write") + F.lit(ttl))
     write_batch(flags, paths.table("registry"), batch_id)
@@ -205,10 +236,15 @@ def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
                      params: DetectionParams) -> None:
     spark = df.sparkSession
     span = params.ttl_batches
-    new = _parse_and_store(df, batch_id, paths)
-    stored = read_batches(spark, paths.table("requests"), STORED_REQUEST, upto=batch_id).withColumn(
-        "arrival", arrival_batch("broker_time", params.batch_seconds))
-    new_arrivals = new.select(arrival_batch("broker_time", params.batch_seconds).alias("arrival")).distinct()
+    B = params.batch_seconds
+    new = _parse_and_store(df, batch_id, paths, hour=_arrival_hour())
+    new_arrivals = new.select(arrival_batch("broker_time", B).alias("arrival")).distinct()
+    bounds = new_arrivals.agg(F.min("arrival").alias("lo"), F.max("arrival").alias("hi")).first()
+    if bounds["lo"] is None:
+        return
+    # Only the arrival hours this batch can affect are read from the stored history.
+    stored = _stored_requests(spark, paths, batch_id).where(
+        _hours(bounds["lo"] * B, (bounds["hi"] + span) * B)).withColumn("arrival", arrival_batch("broker_time", B))
 
     # Detection, first: redo every arrival batch this micro-batch added records to.
     in_batches = stored.join(new_arrivals, "arrival", "left_semi").withColumnRenamed("arrival", "batch_id")
@@ -226,10 +262,8 @@ def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
     flagged = (registry.join(last_redo, ["batch_id", BATCH_COLUMN])
                        .select("ip", F.col("batch_id").alias("flag_batch")).distinct()
                        .withColumn("flag_until", F.col("flag_batch") + F.lit(span)))
-    bounds = new_arrivals.agg(F.min("arrival").alias("lo"), F.max("arrival").alias("hi")).first()
     affected = stored.where((F.col("arrival") >= F.lit(bounds["lo"]))
-                            & (F.col("arrival") < F.lit(bounds["hi"] + span))) if bounds["lo"] is not None \
-        else stored.limit(0)
+                            & (F.col("arrival") < F.lit(bounds["hi"] + span)))
     labelled = label_covered(affected, flagged, ["ip"], "arrival", "flag_batch", "flag_until",
                              span, "is_bot")
     write_batch(labelled.withColumn("id", record_id()).select(*REPORT_COLUMNS),
