@@ -36,7 +36,12 @@ def flag_write_records(flag_writes: DataFrame) -> DataFrame:
     )
 
 
-def _latest_entry(records: DataFrame, params: DetectionParams) -> DataFrame:
+def merged_entries(records: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
+    """Per IP, its surviving write (the merge rule), with that write's time."""
+    return _latest_entry(records, params, keep_written_at=True)
+
+
+def _latest_entry(records: DataFrame, params: DetectionParams, keep_written_at: bool = False) -> DataFrame:
     # Latest write wins; ties go to the later window start (unreadable last),
     # then more requests, then more clicks (nulls lose: a struct with a null
     # field orders below one without). The trailing fields only make the pick
@@ -44,12 +49,14 @@ def _latest_entry(records: DataFrame, params: DetectionParams) -> DataFrame:
     order = F.struct("written_at", "window_start", "requests", "clicks", "transitions",
                      "window_end", "window_text")
     payload = F.struct("window_start", "window_end", "requests", "clicks", "transitions",
-                       "flagged_at")
+                       "flagged_at", "written_at")
     latest = records.groupBy("ip").agg(F.max_by(payload, order).alias("e"))
+    extra = [F.col("e.written_at").alias("written_at")] if keep_written_at else []
     return latest.select(
         "ip", "e.window_start", "e.window_end", "e.requests", "e.clicks", "e.transitions",
         "e.flagged_at",
         (F.col("e.flagged_at") + F.lit(params.ttl_seconds)).alias("expires_at"),
+        *extra,
     )
 
 
