@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.operators import registry as R
+from botsieve.operators.windows import detect_event_time
 from botsieve.sources.tables import read_table
 
 
@@ -53,3 +55,33 @@ def live_shared_registry(spark: SparkSession, base_dir: str, clock: int | None =
 def registry_field_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shared-hash fields that cannot match their summary's address."""
     return R.field_audit(read_table(spark, base_dir, "hash_writes"))
+
+
+def registry_drift(spark: SparkSession, base_dir: str,
+                   params: DetectionParams = DEFAULTS) -> DataFrame:
+    """Flagged windows where the stored per-IP registry and the requests disagree.
+
+    Stored side: flag writes with a readable window, per (ip, window start):
+    their number and the highest request count written. Recomputed side: the
+    event-time windows reaching the threshold in the stored requests. A window
+    is reported when only one side has it, or when the registry wrote a higher
+    count than the requests hold (it may legitimately hold a lower one, since
+    it is written while the window is still filling).
+    """
+    stored = (R.flag_write_records(read_table(spark, base_dir, "flag_writes"))
+                .where(F.col("window_start").isNotNull())
+                .groupBy("ip", "window_start")
+                .agg(F.count(F.lit(1)).alias("registry_writes"),
+                     F.max("requests").alias("registry_requests")))
+    recomputed = detect_event_time(read_table(spark, base_dir, "web_requests"), params).select(
+        "ip", "window_start", F.col("requests").alias("recomputed_requests"))
+    both = stored.join(recomputed, ["ip", "window_start"], "full")
+    status = (F.when(F.col("recomputed_requests").isNull(), "registry_only")
+               .when(F.col("registry_writes").isNull(), "requests_only")
+               .when(F.col("registry_requests") > F.col("recomputed_requests"), "count_above_requests")
+               .otherwise("agree"))
+    return both.select(
+        "ip", "window_start",
+        F.coalesce("registry_writes", F.lit(0)).cast("long").alias("registry_writes"),
+        "registry_requests", "recomputed_requests", status.alias("status"),
+    ).where(F.col("status") != "agree")
