@@ -2,7 +2,8 @@
 
 Spool lines: strip the array framing, drop lines left empty, then parse.
 Broker records: decode the payload as UTF-8 and parse it by field name.
-Parsing by position reproduces the original line parser for parity checks.
+Parsing by position (values taken by order, whatever the keys say) gives the
+result positional consumers of the same lines see, for parity checks.
 Every parse splits its input into valid requests and a quarantine, keyed by
 the record's own coordinates (file and line, or partition and offset).
 """
@@ -72,7 +73,7 @@ def _after_first_colon(token: Column) -> Column:
 
 
 def parse_lines_positional(lines: DataFrame) -> DataFrame:
-    """Parse cleaned lines by position, as the original line parser does.
+    """Parse cleaned lines by position, the way positional consumers read them.
 
     Braces, quotes and spaces are deleted everywhere (inside values too),
     trailing commas dropped, and the text split on commas. With at least four

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""SQL statements (DuckDB dialect) of what each exact job returns.
 
 Each file is named for the plan function whose result it restates, and reads
 the tables as views named after them. Tests run both and compare the rows.
@@ -10,7 +10,7 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL for the plan function ``name``."""
+    """The SQL statement of what the plan function ``name`` returns."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 

@@ -431,7 +431,7 @@ def registry_writes(spark: SparkSession, root: str) -> DataFrame:
 def start_registry_race(spark: SparkSession, base_dir: str, root: str,
                         params: DetectionParams = DEFAULTS, available_now: bool = True,
                         interval_seconds: int = 10) -> tuple[StreamingQuery, StreamingQuery]:
-    """The original two-query event-time job: detection writes the registry while
+    """The two-query event-time job: detection writes the registry while
     a second query over the same feed labels each micro-batch against whatever
     the registry holds when that batch runs (entries live until expiry)."""
     paths = StreamPaths(root)
