@@ -109,13 +109,26 @@ def flagged_ips(requests: DataFrame, params: DetectionParams = DEFAULTS) -> Data
     return counts.where(F.col("requests") >= params.threshold).select("ip").distinct()
 
 
+# Largest IP set shipped to every task (about 100 MB of addresses); a larger
+# set is joined with a shuffle instead.
+BROADCAST_IP_LIMIT = 2_000_000
+
+
 def label_by_ip_set(rows: DataFrame, ips: DataFrame, ip_col: str = "ip",
-                    out_col: str = "is_bot") -> DataFrame:
+                    out_col: str = "is_bot", broadcast_limit: int | None = None) -> DataFrame:
     """Label rows true when their IP is in ``ips`` (exact strings).
 
     ``ips`` is made unique first, so the left join keeps one row per input row.
+    With ``broadcast_limit``, the set is materialised in the checkpoint folder
+    and counted; it is broadcast (no shuffle of ``rows``) only when it holds
+    at most that many addresses, and joined by a shuffle otherwise.
     """
     marked = ips.select(F.col(ip_col).alias("_listed_ip")).distinct().withColumn("_listed", F.lit(True))
+    if broadcast_limit is not None:
+        checkpoint_root(marked.sparkSession)
+        marked = marked.checkpoint()
+        if marked.count() <= broadcast_limit:
+            marked = F.broadcast(marked)
     joined = rows.join(marked, rows["ip"] == marked["_listed_ip"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_listed"), F.lit(False))).drop(
         "_listed_ip", "_listed")

@@ -92,7 +92,7 @@ def snapshot_labels(spark: SparkSession, base_dir: str, clock: int | None = None
     """Every request labelled by the per-IP registry live at one clock."""
     live = R.live_per_ip(read_table(spark, base_dir, "flag_writes"), clock, params)
     rows = requests_table(spark, base_dir)
-    return L.label_by_ip_set(rows, live).select(*LABEL_COLUMNS)
+    return L.label_by_ip_set(rows, live, broadcast_limit=L.BROADCAST_IP_LIMIT).select(*LABEL_COLUMNS)
 
 
 def hash_registry_labels(spark: SparkSession, base_dir: str, clock: int | None = None,
@@ -100,7 +100,8 @@ def hash_registry_labels(spark: SparkSession, base_dir: str, clock: int | None =
     """Every request labelled by the shared hash's fields live at one clock."""
     live = R.live_shared(read_table(spark, base_dir, "hash_writes"), clock, params)
     rows = requests_table(spark, base_dir)
-    return L.label_by_ip_set(rows, live, ip_col="field").select(*LABEL_COLUMNS)
+    return L.label_by_ip_set(rows, live, ip_col="field",
+                             broadcast_limit=L.BROADCAST_IP_LIMIT).select(*LABEL_COLUMNS)
 
 
 def first_flag_latency(spark: SparkSession, base_dir: str,

@@ -135,14 +135,16 @@ def _parse_and_store(df: DataFrame, batch_id: int, paths: StreamPaths, hour=None
 
 def start_message_parser(spark: SparkSession, base_dir: str, root: str,
                          available_now: bool = True, interval_seconds: int = 10,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+        source: DataFrame | None = None) -> StreamingQuery:
     """Continuously parse broker records into the requests table and quarantine."""
     paths = StreamPaths(root)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         _parse_and_store(df, batch_id, paths)
 
-    stream = read_stream(spark, base_dir, "request_messages", max_files_per_trigger)
+    stream = source if source is not None else read_stream(
+        spark, base_dir, "request_messages", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now, interval_seconds).start()
 
@@ -198,11 +200,13 @@ def _event_time_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
 def start_event_time_filter(spark: SparkSession, base_dir: str, root: str,
                             params: DetectionParams = DEFAULTS, available_now: bool = True,
                             interval_seconds: int = 10,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None,
+        source: DataFrame | None = None) -> StreamingQuery:
     """Event-time bot filter: parse, flag windows reaching the threshold, and
     store every record labelled against the per-IP registry (as-of rule)."""
     paths = StreamPaths(root)
-    stream = read_stream(spark, base_dir, "request_messages", max_files_per_trigger)
+    stream = source if source is not None else read_stream(
+        spark, base_dir, "request_messages", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: _event_time_batch(df, bid, paths, params)
     ).option("checkpointLocation", paths.checkpoint)
@@ -273,11 +277,13 @@ def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
 def start_per_batch_filter(spark: SparkSession, base_dir: str, root: str,
                            params: DetectionParams = DEFAULTS, available_now: bool = True,
                            interval_seconds: int = 10,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None,
+        source: DataFrame | None = None) -> StreamingQuery:
     """Per-batch bot filter: per arrival batch, flag IPs over the threshold in a
     batch-anchored window, then label the batch against flags of the last ttl."""
     paths = StreamPaths(root)
-    stream = read_stream(spark, base_dir, "request_messages", max_files_per_trigger)
+    stream = source if source is not None else read_stream(
+        spark, base_dir, "request_messages", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: _per_batch_batch(df, bid, paths, params)
     ).option("checkpointLocation", paths.checkpoint)
@@ -390,12 +396,14 @@ def window_updates(spark: SparkSession, root: str) -> DataFrame:
 def start_event_time_detector(spark: SparkSession, base_dir: str, root: str,
                               params: DetectionParams = DEFAULTS, available_now: bool = True,
                               interval_seconds: int = 10,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None,
+        source: DataFrame | None = None) -> StreamingQuery:
     """Flag IPs while their window is open: every changed window reaching the
     threshold is written to the per-IP registry with its flag and expiry time
     (event-time clock: the window's latest request)."""
     paths = StreamPaths(root)
-    stream = read_stream(spark, base_dir, "request_messages", max_files_per_trigger)
+    stream = source if source is not None else read_stream(
+        spark, base_dir, "request_messages", max_files_per_trigger)
     valid, _ = message_requests(stream)
     counts = windowed_counts_stream(valid, params)
 

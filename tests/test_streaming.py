@@ -118,3 +118,24 @@ def test_spool_folder_ingest_reads_each_file_once(spark, data_root, scratch):
 def spool_stream_via_table(spark, base):
     from botsieve.plans import streams
     return streams.spool_ingest_stream(spark, base)
+
+
+def test_kafka_shaped_records_feed_the_filters(spark, data_root, scratch):
+    from botsieve.sources.kafka import kafka_to_messages, lines_to_kafka
+
+    base = f"{data_root}/sf0.001"
+    msgs = spark.read.parquet(f"{base}/request_messages.parquet")
+    # Kafka source rows built from the stored records, as the connector would deliver them.
+    kafka_rows = msgs.select(
+        F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"), F.lit("requests").alias("topic"),
+        F.col("topic_partition").alias("partition"), F.col("msg_offset").alias("offset"),
+        F.col("broker_time").alias("timestamp"), F.lit(0).alias("timestampType"))
+    assert not diff(spark_rows(kafka_to_messages(kafka_rows)), spark_rows(msgs))
+    feed = f"{scratch}/kafka_shaped"
+    kafka_rows.write.parquet(feed)
+    stream = kafka_to_messages(spark.readStream.schema(kafka_rows.schema).parquet(feed))
+    J.start_event_time_filter(spark, base, f"{scratch}/kf", PARAMS, source=stream).awaitTermination()
+    assert not diff(spark_rows(J.labelled_report(spark, f"{scratch}/kf")),
+                    spark_rows(ingest.event_time_filter_backfill(spark, base)))
+    out = lines_to_kafka(ingest.published_lines(spark, base), key_column="spool_file")
+    assert out.columns == ["key", "value"] and dict(out.dtypes)["value"] == "binary"
