@@ -38,15 +38,18 @@ def ip_kind(ip: str = "ip"):
 
 def ip_kind_counts(requests: DataFrame) -> DataFrame:
     """Rows and distinct addresses per address form (ipv4, ipv6, other)."""
-    return requests.groupBy(ip_kind().alias("kind")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("ip").alias("ips"))
+    per_ip = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
+    return per_ip.groupBy(ip_kind().alias("kind")).agg(
+        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("ips"))
 
 
 def duplicate_requests(requests: DataFrame) -> DataFrame:
     """Identical requests (null equals null) seen at least twice, with the
     number of distinct arrival times among them."""
-    groups = requests.groupBy("ip", "event_time", "event_type", "url").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("received_at").alias("arrivals"))
+    keys = ["ip", "event_time", "event_type", "url"]
+    per_arrival = requests.groupBy(*keys, "received_at").agg(F.count(F.lit(1)).alias("n"))
+    groups = per_arrival.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("rows"), F.count("received_at").alias("arrivals"))
     return groups.where(F.col("rows") >= 2)
 
 
@@ -64,10 +67,16 @@ def clock_outliers(requests: DataFrame, ahead_seconds: int = 300,
 def traffic_per_minute(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
     """Requests, clicks, transitions and distinct IPs per minute of event time."""
     valid = valid_requests(requests)
-    per = valid.groupBy(aligned_start("event_time", 60).alias("minute_start")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum(click_flag("event_type", params.click_type)).cast("long").alias("clicks"),
-        F.count_distinct("ip").alias("ips"),
+    # Two levels: per minute and IP first (combined map-side), then per minute;
+    # distinct IPs are then a plain count, with no row expansion.
+    per_ip = valid.groupBy(aligned_start("event_time", 60).alias("minute_start"), "ip").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(click_flag("event_type", params.click_type)).alias("c"),
+    )
+    per = per_ip.groupBy("minute_start").agg(
+        F.sum("n").cast("long").alias("requests"),
+        F.sum("c").cast("long").alias("clicks"),
+        F.count(F.lit(1)).alias("ips"),
     )
     return per.select("minute_start", "requests", "clicks",
                       (F.col("requests") - F.col("clicks")).alias("transitions"), "ips")
@@ -76,20 +85,27 @@ def traffic_per_minute(requests: DataFrame, params: DetectionParams = DEFAULTS)
 def ip_case_variants(requests: DataFrame) -> DataFrame:
     """Addresses sent in several spellings differing only in ASCII case."""
     lower = F.translate("ip", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    per = requests.groupBy(lower.alias("ip_lower")).agg(
-        F.count_distinct("ip").alias("spellings"), F.count(F.lit(1)).alias("rows"))
+    per_ip = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
+    per = per_ip.groupBy(lower.alias("ip_lower")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("long").alias("rows"))
     return per.where(F.col("spellings") >= 2)
 
 
 def ip_traffic_profile(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
     """Per IP: volume, click mix, distinct URLs, active span and busiest window."""
     valid = valid_requests(requests)
-    per_ip = valid.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum(click_flag("event_type", params.click_type)).cast("long").alias("clicks"),
-        F.count_distinct("url").alias("distinct_urls"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
+    per_url = valid.groupBy("ip", "url").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(click_flag("event_type", params.click_type)).alias("c"),
+        F.min("event_time").alias("lo"),
+        F.max("event_time").alias("hi"),
+    )
+    per_ip = per_url.groupBy("ip").agg(
+        F.sum("n").cast("long").alias("requests"),
+        F.sum("c").cast("long").alias("clicks"),
+        F.count("url").alias("distinct_urls"),
+        F.min("lo").alias("first_seen"),
+        F.max("hi").alias("last_seen"),
     )
     windows = window_counts(requests, params).groupBy("ip").agg(
         F.count(F.lit(1)).alias("active_windows"),
@@ -119,8 +135,9 @@ def hot_keys(requests: DataFrame, floor: float = 0.01) -> DataFrame:
     filtered against it as a literal.
     """
     total = requests.count()
-    per = requests.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("event_time").alias("distinct_seconds"))
+    per_second = requests.groupBy("ip", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    per = per_second.groupBy("ip").agg(
+        F.sum("n").cast("long").alias("rows"), F.count("event_time").alias("distinct_seconds"))
     share = F.col("rows") / F.lit(max(total, 1))
     return per.where(share >= F.lit(floor)).select(
         "ip", "rows", share.alias("share"), "distinct_seconds")
@@ -155,15 +172,18 @@ def late_arrival_profile(requests: DataFrame) -> DataFrame:
             cond = cond & (late < hi)
         band = F.when(cond, name) if band is None else band.when(cond, name)
     valid = valid_requests(requests).withColumn("lateness", late)
-    return valid.groupBy(band.alias("band")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("ip").alias("ips"),
-        F.max("lateness").alias("max_lateness"))
+    per_ip = valid.groupBy(band.alias("band"), "ip").agg(
+        F.count(F.lit(1)).alias("n"), F.max("lateness").alias("m"))
+    return per_ip.groupBy("band").agg(
+        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("ips"),
+        F.max("m").alias("max_lateness"))
 
 
 def event_type_profile(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
     """Every event type as sent (null included): volume, IPs, click or not."""
-    per = requests.groupBy("event_type").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("ip").alias("ips"))
+    per_ip = requests.groupBy("event_type", "ip").agg(F.count(F.lit(1)).alias("n"))
+    per = per_ip.groupBy("event_type").agg(
+        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("ips"))
     return per.withColumn("is_click", click_flag("event_type", params.click_type) == 1)
 
 

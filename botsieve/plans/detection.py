@@ -125,8 +125,9 @@ def window_count_histogram(spark: SparkSession, base_dir: str,
                            params: DetectionParams = DEFAULTS) -> DataFrame:
     """How many IP windows hold each request count."""
     counts = Wn.window_counts(requests_table(spark, base_dir), params)
-    return counts.groupBy("requests").agg(
-        F.count(F.lit(1)).alias("windows"), F.count_distinct("ip").alias("ips"))
+    per_ip = counts.groupBy("requests", "ip").agg(F.count(F.lit(1)).alias("w"))
+    return per_ip.groupBy("requests").agg(
+        F.sum("w").cast("long").alias("windows"), F.count(F.lit(1)).alias("ips"))
 
 
 def window_threshold_grid(spark: SparkSession, base_dir: str,
@@ -145,12 +146,14 @@ def window_threshold_grid(spark: SparkSession, base_dir: str,
         "window_seconds", "ip",
         (F.col("event_time") - F.pmod("event_time", "window_seconds")).alias("window_start"),
     ).agg(F.sum("n").alias("requests"))
+    # Per size and IP: flagged windows at each threshold; an IP is flagged at a
+    # threshold when it has any, so distinct IPs become a plain count.
+    per_ip = counts.groupBy("window_seconds", "ip").agg(
+        *[F.count(F.when(F.col("requests") >= t, 1)).alias(f"w_{t}") for t in thresholds])
     aggs = []
     for t in thresholds:
-        hit = F.col("requests") >= t
-        aggs += [F.count(F.when(hit, 1)).alias(f"w_{t}"),
-                 F.count_distinct(F.when(hit, F.col("ip"))).alias(f"i_{t}")]
-    per_size = counts.groupBy("window_seconds").agg(*aggs)
+        aggs += [F.sum(f"w_{t}").alias(f"w_{t}"), F.count(F.when(F.col(f"w_{t}") > 0, 1)).alias(f"i_{t}")]
+    per_size = per_ip.groupBy("window_seconds").agg(*aggs)
     grid = F.array(*[F.struct(F.lit(t).alias("threshold"),
                               F.col(f"w_{t}").alias("flagged_windows"),
                               F.col(f"i_{t}").alias("flagged_ips")) for t in thresholds])
@@ -201,11 +204,13 @@ def bot_share_by_hour(spark: SparkSession, base_dir: str,
                       params: DetectionParams = DEFAULTS) -> DataFrame:
     """Hour by hour: requests, bot requests and their share, IPs and bot IPs."""
     labelled = L.label_asof(requests_table(spark, base_dir), params)
-    hourly = labelled.groupBy(aligned_start("event_time", 3600).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("is_bot"), 1)).alias("bot_requests"),
-        F.count_distinct("ip").alias("ips"),
-        F.count_distinct(F.when(F.col("is_bot"), F.col("ip"))).alias("bot_ips"),
+    per_ip = labelled.groupBy(aligned_start("event_time", 3600).alias("hour_start"), "ip").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_bot"), 1)).alias("b"))
+    hourly = per_ip.groupBy("hour_start").agg(
+        F.sum("n").cast("long").alias("requests"),
+        F.sum("b").cast("long").alias("bot_requests"),
+        F.count(F.lit(1)).alias("ips"),
+        F.count(F.when(F.col("b") > 0, 1)).alias("bot_ips"),
     )
     return hourly.select("hour_start", "requests", "bot_requests",
                          (F.col("bot_requests") / F.col("requests")).alias("bot_share"),
@@ -224,10 +229,12 @@ def bot_post_targets(spark: SparkSession, base_dir: str,
     """Per post: requests, bot and other requests, and bot IPs."""
     labelled = L.label_asof(requests_table(spark, base_dir), params)
     posts = labelled.withColumn("post_id", post_id()).where(F.col("post_id").isNotNull())
-    per_post = posts.groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("is_bot"), 1)).alias("bot_requests"),
-        F.count_distinct(F.when(F.col("is_bot"), F.col("ip"))).alias("bot_ips"),
+    per_ip = posts.groupBy("post_id", "ip").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_bot"), 1)).alias("b"))
+    per_post = per_ip.groupBy("post_id").agg(
+        F.sum("n").cast("long").alias("requests"),
+        F.sum("b").cast("long").alias("bot_requests"),
+        F.count(F.when(F.col("b") > 0, 1)).alias("bot_ips"),
     )
     return per_post.select("post_id", "requests", "bot_requests",
                            (F.col("requests") - F.col("bot_requests")).alias("other_requests"),
