@@ -187,39 +187,44 @@ def event_type_profile(requests: DataFrame, params: DetectionParams = DEFAULTS)
     return per.withColumn("is_click", click_flag("event_type", params.click_type) == 1)
 
 
-def watermark_late_rows(requests: DataFrame, params: DetectionParams = DEFAULTS,
-                        chunks: int | None = None) -> DataFrame:
+def watermark_late_rows(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
     """Valid rows a watermark advanced by every earlier arrival would drop.
 
     The watermark of a row is the greatest valid event time among rows that
     arrived strictly earlier, minus the delay; the row is late when its
     window's end is at or below it. That is a running maximum in arrival
-    order, computed as a parallel prefix:
-
-    1. reduce rows to one per arrival instant (the greatest event time there),
-       which also collapses copies;
-    2. range-partition the instants into ``chunks`` contiguous ranges and take
-       each range's maximum;
-    3. a prefix over the per-range maxima (one row per range) gives each
-       range the maximum of all earlier ranges;
-    4. a running maximum inside each range finishes the prefix.
-
-    No task holds more than one range of arrival instants, and the rows join
-    back on their instant.
+    order, computed as a three-level prefix over arrival time so that no task
+    holds more than a bounded slice and every step is deterministic:
+
+    1. rows collapse to one per arrival instant (copies included), keeping the
+       greatest event time there;
+    2. within each arrival second (at most 10^6 microsecond instants), a
+       running maximum over the instants before each one;
+    3. within each arrival hour (3,600 seconds), a running maximum over the
+       earlier seconds; across hours (one row per hour), over earlier hours.
+
+    The rows then join back on their arrival instant.
     """
     valid = valid_requests(requests)
-    instants = valid.groupBy("received_at").agg(F.max("event_time").alias("m"))
-    n = chunks or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = instants.repartitionByRange(n, "received_at").withColumn("chunk", F.spark_partition_id())
-    per_chunk = ranged.groupBy("chunk").agg(F.max("m").alias("chunk_max"))
-    before = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select("chunk", F.max("chunk_max").over(before).alias("carry"))
-    inside = Window.partitionBy("chunk").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = ranged.select("chunk", "received_at", F.max("m").over(inside).alias("local")).join(
-        carried, "chunk")
-    highest = F.greatest("local", "carry")
-    wm = marks.select("received_at",
-                      (highest - F.lit(params.watermark_seconds)).alias("watermark"))
+    micros = F.unix_micros("received_at")
+    instants = valid.groupBy("received_at").agg(F.max("event_time").alias("m")).select(
+        "received_at", "m",
+        F.floor(micros / F.lit(1_000_000)).cast("long").alias("second"),
+        F.floor(micros / F.lit(3_600_000_000)).cast("long").alias("hour"),
+    )
+    earlier = Window.unboundedPreceding, -1
+    in_second = Window.partitionBy("second").orderBy("received_at").rowsBetween(*earlier)
+    local = instants.withColumn("local", F.max("m").over(in_second))
+    seconds = instants.groupBy("hour", "second").agg(F.max("m").alias("second_max"))
+    in_hour = Window.partitionBy("hour").orderBy("second").rowsBetween(*earlier)
+    seconds = seconds.withColumn("before_in_hour", F.max("second_max").over(in_hour))
+    hours = seconds.groupBy("hour").agg(F.max("second_max").alias("hour_max"))
+    across = Window.orderBy("hour").rowsBetween(*earlier)
+    hours = hours.select("hour", F.max("hour_max").over(across).alias("before_hour"))
+    marks = (local.join(seconds.select("second", "before_in_hour"), "second")
+                  .join(hours, "hour"))
+    highest = F.greatest("local", "before_in_hour", "before_hour")
+    wm = marks.select("received_at", (highest - F.lit(params.watermark_seconds)).alias("watermark"))
     window_end = aligned_start("event_time", params.window_seconds) + F.lit(params.window_seconds)
     rows = valid.select("ip", "event_time", "received_at", window_end.alias("window_end"))
     return (rows.join(wm, "received_at")

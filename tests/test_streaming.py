@@ -139,3 +139,16 @@ def test_kafka_shaped_records_feed_the_filters(spark, data_root, scratch):
                     spark_rows(ingest.event_time_filter_backfill(spark, base)))
     out = lines_to_kafka(ingest.published_lines(spark, base), key_column="spool_file")
     assert out.columns == ["key", "value"] and dict(out.dtypes)["value"] == "binary"
+
+
+def test_open_window_detector_flags_match_batch_detection(spark, data_root, scratch):
+    from botsieve.operators import windows as Wn
+
+    base = f"{data_root}/sf0.001"
+    J.start_event_time_detector(spark, base, f"{scratch}/detect", PARAMS).awaitTermination()
+    writes = J.registry_writes(spark, f"{scratch}/detect")
+    latest = writes.groupBy("ip", "window_start").agg(F.max("requests").alias("requests"))
+    expected = Wn.detect_event_time(ingest.message_requests(spark, base), PARAMS).select(
+        "ip", "window_start", "requests")
+    assert not diff(spark_rows(latest), spark_rows(expected))
+    assert writes.where(F.col("expires_at") != F.col("flagged_at") + 600).count() == 0
