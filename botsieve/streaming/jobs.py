@@ -253,7 +253,11 @@ def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
     # Detection, first: redo every arrival batch this micro-batch added records to.
     in_batches = stored.join(new_arrivals, "arrival", "left_semi").withColumnRenamed("arrival", "batch_id")
     flags = Wn.detect_per_batch(in_batches.withColumnRenamed("broker_time", "received_at"), params)
-    write_batch(flags.select(*[f.name for f in REGISTRY_FLAG.fields]), paths.table("registry"), batch_id)
+    # The registry is keyed by IP: one entry per arrival batch and IP, its
+    # busiest flagged window (the hash field holds one summary per address).
+    keyed = flags.groupBy("batch_id", "ip").agg(F.max_by(
+        F.struct(*[f.name for f in REGISTRY_FLAG.fields[2:]]), F.struct("requests", "window_start")).alias("w"))
+    write_batch(keyed.select("batch_id", "ip", "w.*"), paths.table("registry"), batch_id)
 
     write_batch(new_arrivals.select(F.col("arrival").alias("batch_id")), paths.table("redone"), batch_id)
 
