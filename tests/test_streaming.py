@@ -152,3 +152,35 @@ def test_open_window_detector_flags_match_batch_detection(spark, data_root, scra
         "ip", "window_start", "requests")
     assert not diff(spark_rows(latest), spark_rows(expected))
     assert writes.where(F.col("expires_at") != F.col("flagged_at") + 600).count() == 0
+
+
+def test_window_counter_watermark_and_update_mode(spark, scratch):
+    from botsieve.schema import WEB_REQUESTS
+    from helpers import request
+
+    feed = f"{scratch}/feed/web_requests.parquet"
+    os.makedirs(feed)
+    root = f"{scratch}/counter"
+    steps = [[100] * 19, [101], [119], [102], [120], [103], [111], [200]]
+    want = [[(100, 19)], [(100, 20)], [(110, 1)], [(100, 21)], [(120, 1)], [], [(110, 2)], [(200, 1)]]
+    query = None
+    try:
+        for i, times in enumerate(steps):
+            tmp = f"{scratch}/tmp{i}"
+            spark.createDataFrame([request("10.0.0.1", t) for t in times], WEB_REQUESTS) \
+                .coalesce(1).write.parquet(tmp)
+            part = next(f for f in os.listdir(tmp) if f.endswith(".parquet"))
+            os.rename(f"{tmp}/{part}", f"{feed}/step-{i:02d}.parquet")
+            if query is None:
+                query = J.start_window_counter(spark, f"{scratch}/feed", root, PARAMS,
+                                               available_now=False, interval_seconds=1)
+            query.processAllAvailable()
+    finally:
+        if query is not None:
+            query.stop()
+    updates = J.window_updates(spark, root).collect()
+    by_batch = {}
+    for r in updates:
+        by_batch.setdefault(r.batch, []).append((r.window_start, r.requests))
+    emitted = [sorted(v) for _, v in sorted(by_batch.items())]
+    assert emitted == [w for w in want if w]
