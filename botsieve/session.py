@@ -27,6 +27,11 @@ RECOMMENDED_CONF = {
     # and time bucket; adaptive execution broadcasts them when their measured
     # size is under this bound and falls back to a sort-merge join above it.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    # Streaming window state (one entry per open IP window) lives off-heap in
+    # RocksDB, and checkpoints upload only the changes of each micro-batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
