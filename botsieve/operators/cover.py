@@ -15,9 +15,9 @@ equi-join on (key, time bucket):
 Each interval is expanded to the buckets it overlaps (about ``length / L + 1``
 rows), reduced to one row per key and bucket, and joined to the rows on
 ``(key, t div L)``. The right side is unique per join key, so no row is
-multiplied, and the reduced table is small enough for adaptive execution to
-broadcast it in practice; where it is not, the join is a sort-merge join whose
-hot key is spread over its buckets.
+multiplied, and the reduced table is counted before the join and broadcast when its size is
+under a bound; above it, the join is a sort-merge join whose hot key is spread
+over its buckets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.columns import floor_div
+from botsieve.session import checkpoint_root
 
 
 def interval_lookup(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
@@ -58,15 +59,32 @@ def interval_lookup(intervals: DataFrame, keys: Sequence[str], start: str, end:
     )
 
 
+# Largest lookup (rows of key, bucket, two longs; about 60 bytes each) that is
+# shipped to every task. A larger one is joined by a shuffle on (key, bucket),
+# where adaptive execution splits a hot key's oversized partitions.
+LOOKUP_BROADCAST_ROWS = 2_000_000
+
+
 def label_covered(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], time_col: str,
-                  start: str, end: str, bucket: int, out_col: str) -> DataFrame:
+                  start: str, end: str, bucket: int, out_col: str,
+                  broadcast_limit: int | None = LOOKUP_BROADCAST_ROWS) -> DataFrame:
     """Add boolean ``out_col``: some interval of the row's key holds its time.
 
     Keeps every row (a left join on a right side unique per key and bucket),
     so copies stay copies; a row without a matching key is labelled false.
+
+    With ``broadcast_limit`` (the default), the lookup is materialised in the
+    checkpoint folder and counted first: at most that many rows, it is
+    broadcast and the rows are never shuffled; above it, the join shuffles.
+    Streaming inputs skip the check and leave the choice to the planner.
     """
     keys = list(keys)
     lookup = interval_lookup(intervals, keys, start, end, bucket)
+    if broadcast_limit is not None and not rows.isStreaming and not lookup.isStreaming:
+        checkpoint_root(lookup.sparkSession)
+        lookup = lookup.checkpoint()
+        if lookup.count() <= broadcast_limit:
+            lookup = F.broadcast(lookup)
     t = F.col(time_col)
     joined = rows.withColumn("_bucket", floor_div(t, bucket)).join(lookup, keys + ["_bucket"], "left")
     covered: Column = (

@@ -18,6 +18,7 @@ def test_cover_matches_brute_force(spark, rows, intervals, width):
     ivs = [(k, s, s + width + extra) for k, s, extra in intervals]
     rdf = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rows)], "rid INT, key STRING, t BIGINT")
     idf = spark.createDataFrame(ivs, "key STRING, s BIGINT, e BIGINT")
-    got = {r.rid: r.hit for r in label_covered(rdf, idf, ["key"], "t", "s", "e", width, "hit").collect()}
     want = {i: any(k == key and s <= t < e for key, s, e in ivs) for i, (k, t) in enumerate(rows)}
-    assert got == want
+    for limit in (2_000_000, 0, None):
+        labelled = label_covered(rdf, idf, ["key"], "t", "s", "e", width, "hit", broadcast_limit=limit)
+        assert {r.rid: r.hit for r in labelled.collect()} == want
