@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.columns import floor_div
-from botsieve.session import checkpoint_root
+from botsieve.operators.joins import broadcast_if_small
 
 
 def interval_lookup(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
@@ -80,11 +80,8 @@ def label_covered(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], ti
     """
     keys = list(keys)
     lookup = interval_lookup(intervals, keys, start, end, bucket)
-    if broadcast_limit is not None and not rows.isStreaming and not lookup.isStreaming:
-        checkpoint_root(lookup.sparkSession)
-        lookup = lookup.checkpoint()
-        if lookup.count() <= broadcast_limit:
-            lookup = F.broadcast(lookup)
+    if not rows.isStreaming:
+        lookup = broadcast_if_small(lookup, broadcast_limit)
     t = F.col(time_col)
     joined = rows.withColumn("_bucket", floor_div(t, bucket)).join(lookup, keys + ["_bucket"], "left")
     covered: Column = (

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.operators.cover import label_covered
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.requests import valid_requests, with_arrival_batch
 from botsieve.operators.runs import run_starts
 from botsieve.operators.windows import anchored_window_counts, qualified_windows, window_counts
@@ -124,11 +125,7 @@ def label_by_ip_set(rows: DataFrame, ips: DataFrame, ip_col: str = "ip",
     at most that many addresses, and joined by a shuffle otherwise.
     """
     marked = ips.select(F.col(ip_col).alias("_listed_ip")).distinct().withColumn("_listed", F.lit(True))
-    if broadcast_limit is not None:
-        checkpoint_root(marked.sparkSession)
-        marked = marked.checkpoint()
-        if marked.count() <= broadcast_limit:
-            marked = F.broadcast(marked)
+    marked = broadcast_if_small(marked, broadcast_limit)
     joined = rows.join(marked, rows["ip"] == marked["_listed_ip"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_listed"), F.lit(False))).drop(
         "_listed_ip", "_listed")

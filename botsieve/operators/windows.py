@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.functions.columns import aligned_start, click_flag, registry_summary
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.requests import valid_requests, with_arrival_batch
 
 WINDOW_COLUMNS = ["ip", "window_start", "window_end", "requests", "clicks", "transitions"]
@@ -97,22 +98,29 @@ def detect_event_time(requests: DataFrame, params: DetectionParams = DEFAULTS,
     return counts.where(cond)
 
 
-def anchored_window_counts(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
+# Arrival batches whose origins are broadcast (10 s batches over about 115 days).
+ORIGIN_BROADCAST_ROWS = 1_000_000
+
+
+def anchored_window_counts(requests: DataFrame, params: DetectionParams = DEFAULTS,
+                           origin_broadcast_rows: int | None = ORIGIN_BROADCAST_ROWS) -> DataFrame:
     """Per arrival batch, IP and batch-anchored window: the three counters.
 
     t0 is the least valid event time of the batch over all IPs; a row's window
     starts at ``t0 + W * ((event_time - t0) div W)``. The batch minimum is a
-    one-row-per-batch aggregate joined back on the batch id (adaptive
-    execution broadcasts it once its runtime size is known, so a batch holding
-    a large share of all rows is never gathered in one task); rows are first
-    reduced per batch, IP and second, so the join sees aggregated data.
+    one-row-per-batch aggregate joined back on the batch id; it is counted
+    and broadcast under a bound. Rows are first reduced per batch, IP and
+    second, so the join sees aggregated data.
     """
     size = params.window_seconds
     batched = with_arrival_batch(requests, params)
     per_second = second_counts(batched, params, keys=("batch_id", "ip"))
-    # The origin is its own two-column aggregate: it shuffles one row per
-    # batch and input split, and spares recomputing the per-second counts.
+    # The origin is its own two-column aggregate (one row per batch and input
+    # split reaches the shuffle). It is counted and broadcast below a bound, so
+    # the per-second rows are never shuffled by batch alone, where one busy
+    # batch would land in one task.
     origin = valid_requests(batched).groupBy("batch_id").agg(F.min("event_time").alias("t0"))
+    origin = broadcast_if_small(origin, origin_broadcast_rows)
     anchored = per_second.join(origin, "batch_id").withColumn(
         "window_start",
         F.col("t0") + F.lit(size) * F.floor((F.col("event_time") - F.col("t0")) / F.lit(size)).cast("long"),
