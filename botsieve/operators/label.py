@@ -59,14 +59,18 @@ def flagged_batches(requests: DataFrame, params: DetectionParams = DEFAULTS) ->
                   .select("ip", F.col("batch_id").alias("flag_batch")).distinct())
 
 
+def replay_intervals(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
+    """Per flagged (ip, batch f), the batches it labels: ``[f, f + ttl/batch)``."""
+    return flagged_batches(requests, params).withColumn(
+        "flag_until", F.col("flag_batch") + F.lit(params.ttl_batches))
+
+
 def label_replay(requests: DataFrame, params: DetectionParams = DEFAULTS,
                  out_col: str = "is_bot") -> DataFrame:
     """Valid rows with ``batch_id``, labelled by per-batch replay with per-IP expiry."""
-    span = params.ttl_batches
-    flags = flagged_batches(requests, params).withColumn(
-        "flag_until", F.col("flag_batch") + F.lit(span))
     rows = with_arrival_batch(valid_requests(requests), params)
-    return label_covered(rows, flags, ["ip"], "batch_id", "flag_batch", "flag_until", span, out_col)
+    return label_covered(rows, replay_intervals(requests, params), ["ip"], "batch_id",
+                         "flag_batch", "flag_until", params.ttl_batches, out_col)
 
 
 def shared_runs_of_batches(flags: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
@@ -91,17 +95,22 @@ def label_replay_shared(requests: DataFrame, params: DetectionParams = DEFAULTS,
     ends, and the hash empties, ttl after its last write. Per IP and run that
     is one interval: from its first flag in the run to the run's end.
     """
+    rows = with_arrival_batch(valid_requests(requests), params)
+    return label_covered(rows, shared_replay_intervals(requests, params), ["ip"], "batch_id",
+                         "live_from", "run_end", params.ttl_batches, out_col)
+
+
+def shared_replay_intervals(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
+    """Per IP and run of write batches: from its first flag in the run to the
+    batch at which the run's shared timer runs out."""
     # Flagged (ip, batch) pairs are few and feed three steps: materialise them
     # once in the checkpoint folder instead of recomputing the detection.
     checkpoint_root(requests.sparkSession)
     flags = flagged_batches(requests, params).checkpoint()
     runs = shared_runs_of_batches(flags, params)
-    per_ip_run = (flags.join(runs, flags.flag_batch == runs.write_batch)
-                       .groupBy("ip", "run_start", "run_end")
-                       .agg(F.min("flag_batch").alias("live_from")))
-    rows = with_arrival_batch(valid_requests(requests), params)
-    return label_covered(rows, per_ip_run, ["ip"], "batch_id", "live_from", "run_end",
-                         params.ttl_batches, out_col)
+    return (flags.join(runs, flags.flag_batch == runs.write_batch)
+                 .groupBy("ip", "run_start", "run_end")
+                 .agg(F.min("flag_batch").alias("live_from")))
 
 
 def flagged_ips(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:

@@ -184,28 +184,46 @@ def policy_comparison(spark: SparkSession, base_dir: str,
 
 def label_disagreement(spark: SparkSession, base_dir: str,
                        params: DetectionParams = DEFAULTS) -> DataFrame:
-    """IPs whose bot-row counts differ between as-of and per-batch replay."""
+    """IPs whose bot-row counts differ between as-of and per-batch replay.
+
+    Both labels depend only on (ip, event second, arrival batch), so rows are
+    first counted per such key (combined map-side) and the keys are labelled.
+    """
     requests = requests_table(spark, base_dir)
-    asof = L.label_asof(requests, params, out_col="asof_bot")
-    both = L.label_covered(
-        L.with_arrival_batch(asof, params),
-        L.flagged_batches(requests, params).withColumn(
-            "flag_until", F.col("flag_batch") + F.lit(params.ttl_batches)),
-        ["ip"], "batch_id", "flag_batch", "flag_until", params.ttl_batches, "replay_bot")
+    keys = (L.with_arrival_batch(valid_requests(requests), params)
+              .groupBy("ip", "event_time", "batch_id").agg(F.count(F.lit(1)).alias("n")))
+    asof = L.label_covered(keys, L.asof_intervals(requests, params), ["ip"], "event_time",
+                           "live_from", "live_until", params.ttl_seconds, "asof_bot")
+    both = L.label_covered(asof, L.replay_intervals(requests, params), ["ip"], "batch_id",
+                           "flag_batch", "flag_until", params.ttl_batches, "replay_bot")
     per_ip = both.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("asof_bot"), 1)).alias("asof_bot_rows"),
-        F.count(F.when(F.col("replay_bot"), 1)).alias("replay_bot_rows"),
+        F.sum("n").cast("long").alias("requests"),
+        F.sum(F.when(F.col("asof_bot"), F.col("n")).otherwise(0)).cast("long").alias("asof_bot_rows"),
+        F.sum(F.when(F.col("replay_bot"), F.col("n")).otherwise(0)).cast("long").alias("replay_bot_rows"),
     )
     return per_ip.where(F.col("asof_bot_rows") != F.col("replay_bot_rows"))
 
 
+def _asof_labelled_counts(requests: DataFrame, params: DetectionParams, *extra) -> DataFrame:
+    """Valid rows counted per (ip, event second, extra keys), labelled as-of."""
+    return _asof_labelled_counts_of(requests, requests, params, *extra)
+
+
+def _asof_labelled_counts_of(rows: DataFrame, requests: DataFrame, params: DetectionParams,
+                             *extra) -> DataFrame:
+    """Valid ``rows`` counted per (ip, event second, extra keys) and labelled
+    by the as-of rule detected over all of ``requests``."""
+    keys = valid_requests(rows).groupBy("ip", "event_time", *extra).agg(F.count(F.lit(1)).alias("n"))
+    return L.label_covered(keys, L.asof_intervals(requests, params), ["ip"], "event_time",
+                           "live_from", "live_until", params.ttl_seconds, "is_bot")
+
+
 def bot_share_by_hour(spark: SparkSession, base_dir: str,
                       params: DetectionParams = DEFAULTS) -> DataFrame:
     """Hour by hour: requests, bot requests and their share, IPs and bot IPs."""
-    labelled = L.label_asof(requests_table(spark, base_dir), params)
+    labelled = _asof_labelled_counts(requests_table(spark, base_dir), params)
     per_ip = labelled.groupBy(aligned_start("event_time", 3600).alias("hour_start"), "ip").agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_bot"), 1)).alias("b"))
+        F.sum("n").alias("n"), F.sum(F.when(F.col("is_bot"), F.col("n")).otherwise(0)).alias("b"))
     hourly = per_ip.groupBy("hour_start").agg(
         F.sum("n").cast("long").alias("requests"),
         F.sum("b").cast("long").alias("bot_requests"),
@@ -227,10 +245,11 @@ def post_id(url: str = "url"):
 def bot_post_targets(spark: SparkSession, base_dir: str,
                      params: DetectionParams = DEFAULTS) -> DataFrame:
     """Per post: requests, bot and other requests, and bot IPs."""
-    labelled = L.label_asof(requests_table(spark, base_dir), params)
-    posts = labelled.withColumn("post_id", post_id()).where(F.col("post_id").isNotNull())
-    per_ip = posts.groupBy("post_id", "ip").agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_bot"), 1)).alias("b"))
+    requests = requests_table(spark, base_dir)
+    with_post = requests.withColumn("post_id", post_id()).where(F.col("post_id").isNotNull())
+    labelled = _asof_labelled_counts_of(with_post, requests, params, "post_id")
+    per_ip = labelled.groupBy("post_id", "ip").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("is_bot"), F.col("n")).otherwise(0)).alias("b"))
     per_post = per_ip.groupBy("post_id").agg(
         F.sum("n").cast("long").alias("requests"),
         F.sum("b").cast("long").alias("bot_requests"),
@@ -243,22 +262,43 @@ def bot_post_targets(spark: SparkSession, base_dir: str,
 
 def label_policy_totals(spark: SparkSession, base_dir: str,
                         params: DetectionParams = DEFAULTS) -> DataFrame:
-    """Rows, bot rows and bot IPs under each labelling policy, side by side."""
+    """Rows, bot rows and bot IPs under each labelling policy, side by side.
+
+    No policy needs row-level labels here: rows are counted per IP (snapshot,
+    hash registry, ever flagged), per IP and event second (as-of) or per IP
+    and arrival batch (replays), and those counts are labelled and summed.
+    """
+    requests = requests_table(spark, base_dir)
+    valid = valid_requests(requests)
+    all_per_ip = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
+    valid_per_ip = valid.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
+    per_batch = (L.with_arrival_batch(valid, params)
+                   .groupBy("ip", "batch_id").agg(F.count(F.lit(1)).alias("n")))
+    live = R.live_per_ip(read_table(spark, base_dir, "flag_writes"), None, params)
+    fields = R.live_shared(read_table(spark, base_dir, "hash_writes"), None, params)
     policies = {
-        "label_snapshot": snapshot_labels(spark, base_dir, None, params),
-        "label_by_hash_registry": hash_registry_labels(spark, base_dir, None, params),
-        "label_ever_flagged": ever_flagged_labels(spark, base_dir, params),
-        "label_asof": asof_labels(spark, base_dir, params),
-        "label_replay": replay_labels(spark, base_dir, params),
-        "label_replay_shared_ttl": replay_shared_labels(spark, base_dir, params),
+        "label_snapshot": L.label_by_ip_set(all_per_ip, live, broadcast_limit=L.BROADCAST_IP_LIMIT),
+        "label_by_hash_registry": L.label_by_ip_set(all_per_ip, fields, ip_col="field",
+                                                    broadcast_limit=L.BROADCAST_IP_LIMIT),
+        "label_ever_flagged": L.label_by_ip_set(valid_per_ip, L.flagged_ips(requests, params)),
+        "label_asof": _asof_labelled_counts(requests, params),
+        "label_replay": L.label_covered(per_batch, L.replay_intervals(requests, params), ["ip"],
+                                        "batch_id", "flag_batch", "flag_until", params.ttl_batches,
+                                        "is_bot"),
+        "label_replay_shared_ttl": L.label_covered(per_batch, L.shared_replay_intervals(requests, params),
+                                                   ["ip"], "batch_id", "live_from", "run_end",
+                                                   params.ttl_batches, "is_bot"),
     }
     totals = None
-    for name, df in policies.items():
-        t = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("is_bot"), 1)).alias("bot_rows"),
-            F.count_distinct(F.when(F.col("is_bot"), F.col("ip"))).alias("bot_ips"),
-        ).select(F.lit(name).alias("policy"), "rows", "bot_rows", "bot_ips")
+    for name, counted in policies.items():
+        per_ip = counted.groupBy("ip").agg(
+            F.sum("n").alias("n"), F.sum(F.when(F.col("is_bot"), F.col("n")).otherwise(0)).alias("b"))
+        t = per_ip.agg(
+            F.sum("n").cast("long").alias("rows"),
+            F.sum("b").cast("long").alias("bot_rows"),
+            F.count(F.when(F.col("b") > 0, 1)).alias("bot_ips"),
+        ).select(F.lit(name).alias("policy"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                 F.coalesce("bot_rows", F.lit(0)).cast("long").alias("bot_rows"), "bot_ips")
         totals = t if totals is None else totals.unionByName(t)
     return totals
 
