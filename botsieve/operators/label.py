@@ -143,4 +143,5 @@ def label_by_ip_set(rows: DataFrame, ips: DataFrame, ip_col: str = "ip",
 def label_ever_flagged(requests: DataFrame, params: DetectionParams = DEFAULTS,
                        out_col: str = "is_bot") -> DataFrame:
     """Valid rows labelled by whether their IP was ever flagged anywhere."""
-    return label_by_ip_set(valid_requests(requests), flagged_ips(requests, params), out_col=out_col)
+    return label_by_ip_set(valid_requests(requests), flagged_ips(requests, params), out_col=out_col,
+                           broadcast_limit=BROADCAST_IP_LIMIT)
