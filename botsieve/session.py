@@ -7,11 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. Time zone: all epoch arithmetic is explicit,
-# but rendering and parsing timestamps is pinned to UTC. Duplicate JSON keys:
-# a repeated key in a request payload takes its last value.
+# Settings the jobs rely on: a repeated key in a request payload takes its
+# last value instead of failing the parse.
 REQUIRED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -19,6 +17,9 @@ REQUIRED_CONF = {
 # from runtime sizes and splits skewed partitions (one scraper IP may carry a
 # large share of all requests).
 RECOMMENDED_CONF = {
+    # All epoch arithmetic is explicit and zone-free; UTC only makes displayed
+    # timestamps read the same everywhere.
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -57,7 +58,7 @@ def build_session(
 
 
 def apply_required_conf(spark: SparkSession) -> None:
-    """Set the settings the parsers and time functions depend on."""
+    """Set the settings the parsers depend on."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
 
