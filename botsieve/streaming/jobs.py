@@ -177,12 +177,15 @@ def _event_time_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
         "window_start", aligned_start("event_time", W)).join(touched, ["ip", "window_start"], "left_semi")
     flags = Wn.qualified_windows(in_touched, params).withColumn(
         "expires_at", F.col("last_write") + F.lit(ttl))
-    write_batch(flags, paths.table("registry"), batch_id)
+    write_batch(flags.withColumn("hour", F.floor(F.col("window_start") / F.lit(3600)).cast("long")),
+                paths.table("registry"), batch_id, partition_by=("hour",))
 
     # Labels: this batch's records, and stored records of touched IPs whose
     # label a touched window can decide (event time in [w, w + W + ttl)).
+    # Only windows starting in [lo - W - ttl, hi) can cover those records.
     registry = latest_versions(
-        read_batches(spark, paths.table("registry"), flags.schema, upto=batch_id),
+        read_batches(spark, paths.table("registry"), flags.schema, upto=batch_id,
+                     partition_fields=(HOUR,)).where(_hours(lo - W - ttl, hi)),
         ["ip", "window_start"], ["flagged_at", "last_write"])
     intervals = registry.select("ip", F.col("flagged_at").alias("live_from"),
                                 (F.col("last_write") + F.lit(ttl)).alias("live_until"))
@@ -257,15 +260,21 @@ def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
     # busiest flagged window (the hash field holds one summary per address).
     keyed = flags.groupBy("batch_id", "ip").agg(F.max_by(
         F.struct(*[f.name for f in REGISTRY_FLAG.fields[2:]]), F.struct("requests", "window_start")).alias("w"))
-    write_batch(keyed.select("batch_id", "ip", "w.*"), paths.table("registry"), batch_id)
-
-    write_batch(new_arrivals.select(F.col("arrival").alias("batch_id")), paths.table("redone"), batch_id)
+    batch_hour = F.floor(F.col("batch_id") * F.lit(B) / F.lit(3600)).cast("long")
+    write_batch(keyed.select("batch_id", "ip", "w.*").withColumn("hour", batch_hour),
+                paths.table("registry"), batch_id, partition_by=("hour",))
+    write_batch(new_arrivals.select(F.col("arrival").alias("batch_id")).withColumn("hour", batch_hour),
+                paths.table("redone"), batch_id, partition_by=("hour",))
 
     # Labels, second: records of the redone batches and of the batches their
     # flags reach (the next ttl / batch arrival batches). An arrival batch's
-    # flags are those of the micro-batch that last redid it.
-    registry = read_batches(spark, paths.table("registry"), REGISTRY_FLAG, upto=batch_id)
-    last_redo = read_batches(spark, paths.table("redone"), REDONE, upto=batch_id).groupBy(
+    # flags are those of the micro-batch that last redid it; only flags of
+    # batches in [lo - ttl/batch, hi + ttl/batch) can reach those records.
+    reach = _hours((bounds["lo"] - span) * B, (bounds["hi"] + span) * B)
+    registry = read_batches(spark, paths.table("registry"), REGISTRY_FLAG, upto=batch_id,
+                            partition_fields=(HOUR,)).where(reach)
+    last_redo = read_batches(spark, paths.table("redone"), REDONE, upto=batch_id,
+                             partition_fields=(HOUR,)).where(reach).groupBy(
         "batch_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
     flagged = (registry.join(last_redo, ["batch_id", BATCH_COLUMN])
                        .select("ip", F.col("batch_id").alias("flag_batch")).distinct()
