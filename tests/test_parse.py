@@ -173,3 +173,48 @@ def test_export_then_parse_is_identity(spark, scratch):
     back = spark.createDataFrame([(0, i, None, l.encode()) for i, l in enumerate(lines)], REQUEST_MESSAGES)
     parsed = {(r.ip, r.event_time, r.event_type, r.url) for r in P.message_requests(back)[0].collect()}
     assert parsed == {r for r in rows if r[2] is not None and r[3] is not None}
+
+
+def _clean(v):
+    v = v[1:] if v.startswith("[") else v
+    return v[:-1] if v.endswith("]") or v.endswith(",") else v
+
+
+def test_spool_file_summary_matches_python(spark, data_root):
+    base = f"{data_root}/odd"
+    lines = pq.read_table(f"{base}/request_lines.parquet").to_pylist()
+    files = {}
+    for r in lines:
+        files.setdefault(r["spool_file"], []).append(r)
+    want = {}
+    for name, rows in files.items():
+        cleaned = [_clean(r["value"]) for r in rows]
+        parsed = [python_parse(c.encode("utf-8")) for c in cleaned]
+        valid = [p for p in parsed if p[0] == "valid"]
+        empty = sum(1 for c in cleaned if c == "")
+        last = max(rows, key=lambda r: r["line_no"])["value"]
+        times = [p[2] for p in valid]
+        want[name] = (len(rows), empty, len(valid), len(rows) - empty - len(valid),
+                      min(times) if times else None, max(times) if times else None,
+                      re.sub(r"\s+$", "", last).endswith("]"))
+    got = {r.spool_file: tuple(r)[1:] for r in ingest.spool_file_summary(spark, base).collect()}
+    assert got == want
+
+
+def test_redelivered_payloads_match_python(spark, data_root):
+    base = f"{data_root}/odd"
+    rows = pq.read_table(f"{base}/request_messages.parquet").to_pylist()
+    groups = {}
+    for r in rows:
+        if python_parse(r["payload"])[0] == "valid":
+            groups.setdefault(r["payload"], []).append(r)
+    want = {p: (len(g), len({r["topic_partition"] for r in g}),
+                min(r["broker_time"] for r in g), max(r["broker_time"] for r in g))
+            for p, g in groups.items() if len(g) >= 2}
+    got = {bytes(r.payload): (r.copies, r.partitions, r.first_broker_time, r.last_broker_time)
+           for r in ingest.redelivered_payloads(spark, base).collect()}
+    assert set(got) == set(want)
+    for p, (copies, partitions, first, last) in want.items():
+        g = got[p]
+        assert g[:2] == (copies, partitions)
+        assert g[2].timestamp() == first.timestamp() and g[3].timestamp() == last.timestamp()
