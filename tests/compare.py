@@ -22,8 +22,8 @@ def duckdb_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
+        # Spark returns naive datetimes in the local zone, DuckDB aware ones;
+        # both map to the same instant through timestamp().
         return ("ts", round(v.timestamp() * 1_000_000))
     if isinstance(v, float):
         if math.isnan(v):
