@@ -54,7 +54,12 @@ def second_counts(requests: DataFrame, params: DetectionParams = DEFAULTS,
     )
 
 
-def qualified_windows(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
+# Flagged windows whose keys are broadcast to pre-filter rows (about 60 bytes each).
+FLAGGED_WINDOW_BROADCAST_ROWS = 2_000_000
+
+
+def qualified_windows(requests: DataFrame, params: DetectionParams = DEFAULTS,
+                      keys_broadcast_rows: int | None = FLAGGED_WINDOW_BROADCAST_ROWS) -> DataFrame:
     """Event-time windows that reach the threshold, with when they qualified.
 
     A request qualifies when its IP's valid rows in its window with event time
@@ -63,21 +68,27 @@ def qualified_windows(requests: DataFrame, params: DetectionParams = DEFAULTS) -
     qualifying second) and ``last_write`` (its last second; every further
     request rewrites the blocklist entry).
 
-    The running count sorts at most one row per second inside one window, so
-    the sort per window partition is bounded by the window length.
+    Only windows whose total reaches the threshold can qualify, so windows
+    are counted first (combined map-side), and the rows are semi-joined to the
+    flagged windows' keys (broadcast after a size check) before any per-second
+    work: rows of other windows never reach a shuffle. The running count then
+    sorts at most one row per second inside one flagged window.
     """
     size = params.window_seconds
-    per_second = second_counts(requests, params).withColumn(
-        "window_start", aligned_start("event_time", size))
+    valid = valid_requests(requests).withColumn("window_start", aligned_start("event_time", size))
+    totals = valid.groupBy("ip", "window_start").agg(*_counters(params))
+    # Materialised once (and broadcast when small): it feeds the row filter and
+    # the final totals without being recounted.
+    flagged = broadcast_if_small(totals.where(F.col("requests") >= params.threshold), keys_broadcast_rows)
+    in_flagged = valid.join(flagged.select("ip", "window_start"), ["ip", "window_start"], "left_semi")
+    per_second = in_flagged.groupBy("ip", "window_start", "event_time").agg(F.count(F.lit(1)).alias("n"))
     running = Window.partitionBy("ip", "window_start").orderBy("event_time")
     ranked = per_second.withColumn("running", F.sum("n").over(running))
-    windows = ranked.groupBy("ip", "window_start").agg(
-        F.sum("n").cast("long").alias("requests"),
-        F.sum("c").cast("long").alias("clicks"),
+    moments = ranked.groupBy("ip", "window_start").agg(
         F.min(F.when(F.col("running") >= params.threshold, F.col("event_time"))).alias("flagged_at"),
         F.max("event_time").alias("last_write"),
     )
-    return windows.where(F.col("flagged_at").isNotNull()).select(
+    return flagged.join(moments, ["ip", "window_start"]).select(
         "ip",
         "window_start",
         (F.col("window_start") + F.lit(size)).alias("window_end"),
