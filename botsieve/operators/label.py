@@ -54,7 +54,7 @@ def label_asof(requests: DataFrame, params: DetectionParams = DEFAULTS,
 
 def flagged_batches(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
     """Distinct (ip, flagged batch) pairs of the per-batch policy (``> threshold``)."""
-    counts = anchored_window_counts(requests, params)
+    counts = anchored_window_counts(requests, params, min_batch_rows=params.threshold + 1)
     return (counts.where(F.col("requests") > params.threshold)
                   .select("ip", F.col("batch_id").alias("flag_batch")).distinct())
 

@@ -114,7 +114,8 @@ ORIGIN_BROADCAST_ROWS = 1_000_000
 
 
 def anchored_window_counts(requests: DataFrame, params: DetectionParams = DEFAULTS,
-                           origin_broadcast_rows: int | None = ORIGIN_BROADCAST_ROWS) -> DataFrame:
+                           origin_broadcast_rows: int | None = ORIGIN_BROADCAST_ROWS,
+                           min_batch_rows: int | None = None) -> DataFrame:
     """Per arrival batch, IP and batch-anchored window: the three counters.
 
     t0 is the least valid event time of the batch over all IPs; a row's window
@@ -125,7 +126,16 @@ def anchored_window_counts(requests: DataFrame, params: DetectionParams = DEFAUL
     """
     size = params.window_seconds
     batched = with_arrival_batch(requests, params)
-    per_second = second_counts(batched, params, keys=("batch_id", "ip"))
+    counted_rows = batched
+    if min_batch_rows is not None:
+        # Only windows of (batch, ip) pairs with at least this many rows are
+        # wanted: the pairs are counted first and the rows semi-joined to the
+        # busy ones, so other rows never reach a shuffle.
+        busy = (valid_requests(batched).groupBy("batch_id", "ip").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= min_batch_rows).select("batch_id", "ip"))
+        busy = broadcast_if_small(busy, FLAGGED_WINDOW_BROADCAST_ROWS)
+        counted_rows = batched.join(busy, ["batch_id", "ip"], "left_semi")
+    per_second = second_counts(counted_rows, params, keys=("batch_id", "ip"))
     # The origin is its own two-column aggregate (one row per batch and input
     # split reaches the shuffle). It is counted and broadcast below a bound, so
     # the per-second rows are never shuffled by batch alone, where one busy
@@ -155,7 +165,8 @@ def detect_per_batch(requests: DataFrame, params: DetectionParams = DEFAULTS,
                      inclusive: bool = False) -> DataFrame:
     """Flagged anchored windows (``> threshold`` by default), with the summary
     text the shared blocklist stores for each flagged IP."""
-    counts = anchored_window_counts(requests, params)
+    least = params.threshold if inclusive else params.threshold + 1
+    counts = anchored_window_counts(requests, params, min_batch_rows=least)
     req = F.col("requests")
     cond = req >= params.threshold if inclusive else req > params.threshold
     return counts.where(cond).withColumn(
