@@ -14,6 +14,7 @@ from botsieve.functions.columns import aligned_start
 from botsieve.operators import label as L
 from botsieve.operators import registry as R
 from botsieve.operators import windows as Wn
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.requests import classify_requests, valid_requests
 from botsieve.sources.tables import read_table
 
@@ -106,16 +107,19 @@ def hash_registry_labels(spark: SparkSession, base_dir: str, clock: int | None =
 
 def first_flag_latency(spark: SparkSession, base_dir: str,
                        params: DetectionParams = DEFAULTS) -> DataFrame:
-    """Per bot IP: time and requests from its first request until it qualified."""
+    """Per bot IP: time and requests from its first request until it qualified.
+
+    The first qualification per IP is a small table, joined to the rows by a
+    size-checked broadcast, so only bot IPs' rows are aggregated.
+    """
     requests = requests_table(spark, base_dir)
-    per_second = Wn.second_counts(requests, params)
     first_q = (Wn.qualified_windows(requests, params)
                  .groupBy("ip").agg(F.min("flagged_at").alias("first_qualified")))
-    joined = per_second.join(first_q, "ip")
+    first_q = broadcast_if_small(first_q, L.BROADCAST_IP_LIMIT)
+    joined = valid_requests(requests).select("ip", "event_time").join(first_q, "ip")
     return joined.groupBy("ip", "first_qualified").agg(
         F.min("event_time").alias("first_seen"),
-        F.coalesce(F.sum(F.when(F.col("event_time") < F.col("first_qualified"), F.col("n"))),
-                   F.lit(0)).cast("long").alias("requests_before"),
+        F.count(F.when(F.col("event_time") < F.col("first_qualified"), 1)).alias("requests_before"),
     ).select("ip", "first_seen", "first_qualified",
              (F.col("first_qualified") - F.col("first_seen")).alias("latency_seconds"),
              "requests_before")
