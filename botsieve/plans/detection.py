@@ -395,10 +395,6 @@ def fit_request_threshold(spark: SparkSession, base_dir: str, max_threshold: int
     return scored.orderBy(F.col("f1").desc(), F.col("threshold").asc()).limit(1)
 
 
-def valid_request_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return valid_requests(requests_table(spark, base_dir))
-
-
 def requests_with_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored requests with a stable row id.
 

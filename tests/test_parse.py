@@ -6,7 +6,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from botsieve.operators import parse as P
 from botsieve.plans import ingest

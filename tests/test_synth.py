@@ -1,6 +1,5 @@
 """Generated traffic: reproducible, shaped as specified, and detected as intended."""
 
-from pyspark.sql import functions as F
 
 from botsieve.operators import parse as P
 from botsieve.operators import windows as Wn
