@@ -547,3 +547,39 @@ def start_spool_folder_ingest(spark: SparkSession, spool_dir: str, root: str,
 def published_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines a spool ingest published."""
     return read_batches(spark, StreamPaths(root).table("published"), PUBLISHED_LINE).drop(BATCH_COLUMN)
+
+
+SPOOL_REQUEST = T.StructType([
+    T.StructField("spool_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("ip", T.StringType()),
+    T.StructField("event_time", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("url", T.StringType()),
+])
+
+
+def _parse_lines_batch(lines: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    from botsieve.operators.parse import spool_requests
+
+    valid, quarantine = spool_requests(lines)
+    write_batch(quarantine, paths.table("quarantine"), batch_id)
+    write_batch(valid, paths.table("requests"), batch_id)
+
+
+def start_spool_parser(spark: SparkSession, base_dir: str, root: str, available_now: bool = True,
+                       interval_seconds: int = 10, max_files_per_trigger: int | None = None,
+                       source: DataFrame | None = None) -> StreamingQuery:
+    """Continuously parse spool lines by field name into the requests table,
+    quarantining non-empty invalid lines; each line is parsed exactly once."""
+    paths = StreamPaths(root)
+    stream = source if source is not None else read_stream(
+        spark, base_dir, "request_lines", max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(
+        lambda df, bid: _parse_lines_batch(df, bid, paths)).option("checkpointLocation", paths.checkpoint)
+    return _trigger(writer, available_now, interval_seconds).start()
+
+
+def spool_parsed_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The requests table a spool parser wrote."""
+    return read_batches(spark, StreamPaths(root).table("requests"), SPOOL_REQUEST).drop(BATCH_COLUMN)

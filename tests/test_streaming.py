@@ -184,3 +184,16 @@ def test_window_counter_watermark_and_update_mode(spark, scratch):
         by_batch.setdefault(r.batch, []).append((r.window_start, r.requests))
     emitted = [sorted(v) for _, v in sorted(by_batch.items())]
     assert emitted == [w for w in want if w]
+
+
+def test_spool_parser_stream_equals_table_parse(spark, data_root, scratch):
+    base = f"{data_root}/odd"
+    feed = f"{scratch}/feed"
+    pieces = split_feed(spark, base, feed, "request_lines", ["spool_file", "line_no"], 3)
+    publish(pieces, 1)
+    root = f"{scratch}/lines"
+    J.start_spool_parser(spark, feed, root, max_files_per_trigger=1).awaitTermination()
+    publish(pieces, 3)
+    J.start_spool_parser(spark, feed, root, max_files_per_trigger=1).awaitTermination()
+    assert not diff(spark_rows(J.spool_parsed_requests(spark, root)),
+                    spark_rows(ingest.spool_requests(spark, base)))
