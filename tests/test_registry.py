@@ -1,8 +1,11 @@
 """Registry expiry under per-IP and shared timers, and merge properties."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from botsieve.operators import registry as R
+from botsieve.operators.runs import run_starts
 from botsieve.schema import FLAG_WRITES, HASH_WRITES
 from helpers import ts
 
@@ -56,3 +59,19 @@ def test_episodes_and_runs(spark):
     assert runs == [(0, 1209, 3, 3, 1), (2000, 2600, 1, 1, 1)]
     audit = [tuple(r) for r in R.field_audit(hashes).collect()]
     assert audit == [("2001", "2001:db8::1", 1, 2000, 2000)]
+
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(times=st.lists(st.integers(0, 500), min_size=1, max_size=30), gap=st.integers(1, 60),
+       span=st.integers(5, 80))
+def test_keyless_runs_across_slices(spark, times, gap, span):
+    df = spark.createDataFrame([(t,) for t in times], "t BIGINT")
+    got = {r.t: r.run_start for r in run_starts(df, [], "t", gap, span=span).collect()}
+    want, start, prev = {}, None, None
+    for t in sorted(set(times)):
+        if prev is None or t - prev >= gap:
+            start = t
+        want[t] = start
+        prev = t
+    assert got == want
