@@ -82,7 +82,8 @@ def shared_runs_of_batches(flags: DataFrame, params: DetectionParams = DEFAULTS)
     """
     span = params.ttl_batches
     writes = flags.select(F.col("flag_batch").alias("write_batch")).distinct()
-    runs = run_starts(writes, [], "write_batch", span)
+    # One row per write batch, used twice below: materialise it once.
+    runs = broadcast_if_small(run_starts(writes, [], "write_batch", span), BROADCAST_IP_LIMIT)
     ends = runs.groupBy("run_start").agg((F.max("write_batch") + F.lit(span)).alias("run_end"))
     return runs.join(ends, "run_start")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.functions.columns import epoch_seconds, summary_fields, window_text_bounds
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.runs import run_starts
 
 REGISTRY_COLUMNS = ["ip", "window_start", "window_end", "requests", "clicks", "transitions",
@@ -212,7 +213,8 @@ def live_shared(hash_writes: DataFrame, clock: int | None = None,
     if clock is None:
         clock = 0
     seen = recs.where(F.col("written_at") <= F.lit(clock))
-    runs = run_starts(seen, [], "written_at", params.ttl_seconds)
+    # One row per write second, used twice below: materialise it once.
+    runs = broadcast_if_small(run_starts(seen, [], "written_at", params.ttl_seconds), 1_000_000)
     current = (runs.groupBy().agg(F.max_by("run_start", "written_at").alias("run_start"),
                                   F.max("written_at").alias("last_write"))
                    .where(F.lit(clock) < F.col("last_write") + F.lit(params.ttl_seconds)))
