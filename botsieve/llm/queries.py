@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.llm import bpe, licences, packing, sharding
+from botsieve.llm import bpe, licences, packing, sharding, similar_vectors, top_vectors
 from botsieve.sources.tables import read_table
 
 
@@ -26,3 +26,13 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence texts and notices found in the documents."""
     return licences.document_licences(read_table(spark, base_dir, "documents"))
+
+
+def link_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector with the number of its near copies of the same label, and their group."""
+    return similar_vectors.link_similar(read_table(spark, base_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best other vectors for every fiftieth one."""
+    return top_vectors.top_by_inner_product(read_table(spark, base_dir, "embeddings"), "vec_id % 50 = 0")
