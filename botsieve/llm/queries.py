@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.llm import bpe, licences, packing, sharding, similar_vectors, top_vectors
+from botsieve.llm import bpe, language, licences, packing, quality, sharding, similar_vectors, top_vectors
 from botsieve.sources.tables import read_table
 
 
@@ -36,3 +36,13 @@ def link_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best other vectors for every fiftieth one."""
     return top_vectors.top_by_inner_product(read_table(spark, base_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, and whether the model could learn from it."""
+    return language.document_languages(read_table(spark, base_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, and whether the model could learn from it."""
+    return quality.document_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
