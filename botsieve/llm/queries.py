@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.llm import bpe, language, licences, packing, quality, sharding, similar_vectors, top_vectors
+from botsieve.llm import bpe, language, licences, packing, personal_data, quality, sharding, similar_vectors, top_vectors
 from botsieve.sources.tables import read_table
 
 
@@ -46,3 +46,8 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document, and whether the model could learn from it."""
     return quality.document_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    return personal_data.document_personal_data(read_table(spark, base_dir, "documents"))
