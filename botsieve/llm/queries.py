@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.llm import bpe, language, licences, packing, personal_data, quality, sharding, similar_vectors, top_vectors
+from botsieve.llm import bpe, language, licences, packing, personal_data, quality, sharding, similar_texts, similar_vectors, top_vectors
 from botsieve.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     return personal_data.document_personal_data(read_table(spark, base_dir, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class of near copies and number of links of every document."""
+    return similar_texts.document_classes(read_table(spark, base_dir, "documents"))
