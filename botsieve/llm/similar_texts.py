@@ -186,9 +186,9 @@ def shingle_digests(df: DataFrame, text: str, words: int, key: str) -> DataFrame
 
 
 def similar_sets(df: DataFrame, digests: DataFrame, text: str, key: str, words: int, threshold: float, tolerance: float) -> DataFrame:
-    """``set_id``, ``copies``, ``least_key``, ``links`` and ``root`` for each distinct set of shingles."""
+    """Each distinct set of shingles with its rows' number, least key and example, its ``links`` and ``root``."""
     sets = digests.filter("set_id is not null").groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min("key").alias("least_key"), F.min(F.struct("text_hash", "key")).alias("example"), F.min("bands").alias("bands"))
+        F.count("*").alias("copies"), F.min("key").alias("least_key"), F.min(F.struct("key", "text_hash")).alias("example"), F.min("bands").alias("bands"))
     banded = sets.select("set_id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).filter("hub <> last").select("band", "hub")
     groups = connected_components(banded.join(hubs, "band").filter("set_id <> hub").select("set_id", "hub").distinct(), "set_id", "hub")
@@ -220,11 +220,12 @@ def similar_sets(df: DataFrame, digests: DataFrame, text: str, key: str, words:
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(links, "id", "other").toDF("id", "root")
     found = counts.join(roots, "id").withColumnRenamed("id", "set_id")
-    return sets.select("set_id", "copies", "least_key").join(found, "set_id", "left").select("set_id", "copies", "least_key", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "set_id").alias("root"))
+    known = ["set_id", "copies", "least_key", "example"]
+    return sets.select(known).join(found, "set_id", "left").select(*known, F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "set_id").alias("root"))
 
 
 def join_similar(df: DataFrame, text: str = "text", key: str = "doc_id", words: int = WORDS, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """One row for each document: ``key``, ``text_hash``, ``class_id`` and ``n_links``.
+    """One row for each document: ``key``, ``text_hash``, ``class_id``, ``n_links`` and ``is_first``.
 
     Two texts are linked if their sets of ``words``-word shingles have a
     Jaccard index of at least ``threshold``; case and punctuation don't count.
@@ -232,17 +233,36 @@ def join_similar(df: DataFrame, text: str = "text", key: str = "doc_id", words:
     of other rows linked directly, copies included. Texts that are null, empty
     or without words link with nothing and are their own class. Rows that
     repeat a key or have none are documents of their own; a class without any
-    key has a null ``class_id``. An empty table gives no rows.
+    key has a null ``class_id``. ``is_first`` marks the row of a class that
+    stands for it, and any rows with the same key and text. An empty table
+    gives no rows.
     """
     checkpoint_root(df.sparkSession)
     digests = shingle_digests(df, text, words, key).checkpoint()
     sets = similar_sets(df, digests, text, key, words, threshold, tolerance).checkpoint()
-    classes = sets.groupBy("root").agg(F.min("least_key").alias("class_id"))
-    named = sets.join(classes, "root").select("set_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
+    classes = sets.groupBy("root").agg(F.min("least_key").alias("class_id"), F.min("example").alias("first"))
+    named = sets.join(classes, "root").select("set_id", "class_id", "first", (F.col("links") + F.col("copies") - 1).alias("n_links"))
+    alone = F.col("set_id").isNull()
     return digests.select("key", "text_hash", "set_id").join(broadcast_if_small(named, 1_000_000), "set_id", "left").select(
-        F.col("key").alias(key), "text_hash", F.when(F.col("set_id").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.col("key").alias(key), "text_hash", F.when(alone, F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), (alone | F.struct("key", "text_hash").eqNullSafe(F.col("first"))).alias("is_first"))
+
+
+def drop_similar(df: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
+    """Keep one row of each class of :func:`join_similar`, and every row without words.
+
+    The row with the smallest key stays, with all its columns.
+    """
+    has_words = F.lower(text).rlike(r"[a-z0-9]|[^\x00-\x7F]")
+    found = join_similar(df.filter(has_words), text, key, **options).groupBy(key, "text_hash", "is_first").agg(F.count("*").alias("times")).checkpoint()
+    match = [F.col("d.hash_of_text") == F.col("r.text_hash"), F.col(f"d.{key}").eqNullSafe(F.col(f"r.{key}"))]
+    whole = df.withColumn("hash_of_text", F.xxhash64(text)).alias("d")
+    gone = broadcast_if_small(found.filter("not is_first or times > 1"), 1_000_000).alias("r")
+    repeated = broadcast_if_small(found.filter("is_first and times > 1"), 1_000_000).alias("r")
+    once = whole.join(repeated, match, "left_semi").dropDuplicates([key, "hash_of_text"])
+    return whole.join(gone, match, "left_anti").unionByName(once).select(df.columns)
 
 
 def document_classes(documents: DataFrame) -> DataFrame:
     """Class of near copies and number of links of every document."""
-    return join_similar(documents).drop("text_hash")
+    return join_similar(documents).select("doc_id", "class_id", "n_links")
