@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botsieve.llm.bpe import LETTER, code_point_classes, text_slices
+from botsieve.llm.sampling import bounded_sample
 
 ORDER = 2
 FIT_DOCUMENTS = 8000
@@ -94,10 +95,10 @@ class LanguageModel:
 def fit_languages(documents: DataFrame, learn: Column, limit: int = FIT_DOCUMENTS) -> LanguageModel:
     """Fit on at most ``limit`` documents that meet ``learn`` and have a text and a ``lang``.
 
-    The sample is drawn by a hash of the text. Only counts reach the driver.
+    Only counts reach the driver.
     """
-    sample = documents.filter(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sample = sample.orderBy(F.xxhash64("text", F.lit(1)), "lang").limit(limit)
+    sample = documents.filter(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", "doc_id")
+    sample = bounded_sample(sample, limit)
 
     def count(batches):
         same = np.arange(256, dtype=np.int32)
