@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botsieve.llm.boosting import BoostedTrees
+from botsieve.llm.sampling import bounded_sample
 
 KINDS = ["email", "ip", "card", "phone"]
 FIT_DOCUMENTS = 3000
@@ -182,12 +183,12 @@ def examples(text: str, number: int) -> list[tuple[bool, bool, list[float]]]:
 
 
 def fit_selector(documents: DataFrame, limit: int = FIT_DOCUMENTS) -> CandidateSelector | None:
-    """Fit on examples made from at most ``limit`` documents with personal data, drawn by a hash of the text.
+    """Fit on examples made from at most ``limit`` documents with personal data.
 
     None if there are too few examples to learn from.
     """
-    some = documents.select("text").filter(F.col("text").rlike(r"@[A-Za-z0-9]|[0-9]{2}\.[0-9]|[0-9]{12}|\+[0-9]"))
-    some = some.withColumn("number", F.xxhash64("text")).orderBy("number").limit(limit)
+    some = documents.select("text", "doc_id").filter(F.col("text").rlike(r"@[A-Za-z0-9]|[0-9]{2}\.[0-9]|[0-9]{12}|\+[0-9]"))
+    some = bounded_sample(some, limit).select("text", F.xxhash64("text").alias("number"))
 
     def make(batches):
         for batch in batches:
