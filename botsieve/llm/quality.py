@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botsieve.llm.bpe import segment_hashes, text_slices
+from botsieve.llm.sampling import bounded_sample
 from botsieve.operators.joins import broadcast_if_small
 
 FIT_DOCUMENTS = 6000
@@ -175,14 +176,14 @@ def measured(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, learn: Column, limit: int = FIT_DOCUMENTS) -> LineField:
-    """Fit on at most ``limit`` labelled documents whose ``doc_id`` meets ``learn``, drawn by a hash of the id.
+    """Fit on at most ``limit`` labelled documents whose ``doc_id`` meets ``learn``.
 
     ``labels`` has ``doc_id`` and ``quality``, 0 or 1; rows with other values
     are passed over. Only measures of lines reach the driver.
     """
     drawn = labels.filter(learn & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
-    drawn = drawn.orderBy(F.xxhash64("doc_id", F.lit(3)), "quality").limit(limit)
-    sample = documents.select("doc_id", "text").join(broadcast_if_small(drawn, limit), "doc_id").select("quality", "text")
+    drawn = broadcast_if_small(bounded_sample(drawn, limit), limit)
+    sample = documents.select("doc_id", "text").join(drawn, "doc_id").select("quality", "text")
 
     def measure(batches):
         for batch in batches:

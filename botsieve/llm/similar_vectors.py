@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.llm.components import connected_components
+from botsieve.llm.sampling import bounded_sample
 from botsieve.llm.vectors import as_blobs, as_matrix, from_blobs, is_finite
 from botsieve.operators.joins import broadcast_if_small
 
@@ -139,7 +140,7 @@ def link_similar(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.
 
 def search_cells(distinct: DataFrame, count: int, threshold: float, recall: float, vector: str, label: str) -> DataFrame:
     """Links of distinct vectors of one length: see :func:`compare`."""
-    sample = distinct.orderBy(F.xxhash64("id", vector)).limit(SAMPLE_ROWS).select(vector).toPandas()[vector]
+    sample = bounded_sample(distinct.select("id", vector), SAMPLE_ROWS).toPandas()[vector]
     sample = np.stack(sample.to_numpy()).astype(np.float64)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     index = MultiIndex(sample, math.ceil(math.sqrt(count / CELL_ROWS)), threshold, recall)
