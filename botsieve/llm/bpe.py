@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 NO_RANK = np.iinfo(np.int32).max
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 MAX_KNOWN_WORDS = 1_000_000
 
 
