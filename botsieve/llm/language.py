@@ -58,7 +58,9 @@ class LanguageModel:
         self.size = len(used) + 1
         self.symbols = np.full(256, len(used), np.int32)
         self.symbols[sorted(used)] = np.arange(len(used))
-        self.bits = np.stack([self.code_lengths(runs[lang]) for lang in self.languages], 1).astype(np.float32)
+        self.bits = np.empty((self.size**(ORDER + 1), len(self.languages)), np.float32)
+        for k, lang in enumerate(self.languages):
+            self.bits[:, k] = self.code_lengths(runs[lang])
 
     def code_lengths(self, runs: np.ndarray) -> np.ndarray:
         number = sum(self.symbols[runs[:, 0] >> 8 * k & 255].astype(np.int64) * self.size**k for k in range(ORDER + 1))

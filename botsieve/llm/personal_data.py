@@ -34,7 +34,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
-LOOSE_AT = re.compile(r"(?: at | ?\[at\] ?| ?\(at\) ?)[A-Za-z0-9-]+(?:(?: dot | ?\[dot\] ?| ?\(dot\) ?|\[\.\]|\.)[A-Za-z0-9-]+)+", re.I)
+LOOSE_AT = re.compile(r"(?: at | ?\[at\] ?| ?\(at\) ?)[A-Za-z0-9-]+(?:(?: dot | ?\[dot\] ?| ?\(dot\) ?| ?\[\.\] ?|\.)[A-Za-z0-9-]+)+", re.I)
 LOOSE_NUMBERS = {
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}(?:(?: ?\[\.\] ?| ?\(\.\) ?| \. )[0-9]{1,3}){3}(?![0-9.])"),
     "card": re.compile(r"(?<![0-9.])[0-9]{4}(?:[ ./_-]{1,2}[0-9]{3,6}){2,4}(?![0-9])"),
