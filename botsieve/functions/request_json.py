@@ -75,13 +75,17 @@ def with_parsed_request(df: DataFrame, text: Column, raw: Column | None = None,
            for _, c in WIRE_FIELDS},
         "_pr_time": F.try_variant_get(F.col("_pr_event_time"), "$", "bigint"),
     })
-    big_integer = F.col("_pr_type_event_time").rlike(r"^DECIMAL\((19|[2-9]\d),0\)\z")
-    time_is_integer = F.col("_pr_type_event_time").isin(_INTEGER_TYPES) | big_integer
+    # Numbers beyond 64 bits are parsed as decimals or doubles; only their
+    # written form tells an integer from a fraction.
+    small_integer = F.col("_pr_type_event_time").isin(_INTEGER_TYPES)
+    written = F.when(F.col("_pr_type_event_time").rlike("^(DECIMAL|DOUBLE)"),
+                     F.from_json(trimmed, "eventTime string")["eventTime"])
+    time_is_integer = small_integer | F.coalesce(written.rlike(r"^-?\d+\z"), F.lit(False))
     strings_ok = ((F.col("_pr_type_event_type") == "STRING") & (F.col("_pr_type_ip") == "STRING")
                   & (F.col("_pr_type_url") == "STRING"))
     all_present = (F.col("_pr_has_event_time") & F.col("_pr_has_event_type")
                    & F.col("_pr_has_ip") & F.col("_pr_has_url"))
-    in_range = ~big_integer & F.coalesce(F.col("_pr_time").between(MIN_EVENT_TIME, MAX_EVENT_TIME), F.lit(False))
+    in_range = small_integer & F.coalesce(F.col("_pr_time").between(MIN_EVENT_TIME, MAX_EVENT_TIME), F.lit(False))
     single_object = F.col("_pr_arr").isNotNull() & ~F.col("_pr_more") & F.col("_pr_is_object")
     reason = (
         F.when(F.col("_pr_raw_null"), "null")

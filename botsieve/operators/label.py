@@ -93,12 +93,18 @@ def label_replay_shared(requests: DataFrame, params: DetectionParams = DEFAULTS,
     """Valid rows with ``batch_id``, labelled by replay with one shared timer.
 
     A batch sees the IPs flagged so far in the current run of writes; the run
-    ends, and the hash empties, ttl after its last write. Per IP and run that
-    is one interval: from its first flag in the run to the run's end.
+    ends, and the hash empties, ttl after its last write. Every arrival batch
+    lies in one run at most, so rows look up their run and then the IP's first
+    flag in it: one row for each IP and run, however long the run lasts.
     """
     rows = with_arrival_batch(valid_requests(requests), params)
-    return label_covered(rows, shared_replay_intervals(requests, params), ["ip"], "batch_id",
-                         "live_from", "run_end", params.ttl_batches, out_col)
+    listed = shared_replay_intervals(requests, params)
+    batches = listed.select("run_start", "run_end").distinct().select(
+        "run_start", F.explode(F.sequence("run_start", F.col("run_end") - 1)).alias("batch_id"))
+    first_flags = broadcast_if_small(listed.select("ip", "run_start", "live_from"), BROADCAST_IP_LIMIT)
+    labelled = rows.join(broadcast_if_small(batches, BROADCAST_IP_LIMIT), "batch_id", "left").join(
+        first_flags, ["ip", "run_start"], "left")
+    return labelled.select(*rows.columns, F.coalesce(F.col("live_from") <= F.col("batch_id"), F.lit(False)).alias(out_col))
 
 
 def shared_replay_intervals(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:

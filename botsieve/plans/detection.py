@@ -399,11 +399,12 @@ def requests_with_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored requests with a stable row id.
 
     The table has no key and holds exact copies, so the id comes from where a
-    row is stored: its file and its position in that file. Rereading the same
-    files gives the same ids; no sort or shuffle is needed to assign them.
+    row is stored: its file within the table and its position in that file.
+    Rereading the same files gives the same ids, also after the table's folder
+    has moved; no sort or shuffle is needed to assign them.
     """
     rows = requests_table(spark, base_dir).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        "*", F.substring_index("_metadata.file_path", "/web_requests.parquet", -1).alias("_file"), F.col("_metadata.row_index").alias("_row"))
     return rows.withColumn(
         "id", F.sha2(F.concat_ws(":", F.col("_file"), F.col("_row").cast("string")), 256)
     ).drop("_file", "_row")

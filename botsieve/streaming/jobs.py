@@ -94,8 +94,16 @@ def record_id(partition: str = "topic_partition", offset: str = "msg_offset"):
 HOUR = T.StructField("hour", T.LongType())
 
 
+# Storage partition of records whose event time is over a day from their
+# arrival, so that bad client clocks can't create partitions at will.
+FAR = -1
+# Most stored hours that a batch names one by one when it reads history.
+NAMED_HOURS = 1000
+
+
 def _event_hour():
-    return F.floor(F.col("event_time") / F.lit(3600)).cast("long")
+    apart = F.abs(F.col("event_time") - F.unix_seconds("broker_time"))
+    return F.when(apart <= 86_400, F.floor(F.col("event_time") / F.lit(3600)).cast("long")).otherwise(F.lit(FAR))
 
 
 def _arrival_hour():
@@ -107,6 +115,25 @@ def _hours(lo: int, hi: int):
     return F.col("hour").between(F.lit(lo // 3600), F.lit((hi - 1) // 3600))
 
 
+def _hours_near(windows: DataFrame, reach: int):
+    """Filter on the stored ``hour`` for times within ``reach`` of the windows; None without windows.
+
+    Hours are named one by one, so a single record with a bad clock adds only
+    its own. Where a batch touches more than ``NAMED_HOURS``, the range that
+    holds them all is read, which gives the same result.
+    """
+    hour = lambda time: F.floor(time / F.lit(3600)).cast("long")
+    start = F.col("window_start")
+    hours = windows.select(F.explode(F.sequence(hour(start - reach), hour(start + reach))).alias("hour")).distinct()
+    named = [r.hour for r in hours.limit(NAMED_HOURS + 1).collect()]
+    if not named:
+        return None
+    if len(named) <= NAMED_HOURS:
+        return F.col("hour").isin([FAR, *named])
+    ends = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+    return F.col("hour").between(ends["lo"], ends["hi"]) | (F.col("hour") == FAR)
+
+
 def _stored_requests(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
     return read_batches(spark, paths.table("requests"), STORED_REQUEST, upto=upto, partition_fields=(HOUR,))
 
@@ -163,37 +190,34 @@ def _event_time_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
     spark = df.sparkSession
     W, ttl = params.window_seconds, params.ttl_seconds
     new = _parse_and_store(df, batch_id, paths)
-    span_row = new.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
-    if span_row["lo"] is None:
-        return
-    lo = span_row["lo"] - span_row["lo"] % W
-    hi = span_row["hi"] - span_row["hi"] % W + W + ttl
+    touched = new.select("ip", aligned_start("event_time", W).alias("window_start")).distinct()
     # Only the hours this batch can affect are read from the stored history.
-    stored = _stored_requests(spark, paths, batch_id).where(_hours(lo, hi))
+    near = _hours_near(touched, 2 * (W + ttl))
+    if near is None:
+        return
+    stored = _stored_requests(spark, paths, batch_id).where(near)
 
     # Detection: recount only the windows this batch touched, from all stored rows.
-    touched = new.select("ip", aligned_start("event_time", W).alias("window_start")).distinct()
-    in_touched = stored.where(_hours(lo, lo + (hi - lo - ttl))).withColumn(
-        "window_start", aligned_start("event_time", W)).join(touched, ["ip", "window_start"], "left_semi")
+    in_touched = stored.withColumn("window_start", aligned_start("event_time", W)).join(
+        touched, ["ip", "window_start"], "left_semi")
     flags = Wn.qualified_windows(in_touched, params).withColumn(
         "expires_at", F.col("last_write") + F.lit(ttl))
     write_batch(flags.withColumn("hour", F.floor(F.col("window_start") / F.lit(3600)).cast("long")),
                 paths.table("registry"), batch_id, partition_by=("hour",))
 
     # Labels: this batch's records, and stored records of touched IPs whose
-    # label a touched window can decide (event time in [w, w + W + ttl)).
-    # Only windows starting in [lo - W - ttl, hi) can cover those records.
+    # label a touched window can decide (event time in [w, w + W + ttl)). They
+    # are found by slots of that length: a window reaches its own and the next.
     registry = latest_versions(
         read_batches(spark, paths.table("registry"), flags.schema, upto=batch_id,
-                     partition_fields=(HOUR,)).where(_hours(lo - W - ttl, hi)),
+                     partition_fields=(HOUR,)).where(near),
         ["ip", "window_start"], ["flagged_at", "last_write"])
     intervals = registry.select("ip", F.col("flagged_at").alias("live_from"),
                                 (F.col("last_write") + F.lit(ttl)).alias("live_until"))
-    span = touched.groupBy("ip").agg(F.min("window_start").alias("lo"),
-                                     (F.max("window_start") + F.lit(W + ttl)).alias("hi"))
-    affected = stored.join(span, "ip").where(
-        (F.col("event_time") >= F.col("lo")) & (F.col("event_time") < F.col("hi"))
-        | (F.col(BATCH_COLUMN) == F.lit(batch_id))).drop("lo", "hi")
+    slot = lambda time: F.floor(F.col(time) / F.lit(W + ttl))
+    reached = touched.select("ip", F.explode(F.array(slot("window_start"), slot("window_start") + 1)).alias("_slot"))
+    affected = stored.withColumn("_slot", slot("event_time")).join(
+        reached.distinct(), ["ip", "_slot"], "left_semi").drop("_slot")
     labelled = label_covered(affected, intervals, ["ip"], "event_time", "live_from", "live_until",
                              ttl, "is_bot")
     write_batch(labelled.withColumn("id", record_id()).select(*REPORT_COLUMNS),

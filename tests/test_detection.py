@@ -1,8 +1,7 @@
 """Detection and labelling on small hand-built tables.
 
-The first fixture is one hot IP among twenty quiet ones, all in one second:
-the hot IP clicks 24 times on nine posts (repeats included), the others send
-one request each.
+The first fixture is one busy address among twenty quiet ones, all in one
+second: the busy one clicks 30 times, the others send one request each.
 """
 
 from pyspark.sql import functions as F
@@ -14,54 +13,40 @@ from botsieve.operators.requests import classify_requests
 from botsieve.schema import WEB_REQUESTS
 from helpers import request
 
-T0 = 1629119999
-HOT = "117.17.0.0"
-HOT_POSTS = [3003, 3003, 3000, 3000, 3000, 3019, 3011, 3011, 3017, 3017, 3017, 3017,
-             3010, 3010, 3009, 3009, 3009, 3009, 3009, 3009, 3009, 3009, 3005, 3006]
-QUIET_CLICKS = [("79.16.108.3", 3008), ("135.16.30.1", 3018), ("137.16.5.3", 3013), ("73.16.223.0", 3006),
-                ("15.16.4.0", 3009), ("20.16.170.0", 3010), ("18.16.168.0", 3009)]
-QUIET_VIEWS = [("26.16.82.1", 3002), ("66.16.122.1", 3012), ("171.16.160.0", 3007), ("61.16.117.1", 3009),
-               ("48.16.10.2", 3011), ("33.16.22.0", 3001), ("46.16.8.2", 3010), ("39.16.28.0", 3009),
-               ("75.16.198.2", 3018), ("158.16.120.2", 3016), ("29.16.219.3", 3017), ("155.16.184.3", 3006),
-               ("42.16.192.0", 3001)]
-
-
-def url(post):
-    return f"https://example.com/post/{post}"
+T0 = 1_700_000_007
+HOT = "192.0.2.1"
 
 
 def fixture_rows():
-    rows = [request(HOT, T0, "click", url(p)) for p in HOT_POSTS]
-    rows += [request(ip, T0, "click", url(p)) for ip, p in QUIET_CLICKS]
-    rows += [request(ip, T0, "view", url(p)) for ip, p in QUIET_VIEWS]
-    return rows
+    quiet = [request(f"198.51.100.{k}", T0, "click" if k % 3 == 0 else "view") for k in range(20)]
+    return [request(HOT, T0, "click") for _ in range(30)] + quiet
 
 
 def test_hot_ip_fixture_both_policies(spark):
     df = spark.createDataFrame(fixture_rows(), WEB_REQUESTS)
     classified = classify_requests(df)
-    assert classified.count() == 44
+    assert classified.count() == 50
     assert classified.where(F.col("clicks") + F.col("transitions") != F.col("requests")).count() == 0
 
     windows = {r.ip: r for r in Wn.window_counts(df).collect()}
     assert len(windows) == 21
     hot = windows[HOT]
-    assert (hot.window_start, hot.window_end) == (1629119990, 1629120000)
-    assert (hot.requests, hot.clicks, hot.transitions) == (24, 24, 0)
+    assert (hot.window_start, hot.window_end) == (1_700_000_000, 1_700_000_010)
+    assert (hot.requests, hot.clicks, hot.transitions) == (30, 30, 0)
 
     anchored = {r.ip: r for r in Wn.anchored_window_counts(df).collect()}
     assert len(anchored) == 21
-    assert (anchored[HOT].window_start, anchored[HOT].window_end) == (1629119999, 1629120009)
+    assert (anchored[HOT].window_start, anchored[HOT].window_end) == (1_700_000_007, 1_700_000_017)
 
     assert [r.ip for r in Wn.detect_event_time(df).collect()] == [HOT]
     per_batch = Wn.detect_per_batch(df).collect()
     assert [r.ip for r in per_batch] == [HOT]
-    assert per_batch[0].summary == "{ip: 117.17.0.0, clickRate: 24, transitionsRate: 0, requestsCount: 24}"
+    assert per_batch[0].summary == "{ip: 192.0.2.1, clickRate: 30, transitionsRate: 0, requestsCount: 30}"
 
     labels = L.label_asof(df).collect()
-    assert sum(r.is_bot for r in labels) == 24 and len(labels) == 44
+    assert sum(r.is_bot for r in labels) == 30 and len(labels) == 50
     assert all(r.is_bot == (r.ip == HOT) for r in labels)
-    assert sum(r.is_bot for r in L.label_replay(df).collect()) == 24
+    assert sum(r.is_bot for r in L.label_replay(df).collect()) == 30
 
 
 def _flagged(spark, rows, policy):
