@@ -32,6 +32,14 @@ def parse_message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.parsed_requests(spark, root)
 
 
+def parse_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spool lines parsed by field name into the requests table by a streaming job."""
+    apply_required_conf(spark)
+    root = job_folder(spark, "parse_lines")
+    _drain(J.start_spool_parser(spark, base_dir, root))
+    return J.spool_parsed_requests(spark, root)
+
+
 def event_time_filter(spark: SparkSession, base_dir: str,
                       params: DetectionParams = DEFAULTS) -> DataFrame:
     """The event-time bot filter's labelled report after the feed is drained."""

@@ -10,7 +10,7 @@ import pytest
 from botsieve.config import DetectionParams
 from botsieve.operators import label as L
 from botsieve.operators import parse as P
-from botsieve.plans import detection, ingest
+from botsieve.plans import detection, ingest, streams
 from botsieve.schema import REQUEST_MESSAGES, WEB_REQUESTS
 from botsieve.streaming import jobs as J
 from helpers import request, ts, write_tables
@@ -96,3 +96,9 @@ def test_report_ids_survive_a_move_of_the_table(spark, scratch):
     shutil.copytree(f"{scratch}/one", f"{scratch}/two")
     ids = [sorted(r.id for r in detection.labelled_report(spark, f"{scratch}/{name}").collect()) for name in ("one", "two")]
     assert ids[0] == ids[1] and len(set(ids[0])) == 5
+
+
+def test_line_stream_equals_the_table_job(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    found = sorted(map(tuple, streams.parse_line_stream(spark, base).collect()))
+    assert found == sorted(map(tuple, ingest.spool_requests(spark, base).collect())) != []
