@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.session import apply_required_conf, job_folder
+from botsieve.sources.tables import read_table
 from botsieve.streaming import jobs as J
 from botsieve.streaming.store import BATCH_COLUMN, latest_versions
 
@@ -86,15 +87,27 @@ def stream_flag_writes(spark: SparkSession, base_dir: str,
     return J.registry_writes(spark, root).withColumnRenamed(BATCH_COLUMN, "micro_batch")
 
 
-def registry_race_labels(spark: SparkSession, base_dir: str,
-                         params: DetectionParams = DEFAULTS) -> DataFrame:
-    """Labels of the two-query job where labelling races detection."""
-    apply_required_conf(spark)
+def registry_race_labels(spark: SparkSession, base_dir: str, params: DetectionParams = DEFAULTS,
+                         slices: int = 4) -> DataFrame:
+    """Labels of the two-query job where labelling races detection.
+
+    The stored feed is replayed in order of arrival, in slices of equal time.
+    Both queries run at once over each slice before the next one arrives, so a
+    slice is labelled by flags of earlier slices and by those of its own that
+    detection happens to have written by then.
+    """
     root = job_folder(spark, "registry_race")
-    _drain(*J.start_registry_race(spark, base_dir, root, params))
-    return J.labelled_report(spark, root).select(
-        "topic_partition", "msg_offset", "id", "ip", "event_time", "event_type", "url",
-        F.col("is_bot"))
+    feed = f"{root}/feed/request_messages.parquet"
+    messages = read_table(spark, base_dir, "request_messages")
+    span = messages.agg(F.min("broker_time").alias("lo"), F.max("broker_time").alias("hi")).first()
+    if span["lo"] is None:
+        return J.labelled_report(spark, root)
+    at = lambda time: F.unix_micros(F.coalesce(time, F.lit(span["lo"])))
+    share = (at(F.col("broker_time")) - at(F.lit(span["lo"]))) / (at(F.lit(span["hi"])) - at(F.lit(span["lo"])) + 1)
+    for number in range(slices):
+        messages.where(F.floor(share * slices) == number).write.mode("append").parquet(feed)
+        _drain(*J.start_registry_race(spark, f"{root}/feed", root, params))
+    return J.labelled_report(spark, root)
 
 
 def spool_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from the checkpoint, or a retried batch, adds no duplicate rows.
 
 Both bot filters keep every valid record however late it arrives. Late
 records can change earlier decisions (a window qualifies sooner, a batch gains
-a flag), so the labelled report is written as versions: each micro-batch
-appends labels for its own records and for earlier records whose label may
-have changed, and readers take the latest version per record. The final
-report after all input equals the table job over the same records.
+a flag), so each micro-batch appends labels for its own records and, apart from
+them, corrections for earlier records whose label may have changed; readers
+take the latest correction of a record where there is one. The final report
+after all input equals the table job over the same records.
 """
 
 from __future__ import annotations
@@ -182,6 +182,16 @@ def parsed_requests(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("topic_partition", "msg_offset", "ip", "event_time", "event_type", "url")
 
 
+KIND = T.StructField("kind", T.StringType())
+
+
+def _write_labels(labelled: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    """Store labels of this micro-batch's records apart from corrections of earlier ones."""
+    kind = F.when(F.col(BATCH_COLUMN) == F.lit(batch_id), "first").otherwise("correction")
+    write_batch(labelled.withColumn("id", record_id()).select(*REPORT_COLUMNS, kind.alias("kind")),
+                paths.table("report"), batch_id, partition_by=("kind",))
+
+
 # ------------------------------------------------------ event-time bot filter
 
 
@@ -220,8 +230,7 @@ def _event_time_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
         reached.distinct(), ["ip", "_slot"], "left_semi").drop("_slot")
     labelled = label_covered(affected, intervals, ["ip"], "event_time", "live_from", "live_until",
                              ttl, "is_bot")
-    write_batch(labelled.withColumn("id", record_id()).select(*REPORT_COLUMNS),
-                paths.table("report"), batch_id)
+    _write_labels(labelled, batch_id, paths)
 
 
 def start_event_time_filter(spark: SparkSession, base_dir: str, root: str,
@@ -241,9 +250,34 @@ def start_event_time_filter(spark: SparkSession, base_dir: str, root: str,
 
 
 def labelled_report(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled report a bot filter wrote: the latest label per record."""
-    versions = read_batches(spark, StreamPaths(root).table("report"), LABEL_VERSION)
-    return latest_versions(versions, REQUEST_KEY, REPORT_COLUMNS[2:])
+    """The labelled report a bot filter wrote: the latest label per record.
+
+    Only corrections are compared with each other; a first label is read as
+    stored and takes the latest correction of its record, where there is one.
+    """
+    labels = read_batches(spark, StreamPaths(root).table("report"), LABEL_VERSION, partition_fields=(KIND,))
+    corrected = latest_versions(labels.where(F.col("kind") == "correction"), REQUEST_KEY, ["is_bot"])
+    first = labels.where(F.col("kind") == "first").select(*REPORT_COLUMNS)
+    return first.join(corrected.withColumnRenamed("is_bot", "_now"), REQUEST_KEY, "left").withColumn(
+        "is_bot", F.coalesce("_now", "is_bot")).select(*REPORT_COLUMNS)
+
+
+FLAGGED_WINDOW = T.StructType([
+    T.StructField("ip", T.StringType()),
+    T.StructField("window_start", T.LongType()),
+    T.StructField("flagged_at", T.LongType()),
+    T.StructField("expires_at", T.LongType()),
+])
+
+
+def live_flags(spark: SparkSession, root: str, clock: int, params: DetectionParams = DEFAULTS) -> DataFrame:
+    """The addresses that a running event-time filter blocks at event time ``clock``."""
+    W, ttl = params.window_seconds, params.ttl_seconds
+    entries = read_batches(spark, StreamPaths(root).table("registry"), FLAGGED_WINDOW, partition_fields=(HOUR,)).where(
+        _hours(clock - ttl - W, clock + 1))
+    latest = latest_versions(entries, ["ip", "window_start"], ["flagged_at", "expires_at"])
+    live = latest.where((F.col("flagged_at") <= F.lit(clock)) & (F.lit(clock) < F.col("expires_at")))
+    return live.groupBy("ip").agg(F.min("flagged_at").alias("flagged_at"), F.max("expires_at").alias("expires_at"))
 
 
 # -------------------------------------------------------- per-batch bot filter
@@ -307,8 +341,7 @@ def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
                             & (F.col("arrival") < F.lit(bounds["hi"] + span)))
     labelled = label_covered(affected, flagged, ["ip"], "arrival", "flag_batch", "flag_until",
                              span, "is_bot")
-    write_batch(labelled.withColumn("id", record_id()).select(*REPORT_COLUMNS),
-                paths.table("report"), batch_id)
+    _write_labels(labelled, batch_id, paths)
 
 
 def start_per_batch_filter(spark: SparkSession, base_dir: str, root: str,
@@ -448,7 +481,8 @@ def start_event_time_detector(spark: SparkSession, base_dir: str, root: str,
         flagged = df.where(F.col("requests") >= params.threshold).select(
             "ip", "window_start", "window_end", "requests", "clicks", "transitions",
             F.col("last_event_time").alias("flagged_at"),
-            (F.col("last_event_time") + F.lit(params.ttl_seconds)).alias("expires_at"))
+            (F.col("last_event_time") + F.lit(params.ttl_seconds)).alias("expires_at"),
+            F.current_timestamp().alias("stored_at"))
         write_batch(flagged, paths.table("registry"), batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(per_batch)
@@ -468,6 +502,12 @@ REGISTRY_WRITE = T.StructType([
 ])
 
 
+STORED_ENTRY = T.StructType([
+    T.StructField("ip", T.StringType()),
+    T.StructField("stored_at", T.TimestampType()),
+])
+
+
 def registry_writes(spark: SparkSession, root: str) -> DataFrame:
     """The registry writes a streaming detector made, in batch order."""
     return read_batches(spark, StreamPaths(root).table("registry"), REGISTRY_WRITE)
@@ -476,22 +516,24 @@ def registry_writes(spark: SparkSession, root: str) -> DataFrame:
 def start_registry_race(spark: SparkSession, base_dir: str, root: str,
                         params: DetectionParams = DEFAULTS, available_now: bool = True,
                         interval_seconds: int = 10) -> tuple[StreamingQuery, StreamingQuery]:
-    """The two-query event-time job: detection writes the registry while
-    a second query over the same feed labels each micro-batch against whatever
-    the registry holds when that batch runs (entries live until expiry)."""
+    """The two-query event-time job: detection writes the registry while a
+    second query over the same feed labels each micro-batch against whatever
+    the registry holds when that batch runs.
+
+    As in a key-value store, an entry lives for ``ttl_seconds`` of real time
+    after it was written. Labels therefore depend on how the two queries
+    interleave; ``start_event_time_filter`` gives labels that don't.
+    """
     paths = StreamPaths(root)
     detector = start_event_time_detector(spark, base_dir, f"{root}/detect", params,
                                          available_now, interval_seconds)
 
     def label_batch(df: DataFrame, batch_id: int) -> None:
         valid, _ = message_requests(df)
-        clock = valid.agg(F.max("event_time").alias("c")).first()["c"]
-        writes = registry_writes(df.sparkSession, f"{root}/detect")
-        live = (writes.where(F.col("flagged_at") <= F.lit(clock))
-                      .groupBy("ip").agg(F.max("expires_at").alias("expires_at"))
-                      .where(F.lit(clock) < F.col("expires_at")))
-        labelled = L.label_by_ip_set(valid, live).withColumn("id", record_id())
-        write_batch(labelled.select(*REPORT_COLUMNS), paths.table("report"), batch_id)
+        entries = read_batches(df.sparkSession, f"{root}/detect/registry", STORED_ENTRY)
+        live = entries.where(F.unix_seconds("stored_at") + F.lit(params.ttl_seconds)
+                             > F.unix_seconds(F.current_timestamp()))
+        _write_labels(L.label_by_ip_set(valid, live).withColumn(BATCH_COLUMN, F.lit(batch_id)), batch_id, paths)
 
     stream = read_stream(spark, base_dir, "request_messages")
     writer = (stream.writeStream.foreachBatch(label_batch)

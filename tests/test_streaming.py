@@ -7,9 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from botsieve.config import DetectionParams
-from botsieve.plans import detection, ingest
+from botsieve.plans import detection, ingest, streams
+from botsieve.schema import REQUEST_MESSAGES
 from botsieve.streaming import jobs as J
 from compare import diff, spark_rows
+from helpers import ts, write_tables
 
 PARAMS = DetectionParams()
 
@@ -197,3 +199,42 @@ def test_spool_parser_stream_equals_table_parse(spark, data_root, scratch):
     J.start_spool_parser(spark, feed, root, max_files_per_trigger=1).awaitTermination()
     assert not diff(spark_rows(J.spool_parsed_requests(spark, root)),
                     spark_rows(ingest.spool_requests(spark, base)))
+
+
+def messages_of(times_by_ip):
+    """Made-up broker records: one view for each (address, second)."""
+    rows = sorted((t, ip) for ip, times in times_by_ip.items() for t in times)
+    return [(0, i, ts(t), (f'{{"eventTime": {t}, "eventType": "view", "ip": "{ip}", '
+                           '"url": "https://example.com/post/1"}').encode()) for i, (t, ip) in enumerate(rows)]
+
+
+def test_racing_labeller_sees_flags_of_earlier_slices(spark, scratch):
+    base = write_tables(spark, f"{scratch}/in", request_messages=messages_of({
+        "192.0.2.1": [1000] * 25 + [1900, 4000], "192.0.2.2": [1000, 2500, 4000]}))
+    got = streams.registry_race_labels(spark, base).collect()
+    assert len(got) == 30 and len({r.id for r in got}) == 30
+    assert {r.is_bot for r in got if r.ip == "192.0.2.1" and r.event_time > 1000} == {True}
+    assert {r.is_bot for r in got if r.ip == "192.0.2.2"} == {False}
+
+
+def test_late_records_correct_labels_and_the_live_view(spark, scratch):
+    """Nineteen requests are no bot's; a late twentieth relabels those at and after it."""
+    feed = write_tables(spark, f"{scratch}/in", request_messages=messages_of({
+        "192.0.2.1": [1000] * 19 + [1005, 1300], "192.0.2.2": [1001]})[:-2])
+    root = f"{scratch}/filter"
+    run = lambda: J.start_event_time_filter(spark, feed, root, PARAMS).awaitTermination()
+    labels = lambda: sorted((r.event_time, r.is_bot) for r in J.labelled_report(spark, root).collect())
+    run()
+    assert labels() == [(1000, False)] * 19 + [(1001, False)]
+    assert J.live_flags(spark, root, 1005).count() == 0
+    late = [(1, i, when, body) for i, (_, _, when, body) in enumerate(messages_of({"192.0.2.1": [1005, 1300]}))]
+    spark.createDataFrame(late, REQUEST_MESSAGES).coalesce(1).write.mode("append").parquet(f"{feed}/request_messages.parquet")
+    run()
+    assert labels() == [(1000, False)] * 19 + [(1001, False), (1005, True), (1300, True)]
+    earlier = [(2, 0, when, body) for _, _, when, body in messages_of({"192.0.2.1": [1000]})]
+    spark.createDataFrame(earlier, REQUEST_MESSAGES).coalesce(1).write.mode("append").parquet(f"{feed}/request_messages.parquet")
+    run()
+    assert labels() == [(1000, True)] * 20 + [(1001, False), (1005, True), (1300, True)]
+    live = lambda clock: [tuple(r) for r in J.live_flags(spark, root, clock).collect()]
+    assert live(999) == [] and live(1605) == []
+    assert live(1000) == live(1604) == [("192.0.2.1", 1000, 1605)]
