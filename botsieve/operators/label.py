@@ -97,7 +97,12 @@ def label_replay_shared(requests: DataFrame, params: DetectionParams = DEFAULTS,
     lies in one run at most, so rows look up their run and then the IP's first
     flag in it: one row for each IP and run, however long the run lasts.
     """
-    rows = with_arrival_batch(valid_requests(requests), params)
+    return label_batches_shared(with_arrival_batch(valid_requests(requests), params), requests, params, out_col)
+
+
+def label_batches_shared(rows: DataFrame, requests: DataFrame, params: DetectionParams = DEFAULTS,
+                         out_col: str = "is_bot") -> DataFrame:
+    """``rows`` (ip, batch_id and more) labelled as ``label_replay_shared`` does, by flags found in ``requests``."""
     listed = shared_replay_intervals(requests, params)
     batches = listed.select("run_start", "run_end").distinct().select(
         "run_start", F.explode(F.sequence("run_start", F.col("run_end") - 1)).alias("batch_id"))

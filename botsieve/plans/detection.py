@@ -1,7 +1,8 @@
 """Detection and labelling jobs over the stored request tables.
 
 Each function takes a session and the folder holding the tables and returns
-the job's result as a DataFrame; nothing runs until the caller acts on it.
+the job's result as a DataFrame. Some store a lookup table or check its size
+while the result is being planned, which runs Spark jobs before the caller acts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from botsieve.operators import registry as R
 from botsieve.operators import windows as Wn
 from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.requests import classify_requests, valid_requests
+from botsieve.session import checkpoint_root
 from botsieve.sources.tables import read_table
 
 LABEL_COLUMNS = ["ip", "event_time", "event_type", "url", "received_at", "is_bot"]
@@ -186,6 +188,13 @@ def policy_comparison(spark: SparkSession, base_dir: str,
     )
 
 
+def _second_and_batch_counts(requests: DataFrame, params: DetectionParams) -> DataFrame:
+    """Valid rows counted per IP, event second and arrival batch, stored for several uses."""
+    checkpoint_root(requests.sparkSession)
+    return (L.with_arrival_batch(valid_requests(requests), params)
+             .groupBy("ip", "event_time", "batch_id").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+
+
 def label_disagreement(spark: SparkSession, base_dir: str,
                        params: DetectionParams = DEFAULTS) -> DataFrame:
     """IPs whose bot-row counts differ between as-of and per-batch replay.
@@ -271,13 +280,13 @@ def label_policy_totals(spark: SparkSession, base_dir: str,
     No policy needs row-level labels here: rows are counted per IP (snapshot,
     hash registry, ever flagged), per IP and event second (as-of) or per IP
     and arrival batch (replays), and those counts are labelled and summed.
+    The finest counts are stored once, and the coarser ones come from them.
     """
     requests = requests_table(spark, base_dir)
-    valid = valid_requests(requests)
     all_per_ip = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
-    valid_per_ip = valid.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
-    per_batch = (L.with_arrival_batch(valid, params)
-                   .groupBy("ip", "batch_id").agg(F.count(F.lit(1)).alias("n")))
+    counts = _second_and_batch_counts(requests, params)
+    counted_by = lambda *keys: counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+    valid_per_ip, per_batch = counted_by("ip"), counted_by("ip", "batch_id")
     live = R.live_per_ip(read_table(spark, base_dir, "flag_writes"), None, params)
     fields = R.live_shared(read_table(spark, base_dir, "hash_writes"), None, params)
     policies = {
@@ -285,13 +294,12 @@ def label_policy_totals(spark: SparkSession, base_dir: str,
         "label_by_hash_registry": L.label_by_ip_set(all_per_ip, fields, ip_col="field",
                                                     broadcast_limit=L.BROADCAST_IP_LIMIT),
         "label_ever_flagged": L.label_by_ip_set(valid_per_ip, L.flagged_ips(requests, params)),
-        "label_asof": _asof_labelled_counts(requests, params),
+        "label_asof": L.label_covered(counted_by("ip", "event_time"), L.asof_intervals(requests, params), ["ip"],
+                                      "event_time", "live_from", "live_until", params.ttl_seconds, "is_bot"),
         "label_replay": L.label_covered(per_batch, L.replay_intervals(requests, params), ["ip"],
                                         "batch_id", "flag_batch", "flag_until", params.ttl_batches,
                                         "is_bot"),
-        "label_replay_shared_ttl": L.label_covered(per_batch, L.shared_replay_intervals(requests, params),
-                                                   ["ip"], "batch_id", "live_from", "run_end",
-                                                   params.ttl_batches, "is_bot"),
+        "label_replay_shared_ttl": L.label_batches_shared(per_batch, requests, params),
     }
     totals = None
     for name, counted in policies.items():
