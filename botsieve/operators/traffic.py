@@ -15,8 +15,10 @@ from botsieve.functions.columns import (
     MIN_EVENT_TIME,
     aligned_start,
     click_flag,
+    epoch_seconds,
     epoch_seconds_exact,
 )
+from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.requests import valid_requests
 from botsieve.operators.windows import window_counts
 
@@ -187,6 +189,10 @@ def event_type_profile(requests: DataFrame, params: DetectionParams = DEFAULTS)
     return per.withColumn("is_click", click_flag("event_type", params.click_type) == 1)
 
 
+# Most arrival seconds (three longs each, about three weeks) shipped to every task.
+SECONDS_BROADCAST_ROWS = 2_000_000
+
+
 def watermark_late_rows(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
     """Valid rows a watermark advanced by every earlier arrival would drop.
 
@@ -203,30 +209,28 @@ def watermark_late_rows(requests: DataFrame, params: DetectionParams = DEFAULTS)
     3. within each arrival hour (3,600 seconds), a running maximum over the
        earlier seconds; across hours (one row per hour), over earlier hours.
 
-    The rows then join back on their arrival instant.
+    The greatest watermark of an arrival second already rules out most rows;
+    only those it leaves join back on their arrival instant.
     """
     valid = valid_requests(requests)
-    micros = F.unix_micros("received_at")
-    instants = valid.groupBy("received_at").agg(F.max("event_time").alias("m")).select(
-        "received_at", "m",
-        F.floor(micros / F.lit(1_000_000)).cast("long").alias("second"),
-        F.floor(micros / F.lit(3_600_000_000)).cast("long").alias("hour"),
-    )
+    delay, second = F.lit(params.watermark_seconds), epoch_seconds("received_at")
+    instants = valid.groupBy("received_at").agg(F.max("event_time").alias("m")).withColumn("second", second)
     earlier = Window.unboundedPreceding, -1
     in_second = Window.partitionBy("second").orderBy("received_at").rowsBetween(*earlier)
     local = instants.withColumn("local", F.max("m").over(in_second))
-    seconds = instants.groupBy("hour", "second").agg(F.max("m").alias("second_max"))
+    seconds = valid.groupBy(second.alias("second")).agg(F.max("event_time").alias("second_max")).withColumn(
+        "hour", F.floor(F.col("second") / F.lit(3600)).cast("long"))
     in_hour = Window.partitionBy("hour").orderBy("second").rowsBetween(*earlier)
     seconds = seconds.withColumn("before_in_hour", F.max("second_max").over(in_hour))
     hours = seconds.groupBy("hour").agg(F.max("second_max").alias("hour_max"))
     across = Window.orderBy("hour").rowsBetween(*earlier)
     hours = hours.select("hour", F.max("hour_max").over(across).alias("before_hour"))
-    marks = (local.join(seconds.select("second", "before_in_hour"), "second")
-                  .join(hours, "hour"))
-    highest = F.greatest("local", "before_in_hour", "before_hour")
-    wm = marks.select("received_at", (highest - F.lit(params.watermark_seconds)).alias("watermark"))
+    before = broadcast_if_small(seconds.join(hours, "hour").select(
+        "second", "second_max", F.greatest("before_in_hour", "before_hour").alias("before")), SECONDS_BROADCAST_ROWS)
+    wm = local.join(before, "second").select("received_at", (F.greatest("local", "before") - delay).alias("watermark"))
     window_end = aligned_start("event_time", params.window_seconds) + F.lit(params.window_seconds)
-    rows = valid.select("ip", "event_time", "received_at", window_end.alias("window_end"))
-    return (rows.join(wm, "received_at")
+    rows = valid.select("ip", "event_time", "received_at", window_end.alias("window_end"), second.alias("second"))
+    maybe_late = rows.join(before, "second").where(F.col("window_end") <= F.greatest("second_max", "before") - delay)
+    return (maybe_late.join(wm, "received_at")
                 .where(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark")))
                 .select("ip", "event_time", "received_at", "window_end", "watermark"))

@@ -23,6 +23,7 @@ from botsieve.functions.columns import click_flag
 from botsieve.operators import windows as Wn
 from botsieve.operators.requests import valid_requests
 from botsieve.plans.detection import latest_verdicts
+from botsieve.session import checkpoint_root
 from botsieve.sources.tables import read_table
 
 FEATURES = [
@@ -75,7 +76,9 @@ def train_and_score(requests: DataFrame, reviews: DataFrame,
     Returns the scored IPs and held-out metrics (accuracy and the number of
     held-out reviewed IPs).
     """
-    features = ip_features(requests, params)
+    # Fitting, metrics and scoring all use the features: they are stored once.
+    checkpoint_root(requests.sparkSession)
+    features = ip_features(requests, params).checkpoint()
     verdicts = latest_verdicts(reviews).select("ip", "verdict")
     labelled = features.join(verdicts, "ip", "left").withColumn(
         "label", F.col("verdict").cast("double")).withColumn("held_out", _holdout())

@@ -378,7 +378,14 @@ def _registry_label_batch(df: DataFrame, batch_id: int, base_dir: str, paths: St
     spark = df.sparkSession
     # The blocklist is read afresh for every micro-batch: writes made since the
     # last batch count from now on; writes after a request's arrival never do.
-    writes = read_table(spark, base_dir, "flag_writes").select(
+    # Only writes that were live at some arrival of this batch are read.
+    arrival = epoch_seconds("received_at")
+    span = df.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")).first()
+    if span["first"] is None:
+        return
+    in_reach = F.col("written_at").between(F.timestamp_seconds(F.lit(span["first"] - params.ttl_seconds)),
+                                           F.timestamp_seconds(F.lit(span["last"] + 1)))
+    writes = read_table(spark, base_dir, "flag_writes").where(in_reach).select(
         "ip", epoch_seconds("written_at").alias("flagged_at")).distinct()
     intervals = writes.withColumn("live_until", F.col("flagged_at") + F.lit(params.ttl_seconds))
     rows = df.withColumn("arrival", epoch_seconds("received_at"))

@@ -90,7 +90,7 @@ def test_traffic_per_address(spark, base):
         (BUSY, 22, 1, 21, 2, 900, 1009, 2, 21), (SIX_UPPER, 1, 0, 1, 1, 989, 989, 1, 1), (SIX, 1, 0, 1, 1, 1000, 1000, 1, 1)]
     assert rows(traffic.hot_key_report(spark, base)) == [
         (BUSY, 22, 22 / 25, 4), (SIX_UPPER, 1, 1 / 25, 1), (SIX, 2, 2 / 25, 2)]
-    assert rows(traffic.ip_case_variants(spark, base))
+    assert rows(traffic.ip_case_variants(spark, base)) == [("2001:db8::1", 2, 3)]
 
 
 def test_partition_offsets(spark, base):
