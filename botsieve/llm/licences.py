@@ -12,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.llm.licence_texts import KNOWN
+from botsieve.llm.licence_texts import FULL_TEXTS, KNOWN
 
-# A line that names a holder. "Copyright holders ..." at the start of a wrapped line is licence text.
+# Licence text that can stand at the start of a wrapped line, though it begins like the name of a holder.
+LICENCE_TEXT = (
+    r"[^\p{L}\p{N}]{1,3}(?:holders?|notices?|owners?|ownership|and|laws?|licen[cs]e|also|are|disclaimer|doctrines|if|interest|line|of th(?:e|is|at)|on|or"
+    r"|patent|permission|resulting|statement|the (?:software|library|program)|those|treaty)\b"
+    r"|(?s:.{0,200}?)everyone\s+is\s+permitted\s+to\s+copy|\s+\(c\)\s+\S{4,6}\s+<?(?:name\s+of\s+author|your\s+name)"
+)
+# A line that names a holder.
 COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n(©]*(?:(?:portions )?copyright\b(?! (?:holders?|notices?|owners?|and|laws?|licen[cs]e)\b)"
+    rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*(?:(?:portions )?copyright\b(?!{LICENCE_TEXT})"
     r"|\(c\) ?[0-9]{4}|©|all rights reserved)[^\n]*$"
 )
 # Words with several accepted spellings; of each, only the part in brackets is kept.
@@ -40,9 +46,11 @@ def digest(text: Column) -> Column:
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """``licence`` and ``digest`` of the licences and notices that this module knows."""
-    rows = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in KNOWN))
-    known = spark.range(0, 1, 1, 1).select(F.inline(rows))
-    return known.select("licence", digest(F.col("text")).alias("digest")).dropDuplicates(["digest"])
+    table = lambda rows, value: spark.range(0, 1, 1, 1).select(
+        F.inline(F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(x).alias(value)) for name, x in rows))))
+    known = table(KNOWN, "text").select("licence", digest(F.col("text")).alias("digest"))
+    full = table([(name, x) for name, digests in FULL_TEXTS.items() for x in digests], "digest")
+    return known.union(full).dropDuplicates(["digest"])
 
 
 def find_licences(df: DataFrame, known: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -1,6 +1,8 @@
 """Sharding under a byte limit, and licence texts in other layouts."""
 
+import textwrap
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -44,3 +46,20 @@ def test_licence_texts_are_found_in_any_layout(spark):
     assert [(r.doc_id, r.licence) for r in found if r.line == 2 and r.doc_id == 5] == [(5, notice[0])]
     assert not {r.doc_id for r in found} & {6, 7, 8}
     assert licences.document_licences(df.limit(0)).count() == 0
+
+
+LICENCE_FOLDER = Path("/usr/share/common-licenses")
+LONG = {
+    "Apache-2.0": "Apache-2.0", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0",
+}
+
+
+@pytest.mark.skipif(not LICENCE_FOLDER.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_found_as_entire_texts(spark):
+    files = {name: (LICENCE_FOLDER / file).read_text() for file, name in LONG.items() if (LICENCE_FOLDER / file).exists()}
+    wrapped = {name: "\n\n".join(textwrap.fill(part, 80) for part in text.split("\n\n")) for name, text in files.items()}
+    rows = [(name, text) for texts in (files, wrapped) for name, text in texts.items()]
+    rows += [("changed", text + "\nAnd one more condition.") for text in files.values()]
+    found = licences.document_licences(spark.createDataFrame(rows, "doc_id string, text string")).filter("line = 0").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == sorted((name, name) for name in [*files, *wrapped])
