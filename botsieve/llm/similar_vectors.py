@@ -85,16 +85,23 @@ class MultiIndex:
 def compare(pdf: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links between the searching rows and the rows at home in one cell.
 
-    One row for each vector that has any: the number of vectors that its own
-    search met, and the smallest id that the links of this cell lead it to.
+    One row for each vector that has any: the number of its links, and the
+    smallest id that the links of this cell lead it to. ``cells`` holds the
+    home cell of a searching row, and the cells that a row at home searches
+    itself. Where two searches meet each other, the link counts in the cell to
+    which the smaller id came, so each link counts once for both its vectors.
     """
     asks = pdf["asks"].to_numpy()
     unit, ids, copies = from_blobs(pdf["unit"].to_numpy()), pdf["id"].to_numpy(np.int64), pdf["copies"].to_numpy(np.int64)
     own, homes = ids[asks], ids[~asks]
     linked = (unit[asks] @ unit[~asks].T >= threshold) & (own[:, None] != homes[None, :])
-    links = linked @ copies[~asks]
+    cells = pdf["cells"].to_numpy()
+    came_from, searched = from_blobs(cells[asks], np.int64).ravel(), cells[~asks]
+    for k in np.flatnonzero(linked.any(0)):
+        linked[:, k] &= (own < homes[k]) | ~np.isin(came_from, np.frombuffer(searched[k], np.int64))
+    links, met = linked @ copies[~asks], copies[asks] @ linked
     rows, columns = linked.any(1), linked.any(0)
-    linked, own, homes, links = linked[rows][:, columns], own[rows], homes[columns], links[rows]
+    linked, own, homes, links, met = linked[rows][:, columns], own[rows], homes[columns], links[rows], met[columns]
     left, right, none = own, homes, np.iinfo(np.int64).max
     while linked.size:
         left = np.minimum(left, np.where(linked, right[None, :], none).min(1))
@@ -102,7 +109,7 @@ def compare(pdf: pd.DataFrame, threshold: float) -> pd.DataFrame:
         if (lower == right).all():
             break
         right = lower
-    return pd.DataFrame({"id": np.r_[own, homes], "links": np.r_[links, np.zeros_like(homes)], "other": np.r_[left, right]})
+    return pd.DataFrame({"id": np.r_[own, homes], "links": np.r_[links, met], "other": np.r_[left, right]})
 
 
 def link_similar(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.99, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -154,14 +161,16 @@ def search_cells(distinct: DataFrame, count: int, threshold: float, recall: floa
                 unit /= np.abs(unit).max(1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
                 home, row, cell = index.search(unit)
+                searched = np.split(cell[np.argsort(row, kind="stable")], np.cumsum(np.bincount(row, minlength=len(home)))[:-1])
+                cells = pa.array([c.astype(np.int64).tobytes() for c in searched] + as_blobs(home[row].astype(np.int64)), pa.binary())
                 row, cell = np.r_[np.arange(len(home)), row], np.r_[home, cell]
                 asks = np.arange(len(row)) >= len(home)
                 blobs = pa.array(as_blobs(unit), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(k).take(pa.array(row)) for k in (0, 1, 3)] + [pa.array(cell), pa.array(asks), blobs.take(pa.array(row))],
-                    ["id", "label", "copies", "cell", "asks", "unit"])
+                    [part.column(k).take(pa.array(row)) for k in (0, 1, 3)] + [pa.array(cell), pa.array(asks), cells, blobs.take(pa.array(row))],
+                    ["id", "label", "copies", "cell", "asks", "cells", "unit"])
 
-    placed = distinct.select("id", label, vector, "copies").mapInArrow(place, f"id long, label {kind}, copies long, cell long, asks boolean, unit binary")
+    placed = distinct.select("id", label, vector, "copies").mapInArrow(place, f"id long, label {kind}, copies long, cell long, asks boolean, cells binary, unit binary")
     # A cell with many rows is compared in blocks, each pair of blocks in a group of its own.
     sizes = placed.groupBy("label", "cell").agg(F.count_if("asks").alias("asking"), F.count_if(~F.col("asks")).alias("home"))
     blocks = sizes.filter("home > 0").select("label", "cell", *(F.ceil(F.col(c) / BLOCK_ROWS).cast("int").alias(c) for c in ("asking", "home")))

@@ -109,6 +109,18 @@ def test_vector_links_equal_comparison_of_all_pairs(spark):
     assert similar_vectors.link_similar(df.limit(0)).count() == 0
 
 
+def test_vector_links_count_for_both_ends(spark):
+    rng = np.random.default_rng(7)
+    one = rng.standard_normal((1500, 8))
+    other = one + 0.1 * rng.standard_normal(one.shape)
+    rows = [(k, [float(x) for x in v], k % 1500) for k, v in enumerate(np.r_[one, other])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r for r in similar_vectors.link_similar(df, recall=0.8).collect()}
+    joined = [k for k in range(1500) if found[k + 1500].component_id == k]
+    assert 0 < len(joined) < 1500
+    assert all(found[k].n_links == found[k + 1500].n_links == int(found[k + 1500].component_id == k) for k in range(1500))
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_best_vectors_equal_comparison_of_all_pairs(spark, k):
     rows = [(i, v) for i, v, _ in vectors()]
