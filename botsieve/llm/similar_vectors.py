@@ -43,6 +43,25 @@ def distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((rows**2).sum(1)[:, None] - 2 * rows @ centres.T + (centres**2).sum(1), 0)
 
 
+def neighbours(rows: np.ndarray, turn: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors at the given cosine from the rows, moved in the directions ``turn``."""
+    turn = turn - (turn * rows).sum(1, keepdims=True) * rows
+    turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-12)
+    return cosine * rows + math.sqrt(1 - cosine**2) * turn
+
+
+def farthest_links(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that have neighbours in the sample, and the farthest neighbour of each."""
+    whole, far, cosine = sample.astype(np.float32), [], []
+    for at in range(0, len(whole), 1000):
+        near = whole[at:at + 1000] @ whole.T
+        near[near < threshold] = 2
+        far.append(near.argmin(1))
+        cosine.append(near.min(1))
+    far, linked = np.concatenate(far), np.concatenate(cosine) < 0.9999
+    return sample[linked], sample[far[linked]]
+
+
 class MultiIndex:
     """Codebooks of both halves, and how far to search for a share ``recall`` of the links."""
 
@@ -51,15 +70,18 @@ class MultiIndex:
         self.half = sample.shape[1] // 2
         codes = min(codes, len(sample))
         self.books = [fit_codebook(part, codes, rng) for part in self.halves(sample)]
-        turn = rng.standard_normal(sample.shape)
-        turn -= (turn * sample).sum(1, keepdims=True) * sample
-        turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-12)
-        linked = threshold * sample + math.sqrt(1 - threshold**2) * turn
-        row, apart = np.arange(len(sample)), 0
-        for part, other, book in zip(self.halves(sample), self.halves(linked), self.books):
+        # Neighbours in all directions alike, along the data's own directions, and those in the sample itself.
+        made = [neighbours(sample, turn, threshold) for turn in (rng.standard_normal(sample.shape), sample[rng.permutation(len(sample))])]
+        pairs = [(sample, made[0]), (sample, made[1]), farthest_links(sample, threshold)]
+        self.reach = max(float(np.quantile(self.apart(*pair), recall)) for pair in pairs if len(pair[0])) + 1e-9
+
+    def apart(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How far each row must search to reach the cell of the other one."""
+        row, apart = np.arange(len(rows)), 0
+        for part, other, book in zip(self.halves(rows), self.halves(others), self.books):
             d = distances(part, book)
             apart = apart + d[row, distances(other, book).argmin(1)] - d.min(1)
-        self.reach = float(np.quantile(apart, recall)) + 1e-9
+        return apart
 
     def halves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return rows[:, :self.half], rows[:, self.half:]

@@ -121,6 +121,20 @@ def test_vector_links_count_for_both_ends(spark):
     assert all(found[k].n_links == found[k + 1500].n_links == int(found[k + 1500].component_id == k) for k in range(1500))
 
 
+@pytest.mark.parametrize("decay", [0.0, 0.5, 1.0])
+def test_vector_search_finds_neighbours_along_the_main_directions(decay):
+    rng = np.random.default_rng(8)
+    spread = np.arange(1.0, 65.0) ** -decay
+    rows, turn = rng.standard_normal((2, 6000, 64)) * rng.permutation(spread)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    turn -= (turn * rows).sum(1, keepdims=True) * rows
+    near = 0.93 * rows + math.sqrt(1 - 0.93**2) * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+    index = similar_vectors.MultiIndex(rows, 10, 0.93, 0.99)
+    home = index.search(near)[0]
+    _, row, cell = index.search(rows)
+    assert (cell == home[row]).sum() >= 0.98 * len(rows)
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_best_vectors_equal_comparison_of_all_pairs(spark, k):
     rows = [(i, v) for i, v, _ in vectors()]
