@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botsieve.llm.bpe import LETTER, code_point_classes, text_slices
-from botsieve.llm.sampling import bounded_sample
 
 ORDER = 2
 FIT_DOCUMENTS = 8000
+LEAST_DOCUMENTS = 20
 UNKNOWN = "und"
 BREAK = 32
 
@@ -95,12 +95,18 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, learn: Column, limit: int = FIT_DOCUMENTS) -> LanguageModel:
-    """Fit on at most ``limit`` documents that meet ``learn`` and have a text and a ``lang``.
+    """Fit on about ``limit`` documents that meet ``learn`` and have a text and a ``lang``.
 
-    Only counts reach the driver.
+    Rare languages get a larger share of their documents, so every one is
+    learned at any table size. Only counts reach the driver.
     """
     sample = documents.filter(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", "doc_id")
-    sample = bounded_sample(sample, limit)
+    sizes = dict(sample.groupBy("lang").count().collect())
+    if not sizes:
+        return LanguageModel({})
+    share, least = 0.9 * limit / sum(sizes.values()), max(LEAST_DOCUMENTS, limit // (10 * len(sizes)))
+    bounds = [F.lit(x) for lang, size in sizes.items() for x in (lang, int(min(1.0, max(share, least / size)) * 2**32))]
+    sample = sample.filter(F.pmod(F.xxhash64("lang", "text", "doc_id", F.lit("sample")), F.lit(2**32)) < F.create_map(*bounds)[F.col("lang")])
 
     def count(batches):
         same = np.arange(256, dtype=np.int32)

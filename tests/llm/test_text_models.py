@@ -60,6 +60,12 @@ def test_language_of_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_rare_language_is_learned_from_a_large_table(spark):
+    rows = [(k, "the water", "en") for k in range(3000)] + [(3000, "das wasser", "de")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit_languages(documents, F.lit(True), 100).languages == ["de", "en"]
+
+
 def test_language_without_anything_to_learn(spark):
     documents = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language.document_languages(documents).first().lang_pred == "und"
