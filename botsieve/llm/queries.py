@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.llm import bpe, language, licences, packing, personal_data, quality, sharding, similar_texts, similar_vectors, top_vectors
+from botsieve.llm import (
+    bpe, fertility, language, lexical, licences, packing, personal_data, phrases, quality, sharding, similar_texts, similar_vectors, top_vectors,
+)
 from botsieve.sources.tables import read_table
 
 
@@ -56,3 +58,18 @@ def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near copies and number of links of every document."""
     return similar_texts.document_classes(read_table(spark, base_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in every language."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
+
+
+def check_fertility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of every document, and whether a public vocabulary fits it."""
+    return fertility.document_verdicts(read_table(spark, base_dir, "documents"), fertility.default_model())
+
+
+def search_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical.search_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
