@@ -35,7 +35,9 @@ LONGEST = 4
 LEAST = 30
 CONTAINED_PERCENT = 80
 REPORTED = 2000
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
+SLICE_NUMBERS = 1_000_000
+OUTPUT_ROWS = 50_000
 # Limits of what is broadcast: the words and their bytes, and the phrases of one trie.
 MAX_WORDS = LARGEST
 MAX_WORD_BYTES = 32_000_000
@@ -56,6 +58,11 @@ def _slices(batch: pa.RecordBatch):
         yield group, words, text, opens
 
 
+def _in_parts(batch: pa.RecordBatch):
+    """The batch a bounded number of rows at a time, so that neither side holds much of it twice."""
+    return (batch.slice(row, OUTPUT_ROWS) for row in range(0, len(batch), OUTPUT_ROWS))
+
+
 def _count_words(batches):
     for batch in batches:
         for group, words, text, _ in _slices(batch):
@@ -65,8 +72,8 @@ def _count_words(batches):
             totals = np.bincount(owner, minlength=len(group.dictionary))
             names = pa.concat_arrays([group.dictionary.take(pa.array(owner[first])), group.dictionary])
             found = pa.concat_arrays([distinct.take(pa.array(codes[first])), pa.nulls(len(totals), pa.large_string())])
-            yield pa.RecordBatch.from_arrays(
-                [names, found.cast(pa.string()), pa.array(np.append(times, totals))], ["lang", "phrase", "n"])
+            yield from _in_parts(pa.RecordBatch.from_arrays(
+                [names, found.cast(pa.string()), pa.array(np.append(times, totals))], ["lang", "phrase", "n"]))
 
 
 def _number_words(words):
@@ -87,8 +94,17 @@ def _number_words(words):
 
 def _count_phrases(size: int, trie):
     """Count phrases of ``size`` words whose first and last words but one are both frequent phrases."""
-    def count(batches):
+    def slices(batches):
         for batch in batches:
+            before = np.append(0, np.cumsum(pc.list_value_length(batch.column(1)).to_numpy()))
+            row = 0
+            while row < len(batch):
+                end = max(row + 1, int(np.searchsorted(before, before[row] + SLICE_NUMBERS, "right")) - 1)
+                yield batch.slice(row, end - row)
+                row = end
+
+    def count(batches):
+        for batch in slices(batches):
             group = batch.column(0).dictionary_encode()
             lists = batch.column(1)
             numbers = lists.flatten().to_numpy()
@@ -104,9 +120,9 @@ def _count_phrases(size: int, trie):
             at = np.flatnonzero((part[:-1] >= 0) & (part[1:] >= 0))
             first, times = count_codes(pair_codes(owner[at], pair_codes(part[at], part[at + 1])))
             at = at[first]
-            yield pa.RecordBatch.from_arrays(
+            yield from _in_parts(pa.RecordBatch.from_arrays(
                 [group.dictionary.take(pa.array(owner[at])), *(pa.array(numbers[at + k]) for k in range(size)), pa.array(times)],
-                ["lang", *(f"w{k}" for k in range(size)), "n"])
+                ["lang", *(f"w{k}" for k in range(size)), "n"]))
     return count
 
 
