@@ -15,6 +15,7 @@ from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.session import apply_required_conf, job_folder
 from botsieve.sources.tables import read_table
 from botsieve.streaming import jobs as J
+from botsieve.streaming.event_filter import LINE_KEY, FilterStore, blocklist, labelled_requests
 from botsieve.streaming.store import BATCH_COLUMN, latest_versions
 
 
@@ -50,6 +51,23 @@ def event_time_filter(spark: SparkSession, base_dir: str,
     return J.labelled_report(spark, root)
 
 
+def filter_blocklist(spark: SparkSession, base_dir: str, clock: int | None = None,
+                     params: DetectionParams = DEFAULTS) -> DataFrame:
+    """Who the event-time bot filter blocks at ``clock``, by its own registry."""
+    apply_required_conf(spark)
+    root = job_folder(spark, "event_time_filter")
+    _drain(J.start_event_time_filter(spark, base_dir, root, params))
+    return blocklist(spark, FilterStore(root), clock, params)
+
+
+def spool_filter(spark: SparkSession, base_dir: str, params: DetectionParams = DEFAULTS) -> DataFrame:
+    """Requests of dropped log files with their labels: published, filtered and stored by two linked streams."""
+    apply_required_conf(spark)
+    root = job_folder(spark, "spool_filter")
+    _drain(*J.start_spool_filter(spark, base_dir, root, params))
+    return labelled_requests(spark, FilterStore(f"{root}/filter", LINE_KEY))
+
+
 def per_batch_filter(spark: SparkSession, base_dir: str,
                      params: DetectionParams = DEFAULTS) -> DataFrame:
     """The per-batch bot filter's labelled report after the feed is drained."""

@@ -23,13 +23,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.config import DEFAULTS, DetectionParams
-from botsieve.functions.columns import aligned_start, arrival_batch, epoch_seconds
+from botsieve.functions.columns import arrival_batch, epoch_seconds
+from botsieve.functions.request_json import with_parsed_request
 from botsieve.operators import label as L
 from botsieve.operators import windows as Wn
 from botsieve.operators.cover import label_covered
-from botsieve.operators.parse import message_requests, parsed_messages, rows_where
-from botsieve.sources.tables import read_stream, read_table
-from botsieve.streaming.store import BATCH_COLUMN, latest_versions, read_batches, write_batch
+from botsieve.operators.parse import ingest_spool_lines, message_requests, parsed_messages, rows_where
+from botsieve.session import apply_required_conf
+from botsieve.sources.kafka import lines_to_kafka
+from botsieve.sources.tables import read_stream, read_table, spread
+from botsieve.streaming.event_filter import LINE_KEY, MESSAGE_KEY, FilterStore, label_batch
+from botsieve.streaming.store import BATCH_COLUMN, PARQUET, Sink, latest_versions, read_batches, write_batch
 
 REQUEST_KEY = ["topic_partition", "msg_offset"]
 
@@ -94,18 +98,6 @@ def record_id(partition: str = "topic_partition", offset: str = "msg_offset"):
 HOUR = T.StructField("hour", T.LongType())
 
 
-# Storage partition of records whose event time is over a day from their
-# arrival, so that bad client clocks can't create partitions at will.
-FAR = -1
-# Most stored hours that a batch names one by one when it reads history.
-NAMED_HOURS = 1000
-
-
-def _event_hour():
-    apart = F.abs(F.col("event_time") - F.unix_seconds("broker_time"))
-    return F.when(apart <= 86_400, F.floor(F.col("event_time") / F.lit(3600)).cast("long")).otherwise(F.lit(FAR))
-
-
 def _arrival_hour():
     return F.floor(F.unix_micros("broker_time") / F.lit(3_600_000_000)).cast("long")
 
@@ -115,34 +107,15 @@ def _hours(lo: int, hi: int):
     return F.col("hour").between(F.lit(lo // 3600), F.lit((hi - 1) // 3600))
 
 
-def _hours_near(windows: DataFrame, reach: int):
-    """Filter on the stored ``hour`` for times within ``reach`` of the windows; None without windows.
-
-    Hours are named one by one, so a single record with a bad clock adds only
-    its own. Where a batch touches more than ``NAMED_HOURS``, the range that
-    holds them all is read, which gives the same result.
-    """
-    hour = lambda time: F.floor(time / F.lit(3600)).cast("long")
-    start = F.col("window_start")
-    hours = windows.select(F.explode(F.sequence(hour(start - reach), hour(start + reach))).alias("hour")).distinct()
-    named = [r.hour for r in hours.limit(NAMED_HOURS + 1).collect()]
-    if not named:
-        return None
-    if len(named) <= NAMED_HOURS:
-        return F.col("hour").isin([FAR, *named])
-    ends = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
-    return F.col("hour").between(ends["lo"], ends["hi"]) | (F.col("hour") == FAR)
-
-
 def _stored_requests(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
     return read_batches(spark, paths.table("requests"), STORED_REQUEST, upto=upto, partition_fields=(HOUR,))
 
 
-def _parse_and_store(df: DataFrame, batch_id: int, paths: StreamPaths, hour=None) -> DataFrame:
+def _parse_and_store(df: DataFrame, batch_id: int, paths: StreamPaths) -> DataFrame:
     """Parse one micro-batch, store its quarantine and valid records; return the latter.
 
-    Stored records are partitioned by batch and by ``hour`` (event hour by
-    default), so later batches read only the hours they can affect.
+    Stored records are partitioned by the ``hour`` of their arrival, so later
+    batches read only the hours they can affect.
     """
     parsed = parsed_messages(df).persist()
     try:
@@ -150,7 +123,7 @@ def _parse_and_store(df: DataFrame, batch_id: int, paths: StreamPaths, hour=None
         write_batch(quarantine.select(*[f.name for f in QUARANTINE.fields]), paths.table("quarantine"), batch_id)
         valid = rows_where(parsed, [*REQUEST_KEY, "broker_time"], True)
         stored = valid.select(*[f.name for f in STORED_REQUEST.fields]).withColumn(
-            "hour", hour if hour is not None else _event_hour())
+            "hour", _arrival_hour())
         write_batch(stored, paths.table("requests"), batch_id, partition_by=("hour",))
     finally:
         parsed.unpersist()
@@ -196,55 +169,39 @@ def _write_labels(labelled: DataFrame, batch_id: int, paths: StreamPaths) -> Non
 
 
 def _event_time_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
-                      params: DetectionParams) -> None:
-    spark = df.sparkSession
-    W, ttl = params.window_seconds, params.ttl_seconds
-    new = _parse_and_store(df, batch_id, paths)
-    touched = new.select("ip", aligned_start("event_time", W).alias("window_start")).distinct()
-    # Only the hours this batch can affect are read from the stored history.
-    near = _hours_near(touched, 2 * (W + ttl))
-    if near is None:
-        return
-    stored = _stored_requests(spark, paths, batch_id).where(near)
-
-    # Detection: recount only the windows this batch touched, from all stored rows.
-    in_touched = stored.withColumn("window_start", aligned_start("event_time", W)).join(
-        touched, ["ip", "window_start"], "left_semi")
-    flags = Wn.qualified_windows(in_touched, params).withColumn(
-        "expires_at", F.col("last_write") + F.lit(ttl))
-    write_batch(flags.withColumn("hour", F.floor(F.col("window_start") / F.lit(3600)).cast("long")),
-                paths.table("registry"), batch_id, partition_by=("hour",))
+                      params: DetectionParams, report: Sink = PARQUET, registry: Sink = PARQUET) -> None:
+    """Parse one micro-batch of broker records, keep its quarantine, and flag and label the valid ones."""
+    _filter_parsed(parsed_messages(df), batch_id, FilterStore(paths.root, MESSAGE_KEY, report, registry),
+                   ["broker_time", "payload"], params)
 
-    # Labels: this batch's records, and stored records of touched IPs whose
-    # label a touched window can decide (event time in [w, w + W + ttl)). They
-    # are found by slots of that length: a window reaches its own and the next.
-    registry = latest_versions(
-        read_batches(spark, paths.table("registry"), flags.schema, upto=batch_id,
-                     partition_fields=(HOUR,)).where(near),
-        ["ip", "window_start"], ["flagged_at", "last_write"])
-    intervals = registry.select("ip", F.col("flagged_at").alias("live_from"),
-                                (F.col("last_write") + F.lit(ttl)).alias("live_until"))
-    slot = lambda time: F.floor(F.col(time) / F.lit(W + ttl))
-    reached = touched.select("ip", F.explode(F.array(slot("window_start"), slot("window_start") + 1)).alias("_slot"))
-    affected = stored.withColumn("_slot", slot("event_time")).join(
-        reached.distinct(), ["ip", "_slot"], "left_semi").drop("_slot")
-    labelled = label_covered(affected, intervals, ["ip"], "event_time", "live_from", "live_until",
-                             ttl, "is_bot")
-    _write_labels(labelled, batch_id, paths)
+
+def _filter_parsed(parsed: DataFrame, batch_id: int, store: FilterStore, raw: list[str], params: DetectionParams) -> None:
+    """Quarantine the records of a micro-batch that failed to parse, with their ``raw`` columns, and filter the rest."""
+    parsed = parsed.persist()
+    try:
+        bad = rows_where(parsed, [*store.key_names, *raw], False)
+        write_batch(bad.select(*store.key_names, *raw, "reason"), f"{store.root}/quarantine", batch_id)
+        label_batch(rows_where(parsed, store.key_names, True), batch_id, store, params)
+    finally:
+        parsed.unpersist()
 
 
 def start_event_time_filter(spark: SparkSession, base_dir: str, root: str,
                             params: DetectionParams = DEFAULTS, available_now: bool = True,
                             interval_seconds: int = 10,
                             max_files_per_trigger: int | None = None,
-                            source: DataFrame | None = None) -> StreamingQuery:
+                            source: DataFrame | None = None,
+                            report: Sink = PARQUET, registry: Sink = PARQUET) -> StreamingQuery:
     """Event-time bot filter: parse, flag windows reaching the threshold, and
-    store every record labelled against the per-IP registry (as-of rule)."""
+    store every record labelled against the per-IP registry (as-of rule).
+
+    ``report`` and ``registry`` choose the formats of the two tables that others read.
+    """
     paths = StreamPaths(root)
     stream = source if source is not None else read_stream(
         spark, base_dir, "request_messages", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: _event_time_batch(df, bid, paths, params)
+        lambda df, bid: _event_time_batch(df, bid, paths, params, report, registry)
     ).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now, interval_seconds).start()
 
@@ -262,24 +219,6 @@ def labelled_report(spark: SparkSession, root: str) -> DataFrame:
         "is_bot", F.coalesce("_now", "is_bot")).select(*REPORT_COLUMNS)
 
 
-FLAGGED_WINDOW = T.StructType([
-    T.StructField("ip", T.StringType()),
-    T.StructField("window_start", T.LongType()),
-    T.StructField("flagged_at", T.LongType()),
-    T.StructField("expires_at", T.LongType()),
-])
-
-
-def live_flags(spark: SparkSession, root: str, clock: int, params: DetectionParams = DEFAULTS) -> DataFrame:
-    """The addresses that a running event-time filter blocks at event time ``clock``."""
-    W, ttl = params.window_seconds, params.ttl_seconds
-    entries = read_batches(spark, StreamPaths(root).table("registry"), FLAGGED_WINDOW, partition_fields=(HOUR,)).where(
-        _hours(clock - ttl - W, clock + 1))
-    latest = latest_versions(entries, ["ip", "window_start"], ["flagged_at", "expires_at"])
-    live = latest.where((F.col("flagged_at") <= F.lit(clock)) & (F.lit(clock) < F.col("expires_at")))
-    return live.groupBy("ip").agg(F.min("flagged_at").alias("flagged_at"), F.max("expires_at").alias("expires_at"))
-
-
 # -------------------------------------------------------- per-batch bot filter
 
 
@@ -302,7 +241,7 @@ def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
     spark = df.sparkSession
     span = params.ttl_batches
     B = params.batch_seconds
-    new = _parse_and_store(df, batch_id, paths, hour=_arrival_hour())
+    new = _parse_and_store(df, batch_id, paths)
     new_arrivals = new.select(arrival_batch("broker_time", B).alias("arrival")).distinct()
     bounds = new_arrivals.agg(F.min("arrival").alias("lo"), F.max("arrival").alias("hi")).first()
     if bounds["lo"] is None:
@@ -560,8 +499,6 @@ PUBLISHED_LINE = T.StructType([
 
 
 def _publish_lines(lines: DataFrame, batch_id: int, paths: StreamPaths) -> None:
-    from botsieve.operators.parse import ingest_spool_lines
-
     write_batch(ingest_spool_lines(lines), paths.table("published"), batch_id)
 
 
@@ -656,3 +593,56 @@ def start_spool_parser(spark: SparkSession, base_dir: str, root: str, available_
 def spool_parsed_requests(spark: SparkSession, root: str) -> DataFrame:
     """The requests table a spool parser wrote."""
     return read_batches(spark, StreamPaths(root).table("requests"), SPOOL_REQUEST).drop(BATCH_COLUMN)
+
+
+# ------------------------------------------- from spool files to labelled requests
+
+
+def start_line_publisher(lines: DataFrame, topic: str, checkpoint: str, available_now: bool = True,
+                         interval_seconds: int = 10, kafka_options: dict[str, str] | None = None) -> StreamingQuery:
+    """Publish every non-empty cleaned line of a stream of spool lines to ``topic``.
+
+    A line keeps its file and number, by which a consumer knows it again. The
+    topic is a folder written by Spark's file sink, whose log of finished files
+    keeps a restart from showing a line twice. With ``kafka_options`` (brokers
+    and the like) it is a Kafka topic and the record's key is ``file:number``.
+    """
+    cleaned = ingest_spool_lines(lines)
+    if kafka_options is None:
+        writer = cleaned.writeStream.format("parquet").option("path", topic)
+    else:
+        keyed = cleaned.withColumn("line", F.concat_ws(":", "spool_file", "line_no"))
+        writer = lines_to_kafka(keyed, "line").writeStream.format("kafka").options(**kafka_options).option("topic", topic)
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval_seconds).start()
+
+
+def start_line_filter(spark: SparkSession, topic: str, store: FilterStore, params: DetectionParams = DEFAULTS,
+                      available_now: bool = True, interval_seconds: int = 10,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Run the event-time bot filter on the lines of a published topic folder, each taken once."""
+    apply_required_conf(spark)
+    reader = spark.readStream.schema(PUBLISHED_LINE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        _filter_parsed(with_parsed_request(spread(df), F.col("value")), batch_id, store, ["value"], params)
+
+    writer = reader.parquet(topic).writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{store.root}/checkpoint")
+    return _trigger(writer, available_now, interval_seconds).start()
+
+
+def start_spool_filter(spark: SparkSession, base_dir: str, root: str, params: DetectionParams = DEFAULTS,
+                       available_now: bool = True, interval_seconds: int = 10, max_files_per_trigger: int | None = None,
+                       report: Sink = PARQUET, registry: Sink = PARQUET) -> tuple[StreamingQuery, StreamingQuery]:
+    """Take spool lines all the way to labelled requests: one stream publishes them, a second filters them.
+
+    Each has a checkpoint of its own, so either can stop and go on alone. The
+    second starts once the lines present are published.
+    """
+    lines = read_stream(spark, base_dir, "request_lines", max_files_per_trigger)
+    publisher = start_line_publisher(lines, f"{root}/topic", f"{root}/publisher", available_now, interval_seconds)
+    publisher.processAllAvailable()
+    consumer = start_line_filter(spark, f"{root}/topic", FilterStore(f"{root}/filter", LINE_KEY, report, registry), params,
+                                 available_now, interval_seconds, max_files_per_trigger)
+    return publisher, consumer

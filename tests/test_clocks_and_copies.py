@@ -13,6 +13,7 @@ from botsieve.operators import parse as P
 from botsieve.plans import detection, ingest, streams
 from botsieve.schema import REQUEST_MESSAGES, WEB_REQUESTS
 from botsieve.streaming import jobs as J
+from botsieve.streaming.store import SLOTS
 from helpers import request, ts, write_tables
 
 T0 = 1_700_000_000
@@ -47,13 +48,8 @@ def test_event_time_filter_with_bad_clocks(spark, scratch):
         J._event_time_batch(spark.createDataFrame(messages, REQUEST_MESSAGES), number, paths, DetectionParams())
         found = {r.msg_offset: r.is_bot for r in J.labelled_report(spark, paths.root).collect()}
         assert found == as_of_labels(rows)
-    hours = {h for batch in os.listdir(paths.table("requests")) if "=" in batch for h in os.listdir(f"{paths.table('requests')}/{batch}") if "=" in h}
-    assert hours == {"hour=-1", f"hour={T0 // 3600}"}
-
-
-def test_more_hours_than_are_named(spark, scratch, monkeypatch):
-    monkeypatch.setattr(J, "NAMED_HOURS", 1)
-    test_event_time_filter_with_bad_clocks(spark, scratch)
+    slots = {int(name.split("=")[1]) for name in os.listdir(paths.table("seconds")) if "=" in name}
+    assert slots == {time // 3600 % SLOTS for _, _, time in rows}
 
 
 def test_shared_timer_keeps_or_drops_the_whole_list(spark):

@@ -3,13 +3,19 @@ restart or a retried batch adds no duplicate rows."""
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from botsieve.config import DetectionParams
+from botsieve.operators.label import label_asof
 from botsieve.plans import detection, ingest, streams
 from botsieve.schema import REQUEST_MESSAGES
+from botsieve.sources.tables import read_stream
+from botsieve.streaming import event_filter
 from botsieve.streaming import jobs as J
+from botsieve.streaming.event_filter import LINE_KEY, FilterStore, blocklist, labelled_requests
+from botsieve.streaming.store import Sink
 from compare import diff, spark_rows
 from helpers import ts, write_tables
 
@@ -65,7 +71,7 @@ def test_retried_batch_replaces_itself(spark, data_root, scratch):
     first = spark_rows(J.labelled_report(spark, paths.root))
     J._event_time_batch(batch, 0, paths, PARAMS)
     assert spark_rows(J.labelled_report(spark, paths.root)) == first
-    stored = spark.read.parquet(paths.table("requests"))
+    stored = spark.read.parquet(paths.table("report"))
     assert stored.count() == stored.select("topic_partition", "msg_offset").distinct().count()
 
 
@@ -226,7 +232,7 @@ def test_late_records_correct_labels_and_the_live_view(spark, scratch):
     labels = lambda: sorted((r.event_time, r.is_bot) for r in J.labelled_report(spark, root).collect())
     run()
     assert labels() == [(1000, False)] * 19 + [(1001, False)]
-    assert J.live_flags(spark, root, 1005).count() == 0
+    assert blocklist(spark, FilterStore(root), 1005).count() == 0
     late = [(1, i, when, body) for i, (_, _, when, body) in enumerate(messages_of({"192.0.2.1": [1005, 1300]}))]
     spark.createDataFrame(late, REQUEST_MESSAGES).coalesce(1).write.mode("append").parquet(f"{feed}/request_messages.parquet")
     run()
@@ -235,6 +241,85 @@ def test_late_records_correct_labels_and_the_live_view(spark, scratch):
     spark.createDataFrame(earlier, REQUEST_MESSAGES).coalesce(1).write.mode("append").parquet(f"{feed}/request_messages.parquet")
     run()
     assert labels() == [(1000, True)] * 20 + [(1001, False), (1005, True), (1300, True)]
-    live = lambda clock: [tuple(r) for r in J.live_flags(spark, root, clock).collect()]
+    live = lambda *clock: [tuple(r) for r in blocklist(spark, FilterStore(root), *clock).collect()]
     assert live(999) == [] and live(1605) == []
-    assert live(1000) == live(1604) == [("192.0.2.1", 1000, 1605)]
+    assert live(1000) == live(1004) == [("192.0.2.1", 1000, 1010, 20, 0, 20, 1000, 1600)]
+    assert live() == live(1604) == [("192.0.2.1", 1000, 1010, 21, 0, 21, 1005, 1605)]
+
+
+def test_traffic_without_bots_gives_no_corrections(spark, scratch):
+    store = FilterStore(f"{scratch}/filter")
+    quiet = messages_of({f"192.0.2.{k}": range(1000, 1600, 35) for k in range(8)})
+    for number in range(3):
+        J._event_time_batch(spark.createDataFrame(quiet[number::3], REQUEST_MESSAGES), number, J.StreamPaths(store.root), PARAMS)
+    assert {r.kind for r in store.read_report(spark).select("kind").collect()} == {"first"}
+    assert blocklist(spark, store).count() == 0
+
+
+@pytest.mark.parametrize("name", ["parquet", "orc", "json"])
+def test_a_retried_batch_replaces_itself_in_every_format(spark, scratch, name):
+    sink = Sink(name, {"compression": "gzip"} if name == "json" else {})
+    store, paths = FilterStore(f"{scratch}/filter", report=sink, registry=sink), J.StreamPaths(f"{scratch}/filter")
+    rows = messages_of({"192.0.2.1": [1000] * 15 + [1001] * 10, "192.0.2.2": [1000, 1700]})
+    parts = [spark.createDataFrame(part, REQUEST_MESSAGES) for part in (rows[:12], rows[12:])]
+
+    J._event_time_batch(parts[0], 0, paths, PARAMS, sink, sink)
+    write, stopped = event_filter.write_batch, []
+
+    def stop_before_the_end(df, path, *args):
+        if path.endswith("/done") and not stopped:
+            stopped.append(path)
+            raise InterruptedError(path)
+        write(df, path, *args)
+
+    event_filter.write_batch = stop_before_the_end
+    try:
+        with pytest.raises(InterruptedError):
+            J._event_time_batch(parts[1], 1, paths, PARAMS, sink, sink)
+        assert blocklist(spark, store, 1001).count() == 0  # an unfinished batch does not show
+        J._event_time_batch(parts[1], 1, paths, PARAMS, sink, sink)
+    finally:
+        event_filter.write_batch = write
+    J._event_time_batch(parts[1], 1, paths, PARAMS, sink, sink)
+    labels = [(r.ip, r.event_time, r.is_bot) for r in labelled_requests(spark, store).collect()]
+    assert sorted(labels) == [("192.0.2.1", 1000, False)] * 15 + [("192.0.2.1", 1001, True)] * 10 + [
+        ("192.0.2.2", 1000, False), ("192.0.2.2", 1700, False)]
+    assert [(r.ip, r.requests, r.last_write) for r in blocklist(spark, store).collect()] == [("192.0.2.1", 25, 1001)]
+
+
+def test_spool_filter_goes_on_after_stops_between_its_streams(spark, data_root, scratch):
+    """The publisher runs ahead, then both catch up; every valid line is labelled once, as over the whole table."""
+    base, feed, root = f"{data_root}/odd", f"{scratch}/feed", f"{scratch}/spool"
+    pieces = split_feed(spark, base, feed, "request_lines", ["spool_file", "line_no"], 3)
+    publish(pieces, 1)
+    for query in J.start_spool_filter(spark, feed, root):
+        query.awaitTermination()
+    publish(pieces, 2)
+    J.start_line_publisher(read_stream(spark, feed, "request_lines"), f"{root}/topic", f"{root}/publisher").awaitTermination()
+    publish(pieces, 3)
+    for query in J.start_spool_filter(spark, feed, root, max_files_per_trigger=1):
+        query.awaitTermination()
+    store = FilterStore(f"{root}/filter", LINE_KEY)
+    found = labelled_requests(spark, store)
+    assert found.select("id").distinct().count() == found.count()
+    requests = ingest.spool_requests(spark, base)
+    assert not diff(spark_rows(found.drop("id")), spark_rows(label_asof(requests).select(found.drop("id").columns)))
+    bad = spark.read.parquet(f"{store.root}/quarantine").select("spool_file", "line_no")
+    published = spark.read.parquet(f"{root}/topic").select("spool_file", "line_no")
+    assert not diff(spark_rows(published), spark_rows(bad) + spark_rows(requests.select("spool_file", "line_no")))
+
+
+def test_blocklist_at_any_clock_agrees_with_labels(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    J.start_event_time_filter(spark, base, f"{scratch}/filter", PARAMS).awaitTermination()
+    store = FilterStore(f"{scratch}/filter")
+    report = [(r.ip, r.event_time, r.event_type, r.is_bot) for r in labelled_requests(spark, store).collect()]
+    flagged = sorted(t for _, t, _, bot in report if bot)
+    for clock in (None, flagged[0], flagged[len(flagged) // 2], flagged[-1] + 599):
+        listed = {r.ip: r for r in blocklist(spark, store, clock).collect()}
+        clock = clock or max(r.last_write for r in listed.values())
+        assert {ip for ip, t, _, bot in report if t == clock and bot} == {ip for ip, t, _, _ in report if t == clock} & set(listed)
+        for r in listed.values():
+            own = [kind for ip, t, kind, _ in report if ip == r.ip and r.window_start <= t <= min(clock, r.window_end - 1)]
+            assert (r.requests, r.clicks, r.transitions) == (len(own), own.count("click"), len(own) - own.count("click"))
+            assert clock < r.expires_at == r.last_write + 600 and r.requests >= 20
