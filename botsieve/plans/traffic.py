@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.operators import approx as A
 from botsieve.operators import traffic as T
+from botsieve.operators import visits as V
 from botsieve.sources.tables import read_table
 
 
@@ -32,6 +33,11 @@ def clock_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
         "ip", "event_time", "event_type", "url", "received_at", "reason")
 
 
+def reader_visits(spark: SparkSession, base_dir: str, params: DetectionParams = DEFAULTS) -> DataFrame:
+    """Visits of every reader, with bot traffic taken out."""
+    return V.reader_visits(_requests(spark, base_dir), params)
+
+
 def traffic_per_minute(spark: SparkSession, base_dir: str,
                        params: DetectionParams = DEFAULTS) -> DataFrame:
     return T.traffic_per_minute(_requests(spark, base_dir), params)

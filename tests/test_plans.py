@@ -17,7 +17,7 @@ JOBS = [
               "event_time_filter_backfill", "per_batch_filter_backfill"]),
     (registry, ["merged_registry", "live_registry", "registry_episodes", "registry_size_series",
                 "registry_summaries", "shared_registry_runs", "live_shared_registry", "registry_field_audit"]),
-    (traffic, ["duplicate_requests", "ip_kind_counts", "clock_outliers", "traffic_per_minute",
+    (traffic, ["duplicate_requests", "ip_kind_counts", "clock_outliers", "traffic_per_minute", "reader_visits",
                "watermark_late_rows", "ip_case_variants", "ip_traffic_profile", "top_ips", "hot_key_report",
                "late_arrival_profile", "event_type_profile", "approx_distinct_ips_per_hour",
                "approx_top_ips", "approx_lateness_quantiles"]),
