@@ -118,7 +118,11 @@ def shared_replay_intervals(requests: DataFrame, params: DetectionParams = DEFAU
     # Flagged (ip, batch) pairs are few and feed three steps: materialise them
     # once in the checkpoint folder instead of recomputing the detection.
     checkpoint_root(requests.sparkSession)
-    flags = flagged_batches(requests, params).checkpoint()
+    return shared_intervals(flagged_batches(requests, params).checkpoint(), params)
+
+
+def shared_intervals(flags: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:
+    """``shared_replay_intervals`` from the flags themselves (ip, flag_batch)."""
     runs = shared_runs_of_batches(flags, params)
     return (flags.join(runs, flags.flag_batch == runs.write_batch)
                  .groupBy("ip", "run_start", "run_end")

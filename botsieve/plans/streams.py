@@ -77,6 +77,15 @@ def per_batch_filter(spark: SparkSession, base_dir: str,
     return J.labelled_report(spark, root)
 
 
+def shared_timer_filter(spark: SparkSession, base_dir: str,
+                        params: DetectionParams = DEFAULTS) -> DataFrame:
+    """The per-batch bot filter's report where one timer keeps or drops the whole blocklist."""
+    apply_required_conf(spark)
+    root = job_folder(spark, "shared_timer_filter")
+    _drain(J.start_per_batch_filter(spark, base_dir, root, params, shared_timer=True))
+    return J.labelled_report(spark, root)
+
+
 def live_registry_labels(spark: SparkSession, base_dir: str,
                          params: DetectionParams = DEFAULTS) -> DataFrame:
     """Requests labelled on arrival against the per-IP registry."""

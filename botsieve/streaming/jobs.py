@@ -29,7 +29,7 @@ from botsieve.operators import label as L
 from botsieve.operators import windows as Wn
 from botsieve.operators.cover import label_covered
 from botsieve.operators.parse import ingest_spool_lines, message_requests, parsed_messages, rows_where
-from botsieve.session import apply_required_conf
+from botsieve.session import apply_required_conf, checkpoint_root
 from botsieve.sources.kafka import lines_to_kafka
 from botsieve.sources.tables import read_stream, read_table, spread
 from botsieve.streaming.event_filter import LINE_KEY, MESSAGE_KEY, FilterStore, label_batch
@@ -158,11 +158,11 @@ def parsed_requests(spark: SparkSession, root: str) -> DataFrame:
 KIND = T.StructField("kind", T.StringType())
 
 
-def _write_labels(labelled: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+def _write_labels(labelled: DataFrame, batch_id: int, paths: StreamPaths, report: Sink = PARQUET) -> None:
     """Store labels of this micro-batch's records apart from corrections of earlier ones."""
     kind = F.when(F.col(BATCH_COLUMN) == F.lit(batch_id), "first").otherwise("correction")
     write_batch(labelled.withColumn("id", record_id()).select(*REPORT_COLUMNS, kind.alias("kind")),
-                paths.table("report"), batch_id, partition_by=("kind",))
+                paths.table("report"), batch_id, ("kind",), report)
 
 
 # ------------------------------------------------------ event-time bot filter
@@ -206,13 +206,13 @@ def start_event_time_filter(spark: SparkSession, base_dir: str, root: str,
     return _trigger(writer, available_now, interval_seconds).start()
 
 
-def labelled_report(spark: SparkSession, root: str) -> DataFrame:
+def labelled_report(spark: SparkSession, root: str, report: Sink = PARQUET) -> DataFrame:
     """The labelled report a bot filter wrote: the latest label per record.
 
     Only corrections are compared with each other; a first label is read as
     stored and takes the latest correction of its record, where there is one.
     """
-    labels = read_batches(spark, StreamPaths(root).table("report"), LABEL_VERSION, partition_fields=(KIND,))
+    labels = read_batches(spark, StreamPaths(root).table("report"), LABEL_VERSION, partition_fields=(KIND,), sink=report)
     corrected = latest_versions(labels.where(F.col("kind") == "correction"), REQUEST_KEY, ["is_bot"])
     first = labels.where(F.col("kind") == "first").select(*REPORT_COLUMNS)
     return first.join(corrected.withColumnRenamed("is_bot", "_now"), REQUEST_KEY, "left").withColumn(
@@ -236,21 +236,11 @@ REGISTRY_FLAG = T.StructType([
 REDONE = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
-def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
-                     params: DetectionParams) -> None:
-    spark = df.sparkSession
-    span = params.ttl_batches
+def _store_flags(new: DataFrame, stored: DataFrame, batch_id: int, paths: StreamPaths, params: DetectionParams,
+                 registry: Sink) -> None:
+    """Redo the flags of every arrival batch that this micro-batch added records to."""
     B = params.batch_seconds
-    new = _parse_and_store(df, batch_id, paths)
     new_arrivals = new.select(arrival_batch("broker_time", B).alias("arrival")).distinct()
-    bounds = new_arrivals.agg(F.min("arrival").alias("lo"), F.max("arrival").alias("hi")).first()
-    if bounds["lo"] is None:
-        return
-    # Only the arrival hours this batch can affect are read from the stored history.
-    stored = _stored_requests(spark, paths, batch_id).where(
-        _hours(bounds["lo"] * B, (bounds["hi"] + span) * B)).withColumn("arrival", arrival_batch("broker_time", B))
-
-    # Detection, first: redo every arrival batch this micro-batch added records to.
     in_batches = stored.join(new_arrivals, "arrival", "left_semi").withColumnRenamed("arrival", "batch_id")
     flags = Wn.detect_per_batch(in_batches.withColumnRenamed("broker_time", "received_at"), params)
     # The registry is keyed by IP: one entry per arrival batch and IP, its
@@ -259,42 +249,103 @@ def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
         F.struct(*[f.name for f in REGISTRY_FLAG.fields[2:]]), F.struct("requests", "window_start")).alias("w"))
     batch_hour = F.floor(F.col("batch_id") * F.lit(B) / F.lit(3600)).cast("long")
     write_batch(keyed.select("batch_id", "ip", "w.*").withColumn("hour", batch_hour),
-                paths.table("registry"), batch_id, partition_by=("hour",))
+                paths.table("registry"), batch_id, ("hour",), registry)
     write_batch(new_arrivals.select(F.col("arrival").alias("batch_id")).withColumn("hour", batch_hour),
                 paths.table("redone"), batch_id, partition_by=("hour",))
 
+
+def _stored_flags(spark: SparkSession, paths: StreamPaths, upto: int, registry: Sink, hours=None) -> DataFrame:
+    """(ip, flag_batch) pairs: an arrival batch's flags are those of the micro-batch that last redid it."""
+    hours = F.lit(True) if hours is None else hours
+    flags = read_batches(spark, paths.table("registry"), REGISTRY_FLAG, upto=upto, partition_fields=(HOUR,), sink=registry).where(hours)
+    last_redo = read_batches(spark, paths.table("redone"), REDONE, upto=upto, partition_fields=(HOUR,)).where(hours).groupBy(
+        "batch_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return flags.join(last_redo, ["batch_id", BATCH_COLUMN]).select("ip", F.col("batch_id").alias("flag_batch")).distinct()
+
+
+def _per_batch_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
+                     params: DetectionParams, registry: Sink = PARQUET, report: Sink = PARQUET) -> None:
+    spark = df.sparkSession
+    span = params.ttl_batches
+    B = params.batch_seconds
+    new = _parse_and_store(df, batch_id, paths)
+    bounds = new.agg(F.min(arrival_batch("broker_time", B)).alias("lo"), F.max(arrival_batch("broker_time", B)).alias("hi")).first()
+    if bounds["lo"] is None:
+        return
+    # Only the arrival hours this batch can affect are read from the stored history.
+    stored = _stored_requests(spark, paths, batch_id).where(
+        _hours(bounds["lo"] * B, (bounds["hi"] + span) * B)).withColumn("arrival", arrival_batch("broker_time", B))
+    _store_flags(new, stored, batch_id, paths, params, registry)
+
     # Labels, second: records of the redone batches and of the batches their
-    # flags reach (the next ttl / batch arrival batches). An arrival batch's
-    # flags are those of the micro-batch that last redid it; only flags of
+    # flags reach (the next ttl / batch arrival batches). Only flags of
     # batches in [lo - ttl/batch, hi + ttl/batch) can reach those records.
     reach = _hours((bounds["lo"] - span) * B, (bounds["hi"] + span) * B)
-    registry = read_batches(spark, paths.table("registry"), REGISTRY_FLAG, upto=batch_id,
-                            partition_fields=(HOUR,)).where(reach)
-    last_redo = read_batches(spark, paths.table("redone"), REDONE, upto=batch_id,
-                             partition_fields=(HOUR,)).where(reach).groupBy(
-        "batch_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    flagged = (registry.join(last_redo, ["batch_id", BATCH_COLUMN])
-                       .select("ip", F.col("batch_id").alias("flag_batch")).distinct()
-                       .withColumn("flag_until", F.col("flag_batch") + F.lit(span)))
+    flagged = _stored_flags(spark, paths, batch_id, registry, reach).withColumn("flag_until", F.col("flag_batch") + F.lit(span))
     affected = stored.where((F.col("arrival") >= F.lit(bounds["lo"]))
                             & (F.col("arrival") < F.lit(bounds["hi"] + span)))
     labelled = label_covered(affected, flagged, ["ip"], "arrival", "flag_batch", "flag_until",
                              span, "is_bot")
-    _write_labels(labelled, batch_id, paths)
+    _write_labels(labelled, batch_id, paths, report)
+
+
+def _shared_timer_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
+                        params: DetectionParams, registry: Sink = PARQUET, report: Sink = PARQUET) -> None:
+    """As ``_per_batch_batch``, but one timer keeps or drops the whole blocklist.
+
+    The list lives in runs of arrival batches that flag someone, less than the
+    time-to-live apart, and an address is on it from its first flag in a run to
+    the run's end. A late flag can join two runs, and a late record can move a
+    batch's windows and take a flag back. So the periods on the list are worked
+    out before and after this micro-batch, and earlier records get a new label
+    only where the two differ.
+    """
+    spark, B = df.sparkSession, params.batch_seconds
+    new = _parse_and_store(df, batch_id, paths).withColumn("arrival", arrival_batch("broker_time", B))
+    bounds = new.agg(F.min("arrival").alias("lo"), F.max("arrival").alias("hi")).first()
+    if bounds["lo"] is None:
+        return
+    stored = _stored_requests(spark, paths, batch_id).withColumn("arrival", arrival_batch("broker_time", B))
+    _store_flags(new, stored.where(_hours(bounds["lo"] * B, (bounds["hi"] + 1) * B)), batch_id, paths, params, registry)
+
+    def periods(upto: int) -> DataFrame:
+        flags = _stored_flags(spark, paths, upto, registry).checkpoint()
+        return L.shared_intervals(flags, params).select("ip", "live_from", "run_end").checkpoint()
+
+    def label(rows: DataFrame, listed: DataFrame, out: str) -> DataFrame:
+        return label_covered(rows, listed, ["ip"], "arrival", "live_from", "run_end", params.ttl_batches, out)
+
+    checkpoint_root(spark)
+    before, after = periods(batch_id - 1), periods(batch_id)
+    labels = label(new, after, "is_bot")
+    changed = before.subtract(after).unionByName(after.subtract(before)).checkpoint()
+    span = changed.agg(F.min("live_from").alias("lo"), F.max("run_end").alias("hi")).first()
+    if span["lo"] is not None:
+        earlier = stored.where(_hours(span["lo"] * B, span["hi"] * B) & (F.col(BATCH_COLUMN) < batch_id)).join(
+            changed.select("ip").distinct(), "ip", "left_semi")
+        both = label(label(earlier, before, "was_bot"), after, "is_bot")
+        labels = labels.unionByName(both.where(F.col("was_bot") != F.col("is_bot")).drop("was_bot"))
+    _write_labels(labels, batch_id, paths, report)
 
 
 def start_per_batch_filter(spark: SparkSession, base_dir: str, root: str,
                            params: DetectionParams = DEFAULTS, available_now: bool = True,
                            interval_seconds: int = 10,
                            max_files_per_trigger: int | None = None,
-                           source: DataFrame | None = None) -> StreamingQuery:
+                           source: DataFrame | None = None, shared_timer: bool = False,
+                           report: Sink = PARQUET, registry: Sink = PARQUET) -> StreamingQuery:
     """Per-batch bot filter: per arrival batch, flag IPs over the threshold in a
-    batch-anchored window, then label the batch against flags of the last ttl."""
+    batch-anchored window, then label the batch against flags of the last ttl.
+
+    With ``shared_timer``, the whole blocklist lives until ttl passes without
+    any flag. ``report`` and ``registry`` choose the formats of these tables.
+    """
+    work = _shared_timer_batch if shared_timer else _per_batch_batch
     paths = StreamPaths(root)
     stream = source if source is not None else read_stream(
         spark, base_dir, "request_messages", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: _per_batch_batch(df, bid, paths, params)
+        lambda df, bid: work(df, bid, paths, params, registry, report)
     ).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now, interval_seconds).start()
 

@@ -2,6 +2,7 @@
 restart or a retried batch adds no duplicate rows."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -323,3 +324,40 @@ def test_blocklist_at_any_clock_agrees_with_labels(spark, data_root, scratch):
             own = [kind for ip, t, kind, _ in report if ip == r.ip and r.window_start <= t <= min(clock, r.window_end - 1)]
             assert (r.requests, r.clicks, r.transitions) == (len(own), own.count("click"), len(own) - own.count("click"))
             assert clock < r.expires_at == r.last_write + 600 and r.requests >= 20
+
+
+def shared_timer_labels(records):
+    """(ip, event second, broker second) records labelled by the rule itself."""
+    batches = {}
+    for i, (ip, t, b) in enumerate(records):
+        batches.setdefault(b // 10, []).append((i, ip, t))
+    listed, last, labels = set(), None, {}
+    for batch, rows in sorted(batches.items()):
+        start = min(t for _, _, t in rows)
+        buckets = Counter((ip, (t - start) // 10) for _, ip, t in rows)
+        flagged = {ip for (ip, _), n in buckets.items() if n > 20}
+        if last is not None and batch - last >= 60:
+            listed = set()
+        if flagged:
+            listed, last = listed | flagged, batch
+        labels |= {i: ip in listed for i, ip, _ in rows}
+    return labels
+
+
+@pytest.mark.parametrize("order", [0, 1, 2])
+def test_shared_timer_does_not_depend_on_batching(spark, scratch, order):
+    """Late flags join runs, and a late early event takes a flag back; a retry changes nothing."""
+    burst = lambda ip, at: [(ip, at, at + 1)] * 21
+    records = burst("a", 1000) + burst("b", 1500) + burst("c", 2050) + [("a", t, t + 1) for t in range(1005, 3500, 95)]
+    records += burst("d", 5000) + [("d", 5100, 5101)] + burst("a", 8000) + [("e", t, t + 1) for t in (1001, 5101, 8001)]
+    # The batch of 12000 holds 21 requests in two buckets once the late record of 11991 is known.
+    records += [("f", 12000 + k % 5, 12005) for k in range(21)] + [("g", 11997, 12003), ("f", 12100, 12101)]
+    rows = [(0, i, ts(b), f'{{"eventTime": {t}, "eventType": "view", "ip": "{ip}", "url": "https://example.com/post/1"}}'.encode())
+            for i, (ip, t, b) in enumerate(records)]
+    feeds = [[rows], [rows[::3], rows[1::3], rows[2::3]], [rows[60:-2] + rows[-1:], rows[:25], rows[25:60] + rows[-2:-1]]][order]
+    paths = J.StreamPaths(f"{scratch}/filter")
+    for number, feed in enumerate(feeds):
+        J._shared_timer_batch(spark.createDataFrame(feed, REQUEST_MESSAGES), number, paths, PARAMS)
+    J._shared_timer_batch(spark.createDataFrame(feeds[-1], REQUEST_MESSAGES), len(feeds) - 1, paths, PARAMS)
+    found = J.labelled_report(spark, paths.root).collect()
+    assert {r.msg_offset: r.is_bot for r in found} == shared_timer_labels(records) and len(found) == len(records)
