@@ -30,11 +30,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from botsieve.llm.words import word_codes
+
 SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 NO_RANK = np.iinfo(np.int32).max
 CHUNK_BYTES = 1_000_000
-MAX_KNOWN_WORDS = 1_000_000
+# Most words and bytes (of words and their ids) that a process remembers.
+MAX_KNOWN_WORDS = 300_000
+MAX_KNOWN_BYTES = 16_000_000
 
 
 def default_vocabulary() -> str:
@@ -101,7 +105,8 @@ class Vocabulary:
 
     def forget(self) -> None:
         """Empty the store of words merged so far."""
-        self.known = np.empty(0, np.uint64)
+        self.known: dict[bytes, int] = {}
+        self.known_bytes = 0
         self.known_start, self.known_length = np.empty(0, np.int64), np.empty(0, np.int64)
         self.known_ids = np.empty(0, np.int32)
 
@@ -204,26 +209,24 @@ class Vocabulary:
             return np.empty(0, np.int32), np.zeros(len(text_starts), np.int64)
         starts, special = self.word_starts(data, text_starts[text_ends > text_starts])
         lengths = np.diff(np.r_[starts, len(data)])
-        codes, words = pd.factorize(segment_hashes(data, starts, lengths))
-        example = np.empty(len(words), np.int64)
-        example[codes[::-1]] = np.arange(len(codes))[::-1]
-        at = np.searchsorted(self.known, words)
-        new = at == len(self.known)
-        new[~new] = self.known[at[~new]] != words[~new]
-        if new.any():
-            pick = example[new]
-            ids, counts = self.merge(data[spans(starts[pick], lengths[pick])], lengths[pick])
-            if len(self.known) + len(pick) > MAX_KNOWN_WORDS and not new.all():
+        offsets = np.append(starts, len(data)).astype(np.int64)
+        codes, words = word_codes(pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
+        names = words.to_pylist()
+        at = np.fromiter((self.known.get(w, -1) for w in names), np.int64, len(names))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            fresh = [names[k] for k in new]
+            ids, counts = self.merge(np.frombuffer(b"".join(fresh), np.uint8), np.fromiter(map(len, fresh), np.int64, len(fresh)))
+            size = sum(map(len, fresh)) + ids.nbytes
+            if self.known and (len(self.known) + len(new) > MAX_KNOWN_WORDS or self.known_bytes + size > MAX_KNOWN_BYTES):
                 self.forget()
                 return self.encode(data, text_starts, text_ends)
-            begin = len(self.known_ids) + np.cumsum(counts) - counts
-            known = np.r_[self.known, words[new]]
-            order = np.argsort(known)
-            self.known = known[order]
-            self.known_start = np.r_[self.known_start, begin][order]
-            self.known_length = np.r_[self.known_length, counts][order]
-            self.known_ids = np.r_[self.known_ids, ids]
-            at = np.searchsorted(self.known, words)
+            at[new] = len(self.known) + np.arange(len(new))
+            self.known.update(zip(fresh, at[new].tolist()))
+            self.known_bytes += size
+            self.known_start = np.append(self.known_start, len(self.known_ids) + np.cumsum(counts) - counts)
+            self.known_length = np.append(self.known_length, counts)
+            self.known_ids = np.append(self.known_ids, ids)
         counts = self.known_length[at][codes]
         ids = self.known_ids[spans(self.known_start[at][codes], counts)]
         before = np.r_[0, np.cumsum(counts)]

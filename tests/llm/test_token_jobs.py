@@ -1,5 +1,8 @@
 """Encoding against the tokenizers library, and packing against its own input."""
 
+import hashlib
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -82,3 +85,28 @@ def test_repeated_documents_and_null_keys_are_packed_each_time(spark, vocabulary
 def test_length_must_be_a_power_of_two(spark, vocabulary_file):
     with pytest.raises(ValueError):
         packing.pack_documents(spark.createDataFrame([(1, "x")], "doc_id long, text string"), vocabulary_file, 1000)
+
+
+def test_words_of_like_structure_are_told_apart(vocabulary_file, library, monkeypatch):
+    """The Thue-Morse word and its complement agree in all sums of powers, which fools polynomial hashes."""
+    bits = [bin(k).count("1") % 2 for k in range(1024)]
+    texts = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)] * 2
+    monkeypatch.setattr(bpe, "MAX_KNOWN_BYTES", 3000)
+    vocab = bpe.Vocabulary(vocabulary_file)
+    for part in bpe.text_slices(pa.array(texts), most_bytes=1500):
+        ids, counts = vocab.encode(*part)
+        assert ids.tolist() == ids_of(library, texts.pop(0)) and len(counts) == 1
+
+
+def test_digests_of_real_texts(spark, data_root, vocabulary_file, library):
+    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in documents.collect()}
+    for r in bpe.encoded_digests(documents, vocabulary_file).collect():
+        ids = ids_of(library, texts[r.doc_id])
+        assert r.n_tokens == len(ids) and r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+    pieces = packing.packed_digests(documents, vocabulary_file).collect()
+    assert sum(r.length for r in pieces) == sum(len(ids_of(library, t)) + 1 for t in texts.values())
+    for r in pieces:
+        own = np.array([*ids_of(library, texts[r.doc_id]), 0], "<u4")
+        assert r.doc_tokens == len(own) and r.ids_crc32 == zlib.crc32(own[r.start:r.start + r.length].tobytes()) and r.offset == 0
