@@ -9,6 +9,8 @@ gives its exact best k, and the best k of those are the answer.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -20,6 +22,21 @@ BLOCK_ROWS = 4096
 CELLS = 256
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products of each query with its own row of vectors; those beyond 64 bits are the least long."""
+    top = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
+    if top < 2**62:
+        return np.einsum("qd,qnd->qn", queries.astype(np.int64), vectors.astype(np.int64))
+    out = np.full(vectors.shape[:2], np.iinfo(np.int64).min)
+    for row, (query, own) in enumerate(zip(queries, vectors)):
+        whole = [int(x) for x in query]
+        for k, vector in enumerate(own):
+            product = sum(a * int(b) for a, b in zip(whole, vector) if a)
+            if abs(product) < 2**63:
+                out[row, k] = product
+    return out
+
+
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, vector) of one block that hold each query's best ``k`` inner products.
 
@@ -32,15 +49,16 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     middle = queries @ (low + width / 2)
     reach = np.abs(queries) @ (width / 2)
     bound = (queries * width) @ cells.T.astype(np.float64) + (middle + reach)[:, None]
-    bound += 1e-9 * np.abs(bound).max(initial=1)
+    slack = (np.abs(queries) @ np.abs(vectors).max(0)).max(initial=1)
+    bound = np.nan_to_num(bound + 1e-9 * slack, nan=np.inf, posinf=np.inf)
     bound[query_ids[:, None] == ids[None, :]] = -np.inf
     order = np.argsort(-bound, axis=1, kind="stable")
     open_rows, seen = np.arange(len(queries)), min(len(ids), 4 * k)
     found = []
     while len(open_rows):
         pick = order[open_rows, :seen]
-        exact = np.einsum("qd,qnd->qn", queries[open_rows].astype(np.int64), vectors[pick].astype(np.int64))
-        exact = np.where(np.isinf(np.take_along_axis(bound[open_rows], pick, 1)), np.iinfo(np.int64).min, exact)
+        exact = inner_products(queries[open_rows], vectors[pick])
+        exact = np.where(np.isneginf(np.take_along_axis(bound[open_rows], pick, 1)), np.iinfo(np.int64).min, exact)
         kth = np.partition(exact, -min(k, seen), axis=1)[:, -min(k, seen)]
         rest = bound[open_rows, order[open_rows, seen]] if seen < len(ids) else np.full(len(open_rows), -np.inf)
         sure = kth > rest if seen < len(ids) else np.ones(len(open_rows), bool)
@@ -56,15 +74,16 @@ def top_by_inner_product(vectors: DataFrame, is_query: str, k: int = 5, scale: i
     ``is_query`` is a SQL condition on the rows. Columns: ``query_id``,
     ``rank`` (from 1), ``vec_id``, ``score``; ties go to the smaller id. Rows
     with a null id, a null vector, or null or non-finite components take no
-    part; neither do vectors with components beyond 2^27 after scaling, whose
-    scores would not fit a long. Vectors are compared with those of their own
-    length. Rows that share an id are no candidates for each other, and if such
+    part. A pair whose score does not fit a long is passed over. Vectors are
+    compared with those of their own length. Rows that share an id are no candidates for each other, and if such
     an id is a query, its smallest vector is used. A table without queries
     gives no rows.
     """
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    most = sys.float_info.max
+    scaled = lambda x: F.greatest(F.lit(-most), F.least(F.lit(most), x.cast("double") * scale))
+    # A double from 2^52 on is whole, and may be too large for the long that floor gives.
+    whole = F.transform(F.transform(vector, scaled), lambda x: F.when(F.abs(x) < 2**52, F.floor(x).cast("double")).otherwise(x))
     rows = vectors.filter(is_finite(vector) & F.col(key).isNotNull()).withColumn("v", whole)
-    rows = rows.filter(F.array_max(F.transform("v", F.abs)) <= 2**27)
     candidates = rows.select(F.col(key).alias("id"), "v", F.size("v").alias("d"))
     queries = rows.filter(is_query).groupBy(F.col(key).alias("id"), F.size("v").alias("d")).agg(F.min("v").alias("v"))
     # Every candidate block meets every query block; both are dealt by hash, so their size is known.

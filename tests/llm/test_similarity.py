@@ -147,3 +147,14 @@ def test_best_vectors_equal_comparison_of_all_pairs(spark, k):
     found = top_vectors.top_by_inner_product(df, "vec_id % 50 = 0", k).collect()
     assert sorted(map(tuple, found)) == sorted(want)
     assert top_vectors.top_by_inner_product(df.limit(0), "true").count() == 0
+
+
+def test_best_vectors_with_very_large_components(spark):
+    rows = [(0, [1.0, 2.0**30]), (1, [3.0, 2.0**21]), (2, [2.0**45, -2.0**5]), (3, [1.0, 1.0]), (4, [1e300, 0.0]), (5, [0.0, 1e-3]), (50, [0.0, 1.0])]
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    want = []
+    for q in (0, 50):
+        scores = [(-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(sorted(x for x in scores if abs(x[0]) < 2**63)[:3], 1)]
+    found = top_vectors.top_by_inner_product(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 50 = 0", 3)
+    assert sorted(map(tuple, found.collect())) == want
