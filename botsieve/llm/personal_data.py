@@ -24,6 +24,7 @@ from botsieve.llm.sampling import bounded_sample
 
 KINDS = ["email", "ip", "card", "phone"]
 FIT_DOCUMENTS = 3000
+MADE_UP_TEXTS = 300
 PRECISION = 0.99
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -182,10 +183,22 @@ def examples(text: str, number: int) -> list[tuple[bool, bool, list[float]]]:
     return rows
 
 
-def fit_selector(documents: DataFrame, limit: int = FIT_DOCUMENTS) -> CandidateSelector | None:
-    """Fit on examples made from at most ``limit`` documents with personal data.
+def made_up_text(number: int) -> str:
+    """A sentence with one piece of invented personal data of each kind, the same for the same number."""
+    rng = random.Random(f"made up {number}")
+    word = lambda: "".join(rng.choice("aeioubcdfglmnprst") for _ in range(rng.randint(3, 8)))
+    digits = lambda n: "".join(str(rng.randint(0, 9)) for _ in range(n))
+    card = "4" + digits(14)
+    card += next(d for d in "0123456789" if passes_luhn(card + d))
+    return (f"{word()} {word()}: {word()}.{word()}@{word()}.example {word()} {'.'.join(str(rng.randint(1, 255)) for _ in range(4))} {word()} "
+            f"{card} {word()} +{rng.randint(1, 99)} {digits(3)} {digits(3)} {digits(4)} {word()} {word()}.")
 
-    None if there are too few examples to learn from.
+
+def fit_selector(documents: DataFrame, limit: int = FIT_DOCUMENTS) -> CandidateSelector:
+    """Fit on examples made from at most ``limit`` documents with personal data, and from ``MADE_UP_TEXTS`` invented sentences.
+
+    The sentences hold every kind, so a small table, or one where a kind is
+    rare, gets a full selector too.
     """
     some = documents.select("text", "doc_id").filter(F.col("text").rlike(r"@[A-Za-z0-9]|[0-9]{2}\.[0-9]|[0-9]{12}|\+[0-9]"))
     some = bounded_sample(some, limit).select("text", F.xxhash64("text").alias("number"))
@@ -196,8 +209,8 @@ def fit_selector(documents: DataFrame, limit: int = FIT_DOCUMENTS) -> CandidateS
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.bool_()), pa.array([r[1] for r in rows], pa.bool_()), pa.array([r[2] for r in rows], pa.list_(pa.float64()))], ["out", "real", "features"])
 
     rows = some.mapInArrow(make, "out boolean, real boolean, features array<double>").collect()
-    enough = all(sum(r["out"] == out and r["real"] == real for r in rows) >= 20 for out in (True, False) for real in (True, False))
-    return CandidateSelector([tuple(r) for r in rows]) if enough else None
+    invented = [r for number in range(MADE_UP_TEXTS) for r in examples(made_up_text(number), number)]
+    return CandidateSelector([*invented, *(tuple(r) for r in rows)])
 
 
 def redacted(text: str, spans: list[Span]) -> str:
@@ -210,7 +223,7 @@ def redacted(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[end:]])
 
 
-def mark_personal_data(df: DataFrame, selector: CandidateSelector | None, text: str = "text", redact: bool = False) -> DataFrame:
+def mark_personal_data(df: DataFrame, selector: CandidateSelector, text: str = "text", redact: bool = False) -> DataFrame:
     """Add ``spans``: kind, start, end (in characters, end exclusive) and whether a rule found it.
 
     Spans are ordered by start, then kind. With ``redact``, the column ``text``
@@ -232,7 +245,7 @@ def mark_personal_data(df: DataFrame, selector: CandidateSelector | None, text:
                 texts, found = batch.column(place).to_pylist(), []
                 for k, value in enumerate(texts):
                     plain = plain_spans(value) if value else []
-                    more = shared.value.select(value, plain) if value and shared.value else []
+                    more = shared.value.select(value, plain) if value else []
                     spans = sorted([*plain, *more])
                     found.append([{"kind": KINDS[s[1]], "start": s[0], "end": s[2], "by_rule": s not in more} for s in spans])
                     if redact and spans:

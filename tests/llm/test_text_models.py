@@ -114,3 +114,9 @@ def test_personal_data_is_marked_and_cut(spark):
 def test_personal_data_with_nothing_to_find(spark, rows):
     found = personal_data.document_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r.n_email, r.n_ip, r.n_card, r.n_phone, r.spans) for r in found] == [(0, 0, 0, 0, "")] * len(rows)
+
+
+def test_disguised_personal_data_in_a_small_table(spark):
+    rows = [(1, "Please call me at (030) 555-0199 today."), (2, "write to ann [at] example [.] org, she answers"), (3, "on 2024-05-17 we met 12 people")]
+    found = personal_data.document_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [s.split(":")[0] for s in r.spans.split(",") if s] for r in found} == {1: ["phone"], 2: ["email"], 3: []}
