@@ -114,6 +114,7 @@ class LineField:
     def __init__(self) -> None:
         self.weights, self.move = np.zeros(3 * width() + 1), np.zeros((2, 2))
         self.slope, self.offset, self.empty = 0.0, 0.0, 0.5
+        self.fitted = False  # true once it has seen good and bad texts
 
     def good_share(self, bands: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Length-weighted mean probability of good lines; nan for texts without lines."""
@@ -155,6 +156,7 @@ class LineField:
         if not len(bands) or quality.min() == quality.max():
             self.offset = float(np.log(rate / (1 - rate)))
             return self
+        self.fitted = True
         features, own = with_neighbours(bands, counts), np.repeat(quality, counts)
         self.fit_lines(features, own, counts)
         good, _ = chain_marginals(features @ self.weights, self.move, counts)

@@ -16,14 +16,22 @@ from botsieve.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that the quality model scores below its limit."""
+    """Drop documents that the quality model scores below its limit; without good and bad ones to learn from, keep all."""
     field = quality.fit_quality(docs, read_table(spark, base_dir, "labels"), F.lit(True))
+    if not field.fitted:
+        return docs
     return quality.score_quality(docs, field).filter(F.col("score") >= quality.ACCEPT).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no known language and set ``lang`` to the one found in the others."""
-    found = language.predict_languages(docs, language.fit_languages(docs, F.lit(True)))
+    """Drop documents in no known language and set ``lang`` to the one found in the others.
+
+    If no document has a ``lang`` to learn from, all stay as they are.
+    """
+    model = language.fit_languages(docs, F.lit(True))
+    if not model.languages:
+        return docs
+    found = language.predict_languages(docs, model)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
