@@ -15,6 +15,8 @@ text. Either way the counts are the same.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from botsieve.llm.bpe import text_slices
 from botsieve.llm.ranking import first_rows
-from botsieve.llm.tries import LARGEST, DoubleArrayTrie
+from botsieve.llm.tries import BITS, DIGITS, LARGEST, DoubleArrayTrie
 from botsieve.llm.words import byte_set, count_codes, pair_codes, split_words, word_codes
 from botsieve.session import checkpoint_root, job_folder
 
@@ -38,8 +40,9 @@ REPORTED = 2000
 SLICE_BYTES = 4_000_000
 SLICE_NUMBERS = 1_000_000
 OUTPUT_ROWS = 50_000
-# Limits of what is broadcast: the words and their bytes, and the phrases of one trie.
+# Limits of what is broadcast: the words and their bytes, the languages, and the phrases of one trie.
 MAX_WORDS = LARGEST
+MAX_LANGS = 10_000
 MAX_WORD_BYTES = 32_000_000
 MAX_PHRASES = 1_000_000
 
@@ -68,16 +71,18 @@ def _count_words(batches):
         for group, words, text, _ in _slices(batch):
             owner = group.indices.to_numpy().astype(np.int64)[text]
             codes, distinct = word_codes(words)
-            first, times = count_codes(pair_codes(owner, codes))
+            order = pc.sort_indices(distinct).to_numpy()  # like words next to each other compress well
+            codes, distinct = np.argsort(order)[codes], distinct.take(pa.array(order))
+            pair, times = np.unique(owner << 32 | codes, return_counts=True)
             totals = np.bincount(owner, minlength=len(group.dictionary))
-            names = pa.concat_arrays([group.dictionary.take(pa.array(owner[first])), group.dictionary])
-            found = pa.concat_arrays([distinct.take(pa.array(codes[first])), pa.nulls(len(totals), pa.large_string())])
+            names = pa.concat_arrays([group.dictionary.take(pa.array(pair >> 32)), group.dictionary])
+            found = pa.concat_arrays([distinct.take(pa.array(pair & 0xFFFFFFFF)), pa.nulls(len(totals), pa.large_string())])
             yield from _in_parts(pa.RecordBatch.from_arrays(
                 [names, found.cast(pa.string()), pa.array(np.append(times, totals))], ["lang", "phrase", "n"]))
 
 
-def _number_words(words):
-    """Texts as word numbers; 0 stands for a word that is not listed and for every break."""
+def _number_words(words, langs):
+    """Languages and texts as numbers; 0 stands for a word that is not listed and for every break."""
     def number(batches):
         listed = words.value
         for batch in batches:
@@ -88,7 +93,7 @@ def _number_words(words):
                 numbers[np.arange(len(codes)) + np.cumsum(opens)] = known[codes]
                 size = np.bincount(text, minlength=len(group)) + np.bincount(text, opens, minlength=len(group)).astype(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(numbers))
-                yield pa.RecordBatch.from_arrays([group.cast(pa.string()), lists], ["lang", "numbers"])
+                yield pa.RecordBatch.from_arrays([pc.index_in(group.cast(pa.string()), value_set=langs.value), lists], ["lang", "numbers"])
     return number
 
 
@@ -119,19 +124,21 @@ def _count_phrases(size: int, trie):
                 part = trie.value.find(numbers)
             at = np.flatnonzero((part[:-1] >= 0) & (part[1:] >= 0))
             first, times = count_codes(pair_codes(owner[at], pair_codes(part[at], part[at + 1])))
-            at = at[first]
+            # Neighbours in order have numbers in common, which shuffles compress.
+            order = np.lexsort((part[at[first] + 1], part[at[first]], owner[at[first]]))
+            at, times = at[first[order]], times[order]
             yield from _in_parts(pa.RecordBatch.from_arrays(
                 [group.dictionary.take(pa.array(owner[at])), *(pa.array(numbers[at + k]) for k in range(size)), pa.array(times)],
                 ["lang", *(f"w{k}" for k in range(size)), "n"]))
     return count
 
 
-def _phrase_texts(words, size: int):
+def _phrase_texts(words, langs, size: int):
     def spell(batches):
         for batch in batches:
             parts = [words.value.take(pc.subtract(batch.column(k + 1), 1)) for k in range(size)]
             phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), phrase.cast(pa.string()), batch.column(size + 1)], ["lang", "phrase", "n"])
+            yield pa.RecordBatch.from_arrays([langs.value.take(batch.column(0)), phrase.cast(pa.string()), batch.column(size + 1)], ["lang", "phrase", "n"])
     return spell
 
 
@@ -162,20 +169,21 @@ def frequent_phrases(df: DataFrame, least: int = LEAST, text: str = "text", lang
     counted = "lang string, phrase string, n long"
     words = texts.mapInArrow(_count_words, counted).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(
         F.col("phrase").isNull() | (F.col("n") >= least)).checkpoint()
-    listed = words.filter(F.col("phrase").isNotNull()).select("phrase").distinct()
+    listed, totals = words.filter(F.col("phrase").isNotNull()).select("phrase").distinct(), words.filter(F.col("phrase").isNull())
     extent = listed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("phrase")), F.lit(0))).first()
-    if extent[0] > max_words or extent[1] > MAX_WORD_BYTES:
+    if extent[0] > max_words or extent[1] > MAX_WORD_BYTES or totals.count() > MAX_LANGS:
         return words.unionByName(_group_phrases(texts, least))
+    langs = spark.sparkContext.broadcast(pa.array(sorted(r.lang for r in totals.collect()), pa.string()))
     known = spark.sparkContext.broadcast(pa.array(sorted(r.phrase for r in listed.collect()), pa.large_string()))
     folder = job_folder(spark, "phrases")
-    texts.mapInArrow(_number_words(known), "lang string, numbers array<int>").write.parquet(folder)
+    texts.mapInArrow(_number_words(known, langs), "lang int, numbers array<int>").write.option("compression", "zstd").parquet(folder)
     numbered, found, trie = spark.read.parquet(folder), words, None
     for size in range(2, LONGEST + 1):
         columns = [f"w{k}" for k in range(size)]
-        schema = ", ".join(["lang string", *(f"{c} int" for c in columns), "n long"])
-        phrases = numbered.mapInArrow(_count_phrases(size, trie), schema).groupBy("lang", *columns).agg(
-            F.sum("n").alias("n")).filter(F.col("n") >= least).checkpoint()
-        found = found.unionByName(phrases.mapInArrow(_phrase_texts(known, size), counted))
+        schema = ", ".join(["lang int", *(f"{c} int" for c in columns), "n long"])
+        counted_here = numbered.mapInArrow(_count_phrases(size, trie), schema)
+        phrases = _sum_packed(counted_here, ["lang", *columns]).filter(F.col("n") >= least).checkpoint()
+        found = found.unionByName(phrases.mapInArrow(_phrase_texts(known, langs, size), counted))
         if size < LONGEST:
             parts = phrases.select(*columns).distinct()
             small = parts.count() <= max_phrases
@@ -183,6 +191,16 @@ def frequent_phrases(df: DataFrame, least: int = LEAST, text: str = "text", lang
     return found
 
 
+def _sum_packed(df: DataFrame, numbers: list[str]) -> DataFrame:
+    """Sum ``n`` by columns of numbers up to ``LARGEST``, which are shuffled three to a long."""
+    shift = BITS * DIGITS
+    parts = [numbers[k:k + 3] for k in range(0, len(numbers), 3)]
+    pack = lambda part: reduce(lambda a, b: F.shiftleft(a, shift).bitwiseOR(b), [F.col(c).cast("long") for c in part])
+    summed = df.groupBy(*(pack(part).alias(f"p{k}") for k, part in enumerate(parts))).agg(F.sum("n").alias("n"))
+    unpack = lambda k, place: F.shiftright(f"p{k}", shift * place).bitwiseAND(F.lit(LARGEST)).cast("int")
+    return summed.select(*(unpack(k, len(part) - 1 - i).alias(c) for k, part in enumerate(parts) for i, c in enumerate(part)), "n")
+
+
 def _rows(df: DataFrame, width: int) -> np.ndarray:
     table = df.toArrow()
     return np.stack([c.to_numpy() for c in table.columns], axis=1) if len(table) else np.empty((0, width), np.int32)
