@@ -16,6 +16,7 @@ from botsieve.session import apply_required_conf, job_folder
 from botsieve.sources.tables import read_table
 from botsieve.streaming import jobs as J
 from botsieve.streaming.event_filter import LINE_KEY, FilterStore, blocklist, labelled_requests
+from botsieve.streaming.late_filter import labels_with_late
 from botsieve.streaming.store import BATCH_COLUMN, latest_versions
 
 
@@ -51,6 +52,14 @@ def event_time_filter(spark: SparkSession, base_dir: str,
     return J.labelled_report(spark, root)
 
 
+def late_dropping_filter(spark: SparkSession, base_dir: str, params: DetectionParams = DEFAULTS) -> DataFrame:
+    """The event-time bot filter with late records left out of detection: shows what a watermark costs."""
+    apply_required_conf(spark)
+    root = job_folder(spark, "late_dropping_filter")
+    _drain(J.start_event_time_filter(spark, base_dir, root, params, drop_late=True))
+    return labels_with_late(spark, FilterStore(root))
+
+
 def filter_blocklist(spark: SparkSession, base_dir: str, clock: int | None = None,
                      params: DetectionParams = DEFAULTS) -> DataFrame:
     """Who the event-time bot filter blocks at ``clock``, by its own registry."""

@@ -100,7 +100,7 @@ class FilterStore:
         return read_batches(spark, f"{self.root}/report", self.report_schema, partition_fields=(SLOT, KIND), sink=self.report, **limits)
 
 
-def _flagged_windows(seconds: DataFrame, params: DetectionParams) -> DataFrame:
+def flagged_windows(seconds: DataFrame, params: DetectionParams) -> DataFrame:
     """Windows that reach the threshold, from counts per address and second."""
     window = Window.partitionBy("ip", "window_start")
     per_second = seconds.groupBy("ip", "window_start", "event_time").agg(F.sum("n").alias("n"), F.sum("clicks").alias("clicks"))
@@ -115,7 +115,7 @@ def _flagged_windows(seconds: DataFrame, params: DetectionParams) -> DataFrame:
         "expires_at", F.col("last_write") + params.ttl_seconds).select(*REGISTRY.names)
 
 
-def _label(rows: DataFrame, flagged: DataFrame, params: DetectionParams, out: str) -> DataFrame:
+def label_within(rows: DataFrame, flagged: DataFrame, params: DetectionParams, out: str) -> DataFrame:
     return label_covered(rows, flagged, ["ip"], "event_time", "flagged_at", "expires_at", params.ttl_seconds, out, broadcast_limit=None)
 
 
@@ -134,7 +134,7 @@ def label_batch(requests: DataFrame, batch_id: int, store: FilterStore, params:
         write_batch(added.withColumn("slot", time_slot("event_time")), f"{store.root}/seconds", batch_id, ("slot",))
         seconds = read_batches(spark, f"{store.root}/seconds", SECONDS, upto=batch_id, partition_fields=(SLOT,), slots=slots)
         touched = seconds.where(F.col(BATCH_COLUMN) == batch_id).select("ip", window).distinct()
-        flagged = _flagged_windows(seconds.select("*", window).join(touched, ["ip", "window_start"], "left_semi"), params)
+        flagged = flagged_windows(seconds.select("*", window).join(touched, ["ip", "window_start"], "left_semi"), params)
         known = store.read_registry(spark, before=batch_id, slots=slots)
         changed = flagged.join(known.select("ip", "window_start", "requests"), ["ip", "window_start", "requests"], "left_anti")
         write_batch(changed.select(*REGISTRY.names, time_slot("window_start").alias("slot")),
@@ -144,14 +144,14 @@ def label_batch(requests: DataFrame, batch_id: int, store: FilterStore, params:
             write_batch(labelled.select(*store.report_schema.names, time_slot("event_time").alias("slot"), F.lit(kind).alias("kind")),
                         f"{store.root}/report", batch_id, ("slot", "kind"), store.report)
 
-        write(_label(requests.withColumn("id", store.request_id()), store.read_registry(spark, upto=batch_id, slots=slots), params, "is_bot"), "first")
+        write(label_within(requests.withColumn("id", store.request_id()), store.read_registry(spark, upto=batch_id, slots=slots), params, "is_bot"), "first")
         changed = read_batches(spark, f"{store.root}/registry", REGISTRY, partition_fields=(SLOT,), sink=store.registry, slots=slots).where(
             F.col(BATCH_COLUMN) == batch_id)
         clock = changed.agg(F.max("last_write")).first()[0]
         if clock is not None:
             earlier = store.read_report(spark, before=batch_id, slots=slots).where(F.col("kind") == "first").drop("is_bot").join(
                 changed.select("ip").distinct(), "ip", "left_semi")
-            exposed = _label(_label(earlier, known, params, "was_bot").where(~F.col("was_bot")), changed, params, "is_bot")
+            exposed = label_within(label_within(earlier, known, params, "was_bot").where(~F.col("was_bot")), changed, params, "is_bot")
             write(exposed.where("is_bot"), "correction")
     else:
         clock = None

@@ -33,6 +33,7 @@ from botsieve.session import apply_required_conf, checkpoint_root
 from botsieve.sources.kafka import lines_to_kafka
 from botsieve.sources.tables import read_stream, read_table, spread
 from botsieve.streaming.event_filter import LINE_KEY, MESSAGE_KEY, FilterStore, label_batch
+from botsieve.streaming.late_filter import label_batch_dropping_late
 from botsieve.streaming.store import BATCH_COLUMN, PARQUET, Sink, latest_versions, read_batches, write_batch
 
 REQUEST_KEY = ["topic_partition", "msg_offset"]
@@ -169,19 +170,24 @@ def _write_labels(labelled: DataFrame, batch_id: int, paths: StreamPaths, report
 
 
 def _event_time_batch(df: DataFrame, batch_id: int, paths: StreamPaths,
-                      params: DetectionParams, report: Sink = PARQUET, registry: Sink = PARQUET) -> None:
+                      params: DetectionParams, report: Sink = PARQUET, registry: Sink = PARQUET,
+                      drop_late: bool = False) -> None:
     """Parse one micro-batch of broker records, keep its quarantine, and flag and label the valid ones."""
     _filter_parsed(parsed_messages(df), batch_id, FilterStore(paths.root, MESSAGE_KEY, report, registry),
-                   ["broker_time", "payload"], params)
+                   ["broker_time", "payload"], params, drop_late)
 
 
-def _filter_parsed(parsed: DataFrame, batch_id: int, store: FilterStore, raw: list[str], params: DetectionParams) -> None:
+def _filter_parsed(parsed: DataFrame, batch_id: int, store: FilterStore, raw: list[str], params: DetectionParams,
+                   drop_late: bool = False) -> None:
     """Quarantine the records of a micro-batch that failed to parse, with their ``raw`` columns, and filter the rest."""
     parsed = parsed.persist()
     try:
         bad = rows_where(parsed, [*store.key_names, *raw], False)
         write_batch(bad.select(*store.key_names, *raw, "reason"), f"{store.root}/quarantine", batch_id)
-        label_batch(rows_where(parsed, store.key_names, True), batch_id, store, params)
+        if drop_late:
+            label_batch_dropping_late(rows_where(parsed, [*store.key_names, "broker_time"], True), batch_id, store, params)
+        else:
+            label_batch(rows_where(parsed, store.key_names, True), batch_id, store, params)
     finally:
         parsed.unpersist()
 
@@ -191,17 +197,20 @@ def start_event_time_filter(spark: SparkSession, base_dir: str, root: str,
                             interval_seconds: int = 10,
                             max_files_per_trigger: int | None = None,
                             source: DataFrame | None = None,
-                            report: Sink = PARQUET, registry: Sink = PARQUET) -> StreamingQuery:
+                            report: Sink = PARQUET, registry: Sink = PARQUET,
+                            drop_late: bool = False) -> StreamingQuery:
     """Event-time bot filter: parse, flag windows reaching the threshold, and
     store every record labelled against the per-IP registry (as-of rule).
 
     ``report`` and ``registry`` choose the formats of the two tables that others read.
+    With ``drop_late``, detection leaves out records behind the watermark
+    (``late_filter``); read the result with ``labels_with_late``.
     """
     paths = StreamPaths(root)
     stream = source if source is not None else read_stream(
         spark, base_dir, "request_messages", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: _event_time_batch(df, bid, paths, params, report, registry)
+        lambda df, bid: _event_time_batch(df, bid, paths, params, report, registry, drop_late)
     ).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now, interval_seconds).start()
 
