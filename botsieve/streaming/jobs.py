@@ -31,6 +31,7 @@ from botsieve.operators.cover import label_covered
 from botsieve.operators.parse import ingest_spool_lines, message_requests, parsed_messages, rows_where
 from botsieve.session import apply_required_conf, checkpoint_root
 from botsieve.sources.kafka import lines_to_kafka
+from botsieve.sources.spool import number_lines, text_blocks
 from botsieve.sources.tables import read_stream, read_table, spread
 from botsieve.streaming.event_filter import LINE_KEY, MESSAGE_KEY, FilterStore, label_batch
 from botsieve.streaming.late_filter import label_batch_dropping_late
@@ -573,22 +574,10 @@ def start_spool_ingest(spark: SparkSession, base_dir: str, root: str, available_
     return _trigger(writer, available_now, interval_seconds).start()
 
 
-def spool_file_lines(files: DataFrame) -> DataFrame:
-    """Whole spool files (``path``, ``value``) to numbered lines.
-
-    Lines end at ``\\n``; a carriage return before it stays part of the line,
-    and the empty text after a final newline is not a line.
-    """
-    parts = files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("spool_file"),
-        F.split(F.col("value"), "\n").alias("_lines"),
-        F.col("value").endswith("\n").alias("_closed_by_newline"),
-    )
-    numbered = parts.select("spool_file", "_closed_by_newline", "_lines",
-                            F.posexplode("_lines").alias("_pos", "value"))
-    last = F.size("_lines") - F.lit(1)
-    return numbered.where(~(F.col("_closed_by_newline") & (F.col("_pos") == last))).select(
-        "spool_file", (F.col("_pos") + F.lit(1)).cast("long").alias("line_no"), "value")
+def spool_file_lines(blocks: DataFrame) -> DataFrame:
+    """Lines of spool files by file block (``sources.spool.text_blocks``) to numbered lines of named files."""
+    return number_lines(blocks, ["path"], ["block"]).select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("spool_file"), "line_no", "value")
 
 
 def start_spool_folder_ingest(spark: SparkSession, spool_dir: str, root: str,
@@ -596,7 +585,8 @@ def start_spool_folder_ingest(spark: SparkSession, spool_dir: str, root: str,
                               max_files_per_trigger: int | None = None,
                               archive_dir: str | None = None) -> StreamingQuery:
     """Watch a spool folder of ``*.json`` log files: read each new file once,
-    clean its lines and publish the non-empty ones.
+    clean its lines and publish the non-empty ones. Large files are read by
+    several tasks.
 
     With ``archive_dir`` the source moves each finished file there, as a
     spooling-directory agent does.
@@ -607,8 +597,7 @@ def start_spool_folder_ingest(spark: SparkSession, spool_dir: str, root: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    files = reader.text(spool_dir, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    writer = files.writeStream.foreachBatch(
+    writer = text_blocks(reader, spool_dir).writeStream.foreachBatch(
         lambda df, bid: _publish_lines(spool_file_lines(df), bid, paths)
     ).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now, interval_seconds).start()
