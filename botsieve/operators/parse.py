@@ -117,6 +117,27 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     return with_parsed_request(spread(messages), decode_utf8("payload"), raw=F.col("payload"))
 
 
+def repaired_messages(rejected: DataFrame) -> DataFrame:
+    """Rejected broker records parsed once more, with repairable faults put right; the result is in column ``p``.
+
+    Framing is removed. A time may be text or have a fraction, which is dropped,
+    and a time beyond the timestamp range is read as milliseconds.
+    """
+    apply_required_conf(rejected.sparkSession)
+    text = F.regexp_replace(strip_framing(decode_utf8("payload")), r"[ \t\n\r,]+\z", "")
+    sent = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))), "$[0].eventTime", "variant")
+    # Plain numbers keep their digits in a variant; those with an exponent become doubles.
+    read = rejected.withColumn("_text", text).withColumn("_sent", sent).withColumn(
+        "_time", F.when(F.schema_of_variant("_sent") != "DOUBLE", F.try_variant_get("_sent", "$", "string"))).drop("_sent")
+    digits = F.when(F.col("_time").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.regexp_extract("_time", "^[0-9]+", 0).try_cast("long"))
+    timed = read.withColumn("_time", digits).withColumn(
+        "_time", F.when(F.col("_time") > MAX_EVENT_TIME, F.floor(F.col("_time") / 1000).cast("long")).otherwise(F.col("_time")))
+    # The last value of a repeated key counts, so the repaired time goes to the end of the object.
+    repaired = F.when(F.col("_text").endswith("}") & F.col("_time").isNotNull(), F.concat(
+        F.substr("_text", F.lit(1), F.length("_text") - 1), F.lit(',"eventTime":'), F.col("_time").cast("string"), F.lit("}")))
+    return with_parsed_request(timed, repaired).drop("_text", "_time")
+
+
 def message_requests(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(requests, quarantine) from broker records.
 
