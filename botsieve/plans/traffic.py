@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.operators import approx as A
+from botsieve.operators import networks as N
 from botsieve.operators import traffic as T
 from botsieve.operators import visits as V
 from botsieve.sources.tables import read_table
@@ -38,6 +39,11 @@ def reader_visits(spark: SparkSession, base_dir: str, params: DetectionParams =
     return V.reader_visits(_requests(spark, base_dir), params)
 
 
+def firewall_blocks(spark: SparkSession, base_dir: str, params: DetectionParams = DEFAULTS) -> DataFrame:
+    """The fewest network blocks that cover exactly the flagged addresses."""
+    return N.flagged_networks(_requests(spark, base_dir), params)
+
+
 def traffic_per_minute(spark: SparkSession, base_dir: str,
                        params: DetectionParams = DEFAULTS) -> DataFrame:
     return T.traffic_per_minute(_requests(spark, base_dir), params)
