@@ -32,6 +32,7 @@ def messages(copies: int = 1) -> list[tuple]:
 
 @pytest.mark.parametrize("query", [
     streams.event_time_filter,
+    streams.late_dropping_filter,
     streams.filter_blocklist,
 ])
 def test_micro_batch_is_kept_in_small_parts(spark, scratch, monkeypatch, query):
