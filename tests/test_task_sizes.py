@@ -31,6 +31,7 @@ def messages(copies: int = 1) -> list[tuple]:
 
 
 @pytest.mark.parametrize("query", [
+    streams.per_batch_filter,
     streams.event_time_filter,
     streams.late_dropping_filter,
     streams.filter_blocklist,
