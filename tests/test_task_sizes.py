@@ -32,6 +32,7 @@ def messages(copies: int = 1) -> list[tuple]:
 
 @pytest.mark.parametrize("query", [
     streams.per_batch_filter,
+    streams.shared_timer_filter,
     streams.event_time_filter,
     streams.late_dropping_filter,
     streams.filter_blocklist,
