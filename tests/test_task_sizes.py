@@ -31,6 +31,7 @@ def messages(copies: int = 1) -> list[tuple]:
 
 
 @pytest.mark.parametrize("query", [
+    streams.parse_message_stream,
     streams.per_batch_filter,
     streams.shared_timer_filter,
     streams.event_time_filter,
