@@ -5,12 +5,16 @@ carried over all input. Per-batch policy: within each arrival batch, windows
 anchored at the batch's earliest event over all IPs; counts never cross
 batches.
 
-Every count starts with a map-side partial aggregation, so a hot IP is
+Most counts start with a map-side partial aggregation, so a hot IP is
 reduced to one row per partition and window (or second) before any shuffle.
+Where nearly every row has a key of its own, rows are dealt to tasks of bounded
+size first, as such an aggregation would only hold them all.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.functions.columns import aligned_start, click_flag, registry_summary
 from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.requests import valid_requests, with_arrival_batch
+from botsieve.sources.tables import deal
 
 WINDOW_COLUMNS = ["ip", "window_start", "window_end", "requests", "clicks", "transitions"]
 
@@ -54,6 +59,24 @@ def second_counts(requests: DataFrame, params: DetectionParams = DEFAULTS,
     )
 
 
+def window_counts_by_size(requests: DataFrame, window_sizes: tuple[int, ...],
+                          params: DetectionParams = DEFAULTS) -> DataFrame:
+    """Requests per IP and epoch-aligned window, for several window sizes at once.
+
+    Rows are dealt to tasks by IP and a span of time that windows of every size
+    divide evenly, so all windows of a span are counted in the task that has it.
+    """
+    spans = requests.withColumn("span", aligned_start("event_time", math.lcm(*window_sizes)))
+    per_second = second_counts(deal(spans, "ip", "span"), params, keys=("ip", "span"))
+    sizes = F.array(*[F.lit(w) for w in window_sizes])
+    exploded = per_second.select("ip", "span", "event_time", "n", F.explode(sizes).alias("window_seconds"))
+    counts = exploded.groupBy(
+        "window_seconds", "ip", "span",
+        (F.col("event_time") - F.pmod("event_time", "window_seconds")).alias("window_start"),
+    ).agg(F.sum("n").alias("requests"))
+    return counts.drop("span")
+
+
 # Flagged windows whose keys are broadcast to pre-filter rows (about 60 bytes each).
 FLAGGED_WINDOW_BROADCAST_ROWS = 2_000_000
 

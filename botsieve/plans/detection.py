@@ -143,15 +143,11 @@ def window_threshold_grid(spark: SparkSession, base_dir: str,
     """Flagged windows and IPs for each (window size, threshold) pair.
 
     Rows are reduced to one per IP and second first; each reduced row then
-    feeds one window per size, so the input is scanned once for the grid.
+    feeds one window per size, so the input is scanned once for the grid. Only
+    windows that reach the least threshold are kept.
     """
-    per_second = Wn.second_counts(requests_table(spark, base_dir), params)
-    sizes = F.array(*[F.lit(w) for w in window_sizes])
-    exploded = per_second.select("ip", "event_time", "n", F.explode(sizes).alias("window_seconds"))
-    counts = exploded.groupBy(
-        "window_seconds", "ip",
-        (F.col("event_time") - F.pmod("event_time", "window_seconds")).alias("window_start"),
-    ).agg(F.sum("n").alias("requests"))
+    counts = Wn.window_counts_by_size(requests_table(spark, base_dir), window_sizes, params).where(
+        F.col("requests") >= min(thresholds))
     # Per size and IP: flagged windows at each threshold; an IP is flagged at a
     # threshold when it has any, so distinct IPs become a plain count.
     per_ip = counts.groupBy("window_seconds", "ip").agg(

@@ -3,10 +3,10 @@
 import json
 
 import pytest
-from helpers import ts, write_tables
+from helpers import request, ts, write_tables
 from pyspark.sql import functions as F
 
-from botsieve.operators import parse
+from botsieve.operators import parse, windows
 from botsieve.plans import streams
 from botsieve.sources import tables
 from botsieve.streaming import jobs
@@ -48,3 +48,10 @@ def test_micro_batch_is_kept_in_small_parts(spark, scratch, monkeypatch, query):
     monkeypatch.setattr(jobs, "rows_where", watched)
     query(spark, base)
     assert parts and max(parts) < 100
+
+
+def test_windows_of_several_sizes_are_counted_in_small_parts(spark, scratch):
+    rows = [request(f"ip{n}", 1000 + n) for n in range(ROWS)]
+    counts = windows.window_counts_by_size(tables.read_table(spark, write_tables(spark, scratch, web_requests=rows), "web_requests"), (10, 15))
+    assert counts.agg(F.sum("requests")).first()[0] == 2 * ROWS
+    assert largest_part(counts) < 2 * 100
