@@ -145,12 +145,14 @@ def anchored_window_counts(requests: DataFrame, params: DetectionParams = DEFAUL
     starts at ``t0 + W * ((event_time - t0) div W)``. The batch minimum is a
     one-row-per-batch aggregate joined back on the batch id; it is counted
     and broadcast under a bound. Rows are first reduced per batch, IP and
-    second, so the join sees aggregated data.
+    second, so the join sees aggregated data. All rows of a batch and IP lie in
+    one task, and a task gets a bounded number of rows.
     """
     size = params.window_seconds
     batched = with_arrival_batch(requests, params)
-    counted_rows = batched
-    if min_batch_rows is not None:
+    if min_batch_rows is None:
+        counted_rows = deal(batched, "batch_id", "ip")
+    else:
         # Only windows of (batch, ip) pairs with at least this many rows are
         # wanted: the pairs are counted first and the rows semi-joined to the
         # busy ones, so other rows never reach a shuffle.

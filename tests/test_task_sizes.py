@@ -55,3 +55,10 @@ def test_windows_of_several_sizes_are_counted_in_small_parts(spark, scratch):
     counts = windows.window_counts_by_size(tables.read_table(spark, write_tables(spark, scratch, web_requests=rows), "web_requests"), (10, 15))
     assert counts.agg(F.sum("requests")).first()[0] == 2 * ROWS
     assert largest_part(counts) < 2 * 100
+
+
+def test_anchored_windows_are_counted_in_small_parts(spark, scratch):
+    rows = [request(f"ip{n}", 1000 + n) for n in range(ROWS)]
+    counts = windows.anchored_window_counts(tables.read_table(spark, write_tables(spark, scratch, web_requests=rows), "web_requests"))
+    assert counts.count() == ROWS
+    assert largest_part(counts) < 100
