@@ -7,7 +7,7 @@ from helpers import request, ts, write_tables
 from pyspark.sql import functions as F
 
 from botsieve.operators import parse, windows
-from botsieve.plans import streams
+from botsieve.plans import ingest, streams
 from botsieve.sources import tables
 from botsieve.streaming import jobs
 
@@ -62,3 +62,9 @@ def test_anchored_windows_are_counted_in_small_parts(spark, scratch):
     counts = windows.anchored_window_counts(tables.read_table(spark, write_tables(spark, scratch, web_requests=rows), "web_requests"))
     assert counts.count() == ROWS
     assert largest_part(counts) < 100
+
+
+def test_repeated_payloads_are_counted_in_small_parts(spark, scratch):
+    repeated = ingest.redelivered_payloads(spark, write_tables(spark, scratch, request_messages=messages(copies=2)))
+    assert repeated.where("copies = 2").count() == ROWS
+    assert largest_part(repeated) < 100
