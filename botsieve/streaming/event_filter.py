@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.functions.columns import aligned_start, click_flag
 from botsieve.operators.cover import label_covered
+from botsieve.operators.joins import join_lookup
 from botsieve.streaming.store import (
     BATCH_COLUMN, PARQUET, SLOT, Sink, latest_versions, read_batches, slots_within, time_slot, write_batch,
 )
@@ -162,7 +163,7 @@ def labelled_requests(spark: SparkSession, store: FilterStore) -> DataFrame:
     """Every request with its present label: the first one, or true where a correction followed."""
     labels = store.read_report(spark)
     exposed = labels.where(F.col("kind") == "correction").select(*store.key_names, F.lit(True).alias("exposed"))
-    return labels.where(F.col("kind") == "first").join(exposed.distinct(), store.key_names, "left").withColumn(
+    return join_lookup(labels.where(F.col("kind") == "first"), exposed.distinct(), store.key_names).withColumn(
         "is_bot", F.coalesce("exposed", "is_bot")).select(*store.report_schema.names)
 
 

@@ -6,7 +6,7 @@ import pytest
 from helpers import request, ts, write_tables
 from pyspark.sql import functions as F
 
-from botsieve.operators import parse, windows
+from botsieve.operators import joins, parse, windows
 from botsieve.plans import ingest, streams
 from botsieve.sources import tables
 from botsieve.streaming import jobs
@@ -50,6 +50,23 @@ def test_micro_batch_is_kept_in_small_parts(spark, scratch, monkeypatch, query):
     assert parts and max(parts) < 100
 
 
+@pytest.mark.parametrize("query", [
+    streams.event_time_filter,
+])
+def test_labels_meet_many_corrections_in_small_parts(spark, scratch, monkeypatch, query):
+    monkeypatch.setattr(joins, "SHIPPED_ROWS", -1)
+    labels = query(spark, write_tables(spark, scratch, request_messages=messages()))
+    assert labels.count() == ROWS
+    assert largest_part(labels) < 100
+
+
+def test_rows_stay_in_place_when_joined_with_a_small_lookup(spark):
+    rows = spark.range(ROWS).withColumn("part", F.spark_partition_id())
+    joined = joins.join_lookup(rows, spark.range(0, ROWS, 2).withColumn("even", F.lit(True)), ["id"])
+    assert joined.where("even").count() == ROWS / 2
+    assert joined.where(F.col("part") != F.spark_partition_id()).isEmpty()
+
+
 def test_windows_of_several_sizes_are_counted_in_small_parts(spark, scratch):
     rows = [request(f"ip{n}", 1000 + n) for n in range(ROWS)]
     counts = windows.window_counts_by_size(tables.read_table(spark, write_tables(spark, scratch, web_requests=rows), "web_requests"), (10, 15))
