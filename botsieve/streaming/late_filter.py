@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from botsieve.config import DEFAULTS, DetectionParams
 from botsieve.functions.columns import aligned_start, click_flag, epoch_seconds
+from botsieve.operators.joins import join_lookup
 from botsieve.streaming.event_filter import DONE, REGISTRY, SECONDS, FilterStore, flagged_windows, label_within
 from botsieve.streaming.store import (
     BATCH_COLUMN, SLOT, SLOTS, latest_versions, read_batches, slots_within, time_slot, write_batch,
@@ -185,5 +186,5 @@ def labels_with_late(spark: SparkSession, store: FilterStore) -> DataFrame:
     corrected = latest_versions(labels.where(F.col("kind") == "correction"), store.key_names, ["is_bot"]).withColumnRenamed("is_bot", "now")
     late = read_batches(spark, f"{store.root}/late", T.StructType(list(store.key))).select(*store.key_names, F.lit(True).alias("late"))
     names = [c for c in store.report_schema.names if c != "is_bot"]
-    return labels.where(F.col("kind") == "first").join(corrected, store.key_names, "left").join(late, store.key_names, "left").select(
+    return join_lookup(labels.where(F.col("kind") == "first"), corrected.join(late, store.key_names, "full"), store.key_names).select(
         *names, F.coalesce("late", F.lit(False)).alias("dropped_late"), F.coalesce("now", "is_bot").alias("is_bot"))
