@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULTS, DetectionParams
+from botsieve.functions.columns import floor_div
 from botsieve.operators.cover import label_covered
 from botsieve.operators.joins import broadcast_if_small
 from botsieve.operators.requests import valid_requests, with_arrival_batch
@@ -103,13 +104,29 @@ def label_replay_shared(requests: DataFrame, params: DetectionParams = DEFAULTS,
 def label_batches_shared(rows: DataFrame, requests: DataFrame, params: DetectionParams = DEFAULTS,
                          out_col: str = "is_bot") -> DataFrame:
     """``rows`` (ip, batch_id and more) labelled as ``label_replay_shared`` does, by flags found in ``requests``."""
-    listed = shared_replay_intervals(requests, params)
-    batches = listed.select("run_start", "run_end").distinct().select(
-        "run_start", F.explode(F.sequence("run_start", F.col("run_end") - 1)).alias("batch_id"))
-    first_flags = broadcast_if_small(listed.select("ip", "run_start", "live_from"), BROADCAST_IP_LIMIT)
-    labelled = rows.join(broadcast_if_small(batches, BROADCAST_IP_LIMIT), "batch_id", "left").join(
-        first_flags, ["ip", "run_start"], "left")
-    return labelled.select(*rows.columns, F.coalesce(F.col("live_from") <= F.col("batch_id"), F.lit(False)).alias(out_col))
+    listed = broadcast_if_small(shared_replay_intervals(requests, params), BROADCAST_IP_LIMIT)
+    return label_listed(rows, listed, "batch_id", params, out_col)
+
+
+def label_listed(rows: DataFrame, listed: DataFrame, batch_col: str, params: DetectionParams = DEFAULTS,
+                 out_col: str = "is_bot") -> DataFrame:
+    """``rows``, each labelled by whether its IP is on the shared blocklist in arrival batch ``batch_col``.
+
+    ``listed`` is the materialised result of ``shared_intervals``. It is joined
+    as it is, so the lookup has one row per IP and run even if a run lasts for
+    months. A run is found by slices of the time-to-live; no run is shorter, so
+    a slice meets two runs at most.
+    """
+    size, t = params.ttl_batches, F.col(batch_col)
+    slices = listed.select("run_start", "run_end").distinct().select(
+        F.struct("run_start", "run_end").alias("run"),
+        F.explode(F.sequence(floor_div("run_start", size), floor_div(F.col("run_end") - 1, size))).alias("_slice"))
+    runs = broadcast_if_small(slices.groupBy("_slice").agg(F.collect_list("run").alias("_runs")), BROADCAST_IP_LIMIT)
+    live = F.filter("_runs", lambda run: (run["run_start"] <= t) & (t < run["run_end"]))
+    in_run = rows.withColumn("_slice", floor_div(t, size)).join(runs, "_slice", "left").withColumn(
+        "run_start", F.get(live, F.lit(0))["run_start"])
+    labelled = in_run.join(listed.select("ip", "run_start", "live_from"), ["ip", "run_start"], "left")
+    return labelled.select(*rows.columns, F.coalesce(F.col("live_from") <= t, F.lit(False)).alias(out_col))
 
 
 def shared_replay_intervals(requests: DataFrame, params: DetectionParams = DEFAULTS) -> DataFrame:

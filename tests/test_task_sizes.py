@@ -6,7 +6,7 @@ import pytest
 from helpers import request, ts, write_tables
 from pyspark.sql import functions as F
 
-from botsieve.operators import joins, parse, windows
+from botsieve.operators import cover, joins, label, parse, windows
 from botsieve.plans import ingest, streams
 from botsieve.sources import tables
 from botsieve.streaming import jobs
@@ -62,6 +62,38 @@ def test_labels_meet_many_corrections_in_small_parts(spark, scratch, monkeypatch
     assert largest_part(labels) < 100
 
 
+def test_shared_blocklist_lookup_does_not_grow_with_its_lifetime(spark, scratch, monkeypatch):
+    # Made-up bursts: 20 addresses at once, then one address that keeps the whole list alive for 40 times its time-to-live.
+    bursts = [(f"ip{n}", 1000) for n in range(20)] + [("last", 1000 + 590 * k) for k in range(40)]
+    payload = lambda ip, t: json.dumps({"eventTime": t, "eventType": "view", "ip": ip, "url": "u"}).encode()
+    records = [(0, 21 * n + k, ts(t), payload(ip, t)) for n, (ip, t) in enumerate(bursts) for k in range(21)]
+    base, sizes = write_tables(spark, scratch, request_messages=records), []
+
+    def counted(lookup, *args):
+        sizes.append(lookup.count())
+        return joins.broadcast_if_small(lookup, *args)
+
+    for module in (cover, label, jobs):
+        monkeypatch.setattr(module, "broadcast_if_small", counted, raising=False)
+    assert streams.shared_timer_filter(spark, base).where("is_bot").count() == len(records)
+    assert 0 < max(sizes) < 100
+
+
+@pytest.mark.parametrize("query", [streams.per_batch_filter, streams.shared_timer_filter])
+def test_new_records_are_counted_without_a_shuffle_by_arrival(spark, scratch, monkeypatch, capsys, query):
+    base, plans, detect = write_tables(spark, scratch, request_messages=messages()), [], windows.detect_per_batch
+
+    def watched(rows, *args):
+        capsys.readouterr()
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return detect(rows, *args)
+
+    monkeypatch.setattr(windows, "detect_per_batch", watched)
+    assert query(spark, base).count() == ROWS
+    assert plans and "Scan parquet" in plans[0].replace("FileScan", "Scan") and "hashpartitioning" not in plans[0]
+
+
 def test_rows_stay_in_place_when_joined_with_a_small_lookup(spark):
     rows = spark.range(ROWS).withColumn("part", F.spark_partition_id())
     joined = joins.join_lookup(rows, spark.range(0, ROWS, 2).withColumn("even", F.lit(True)), ["id"])
